@@ -50,7 +50,7 @@ INT_MAX = 2147483647
 
 def _fields(line: Column, n: int) -> list[Column]:
     parts = split_literal(line, FIELD_DELIMITER, n + 1)
-    return [parts.getItem(i) for i in range(n)]
+    return [F.get(parts, i) for i in range(n)]
 
 
 def rating_fields(line: Column | str = "line", format_checked: bool = False) -> dict[str, Column]:
@@ -111,14 +111,14 @@ def parse_movies(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...]
     """
     line = F.col(line_col)
     parts = split_literal(line, FIELD_DELIMITER, 4)
-    movie_id = int_or_null(parts.getItem(0), "int")
+    movie_id = int_or_null(F.get(parts, 0), "int")
     ok = (F.size(parts) >= 3) & movie_id.isNotNull()
     checked = lines.where(fail_unless(ok, F.concat(F.lit("malformed movie line: "), line)))
     return checked.select(
         *keep,
         movie_id.alias("MovieID"),
-        parts.getItem(1).alias("Title"),
-        parts.getItem(2).alias("Genres"),
+        F.get(parts, 1).alias("Title"),
+        F.get(parts, 2).alias("Genres"),
     )
 
 
@@ -130,18 +130,18 @@ def parse_users(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...]
     """
     line = F.col(line_col)
     parts = split_literal(line, FIELD_DELIMITER, 6)
-    user_id = int_or_null(parts.getItem(0), "int")
-    age = int_or_null(parts.getItem(2), "int")
-    occupation = int_or_null(parts.getItem(3), "int")
+    user_id = int_or_null(F.get(parts, 0), "int")
+    age = int_or_null(F.get(parts, 2), "int")
+    occupation = int_or_null(F.get(parts, 3), "int")
     ok = (F.size(parts) >= 5) & user_id.isNotNull() & age.isNotNull() & occupation.isNotNull()
     checked = lines.where(fail_unless(ok, F.concat(F.lit("malformed user line: "), line)))
     return checked.select(
         *keep,
         user_id.alias("UserID"),
-        parts.getItem(1).alias("Gender"),
+        F.get(parts, 1).alias("Gender"),
         age.alias("Age"),
         occupation.alias("Occupation"),
-        parts.getItem(4).alias("Zip"),
+        F.get(parts, 4).alias("Zip"),
     )
 
 
@@ -160,7 +160,7 @@ def rating_line_reason(line: Column | str = "line") -> Column:
     """
     line = F.col(line) if isinstance(line, str) else line
     parts = split_literal(line, FIELD_DELIMITER, 5)
-    raw = [parts.getItem(i) for i in range(4)]
+    raw = [F.get(parts, i) for i in range(4)]
     is_int = [x.rlike("^" + INT_FIELD + "$") for x in raw]
     user = raw[0].try_cast("bigint")
     movie = raw[1].try_cast("bigint")

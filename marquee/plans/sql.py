@@ -35,6 +35,15 @@ SELECT {int_field(field(1))} AS UserID,
 FROM rating_lines
 """
 
+PARSED_RATING_POSITIONS = f"""
+SELECT file_name, line_no, arrived_at,
+       {int_field(field(1))} AS UserID,
+       {int_field(field(2))} AS MovieID,
+       {int_field(field(3))} AS Ratings,
+       {int_field(field(4), 'BIGINT')} AS ts
+FROM rating_lines
+"""
+
 PARSED_MOVIES = f"""
 SELECT {int_field(field(1))} AS MovieID,
        {field(2)} AS Title,

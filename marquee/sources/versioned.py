@@ -1,0 +1,57 @@
+"""State tables kept as immutable versions with a commit log.
+
+Spark cannot overwrite a folder that the same job is reading, so a merge
+writes its result as a new version folder beside the old one and then
+appends one row to the commit log ``<root>/_commits``. Readers take the
+version named by the highest committed row. A merge that dies before its
+commit row is written leaves an orphan folder that no reader looks at, so a
+stopped job can simply be run again. One writer at a time is assumed.
+
+A version may hold several named tables (for example a summary and the list
+of input files already applied to it), which then change together.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+COMMITS = "_commits"
+_COMMIT_SCHEMA = "version BIGINT, path STRING, note STRING"
+
+
+def _commits(spark: SparkSession, root: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(_COMMIT_SCHEMA).json(f"{root.rstrip('/')}/{COMMITS}")
+    except AnalysisException:
+        return None
+
+
+def latest(spark: SparkSession, root: str) -> tuple[int, str] | None:
+    """(version, folder) of the newest committed version, or None."""
+    commits = _commits(spark, root)
+    if commits is None:
+        return None
+    row = commits.orderBy(F.col("version").desc()).limit(1).collect()
+    return (row[0]["version"], row[0]["path"]) if row else None
+
+
+def read_latest(spark: SparkSession, root: str, table: str) -> DataFrame | None:
+    """One named table of the newest committed version, or None if none yet."""
+    head = latest(spark, root)
+    return None if head is None else spark.read.parquet(f"{head[1]}/{table}")
+
+
+def commit_next(spark: SparkSession, root: str, tables: dict[str, DataFrame], note: str = "") -> int:
+    """Write the tables as the next version, then record the commit."""
+    head = latest(spark, root)
+    version = 1 if head is None else head[0] + 1
+    folder = f"{root.rstrip('/')}/v{version:08d}-{uuid.uuid4().hex[:12]}"
+    for name, df in tables.items():
+        df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+    entry = spark.createDataFrame([(version, folder, note)], _COMMIT_SCHEMA)
+    entry.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/{COMMITS}")
+    return version

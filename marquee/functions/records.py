@@ -45,6 +45,13 @@ _RATING_LINE_RE = (
     "(?s)^" + INT_FIELD + ("::" + INT_FIELD) * 3 + "(::.*)?$"
 )
 
+# The same shape with fields too short to overflow: at most 9 digits for the
+# 32-bit fields and 18 for the 64-bit timestamp. Nearly every line matches
+# this one pattern; only the others pay for the split and the exact casts.
+_SHORT_INT = r"[ \t\r]*[+-]?[0-9]{1,9}[ \t\r]*"
+_SHORT_LONG = r"[ \t\r]*[+-]?[0-9]{1,18}[ \t\r]*"
+_SHORT_RATING_LINE_RE = "(?s)^" + _SHORT_INT + ("::" + _SHORT_INT) * 2 + "::" + _SHORT_LONG + "(::.*)?$"
+
 INT_MAX = 2147483647
 
 
@@ -61,11 +68,15 @@ def rating_fields(line: Column | str = "line", format_checked: bool = False) ->
     left to do per field.
     """
     line = F.col(line) if isinstance(line, str) else line
-    u, m, r, t = _fields(line, 4)
     if format_checked:
+        # The line has at least four fields, so literal substring cuts are
+        # exact and avoid the per-row regular expression behind ``split``.
+        u, m, r, t = (F.substring_index(F.substring_index(line, FIELD_DELIMITER, i), FIELD_DELIMITER, -1) for i in range(1, 5))
+
         def conv(x, t):
             return x.try_cast(t)
     else:
+        u, m, r, t = _fields(line, 4)
         conv = int_or_null
     return {
         "UserID": conv(u, "int"),
@@ -85,13 +96,8 @@ def parse_ratings(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...
     """
     line = F.col(line_col)
     f = rating_fields(line, format_checked=True)
-    ok = (
-        line.rlike(_RATING_LINE_RE)
-        & f["UserID"].isNotNull()
-        & f["MovieID"].isNotNull()
-        & f["Ratings"].isNotNull()
-        & f["ts"].isNotNull()
-    )
+    in_range = f["UserID"].isNotNull() & f["MovieID"].isNotNull() & f["Ratings"].isNotNull() & f["ts"].isNotNull()
+    ok = line.rlike(_SHORT_RATING_LINE_RE) | (line.rlike(_RATING_LINE_RE) & in_range)
     checked = lines.where(fail_unless(ok, F.concat(F.lit("malformed rating line: "), line)))
     return checked.select(
         *keep,

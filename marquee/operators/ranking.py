@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.sources import scratch
+
 _S = "__score"
 _R = "__rank"
 _B = "__bucket"
@@ -48,7 +50,7 @@ def top_dense_ranks(
     Never a fixed row count: every row sharing a kept score is returned.
     """
     if n < 1:
-        return _join_back(df, score, df.sparkSession.createDataFrame([], f"{_S} double, {_R} int"), rank_col, True).limit(0)
+        return df.select(*df.columns, F.lit(None).cast("int").alias(rank_col)).limit(0)
     scores = df.select(F.col(score).alias(_S)).distinct()
     best = scores.orderBy(_order(_S, descending)).limit(n)
     # At most n rows reach this window, so one partition is a bounded cost.
@@ -63,10 +65,16 @@ def dense_rank_all(
     descending: bool = True,
     buckets: int | None = None,
 ) -> DataFrame:
-    """Every row with the dense rank of its score over the whole table."""
+    """Every row with the dense rank of its score over the whole table.
+
+    The input is read three times (bucket bounds, bucket ranks, the join
+    back), so it is first materialized once in the shared checkpoint folder.
+    """
     spark = df.sparkSession
     if buckets is None:
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    scratch.shared_root(spark)
+    df = df.checkpoint()
     scores = df.select(F.col(score).alias(_S)).distinct()
 
     bounds: list = []

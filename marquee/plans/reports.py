@@ -89,12 +89,22 @@ def current_users(users: DataFrame) -> DataFrame:
 
 
 def movie_rating_summary(ratings: DataFrame, movie_lines: DataFrame) -> DataFrame:
-    """Per catalogued movie: rating rows, distinct raters, mean and five-star rows."""
-    per_movie = ratings.groupBy("MovieID").agg(
-        F.count(F.lit(1)).alias("n_ratings"),
-        F.count_distinct("UserID").alias("n_users"),
-        F.avg("Ratings").alias("mean_rating"),
-        F.count_if(F.col("Ratings") == 5).alias("n_five"),
+    """Per catalogued movie: rating rows, distinct raters, mean and five-star rows.
+
+    Two explicit aggregation levels: (movie, user) first, which also collapses
+    a very active user's repeats map-side, then movie, where each row is one
+    distinct rater.
+    """
+    per_pair = ratings.groupBy("MovieID", "UserID").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("Ratings").alias("total"),
+        F.count_if(F.col("Ratings") == 5).alias("five"),
+    )
+    per_movie = per_pair.groupBy("MovieID").agg(
+        F.sum("n").alias("n_ratings"),
+        F.count(F.lit(1)).alias("n_users"),
+        (F.sum("total") / F.sum("n")).alias("mean_rating"),
+        F.sum("five").alias("n_five"),
     )
     ids = catalogue_ids(movie_lines)
     joined = ids.join(per_movie, "MovieID", "left")

@@ -148,17 +148,20 @@ def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
 def ingest_incoming_ratings(spark: SparkSession, lines: DataFrame, root: str) -> None:
     """Land each physical incoming line once, valid or quarantined with a reason.
 
-    Both outcomes go into one table partitioned by ``status`` (``valid`` or
-    ``quarantine``) in a single write, so one job commit makes a batch visible
-    as a whole. Invalid lines never fail the job. Files already present are
-    skipped, so a file listed twice, or a rerun of the same feed, lands once.
+    Everything goes into one table partitioned by ``status`` in a single
+    write, so one job commit makes a batch visible as a whole: ``valid`` rows,
+    ``quarantine`` rows and one ``manifest`` row per landed file. Invalid lines
+    never fail the job. Files already in the manifest are skipped, so a file
+    listed twice, or a rerun of the same feed, lands once; the check reads only
+    the manifest partition, not the landed rows.
     """
     classified = classify_incoming(lines)
     landed_before = _read_if_present(spark, root)
     if landed_before is not None:
-        classified = classified.join(landed_before.select("file_name").distinct(), "file_name", "left_anti")
+        seen = landed_before.where(F.col("status") == "manifest").select("file_name")
+        classified = classified.join(seen, "file_name", "left_anti")
     valid = F.col("reason").isNull()
-    out = classified.select(
+    rows = classified.select(
         "file_name",
         "line_no",
         *[F.when(valid, F.col(c)).alias(c) for c in ("UserID", "MovieID", "Ratings", "Timestamp")],
@@ -166,7 +169,19 @@ def ingest_incoming_ratings(spark: SparkSession, lines: DataFrame, root: str) ->
         "reason",
         F.when(valid, F.lit("valid")).otherwise(F.lit("quarantine")).alias("status"),
     )
-    out.write.mode("append").partitionBy("status").parquet(root)
+    manifest = classified.select("file_name").distinct().select(
+        "file_name",
+        *[F.lit(None).cast(t).alias(c) for c, t in (("line_no", "bigint"), ("UserID", "int"), ("MovieID", "int"),
+                                                    ("Ratings", "int"), ("Timestamp", "bigint"), ("line", "string"),
+                                                    ("reason", "string"))],
+        F.lit("manifest").alias("status"),
+    )
+    rows.unionByName(manifest).write.mode("append").partitionBy("status").parquet(root)
+
+
+def landed_files(spark: SparkSession, root: str) -> DataFrame:
+    """The names of the files landed so far."""
+    return spark.read.parquet(root).where(F.col("status") == "manifest").select("file_name")
 
 
 def ingested_ratings(spark: SparkSession, root: str) -> DataFrame:

@@ -194,6 +194,14 @@ def quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(root).where(F.col("status") == "quarantine").select(*QUARANTINE_COLUMNS)
 
 
+def quarantine_summary(lines: DataFrame) -> DataFrame:
+    """Invalid physical lines per incoming file and first failed check."""
+    c = classify_incoming(lines)
+    return c.where(F.col("reason").isNotNull()).groupBy("file_name", "reason").agg(
+        F.count(F.lit(1)).alias("n_lines")
+    )
+
+
 def latest_ratings(rows: DataFrame) -> DataFrame:
     """One row per (UserID, MovieID): greatest Timestamp, then later arrival,
     then greater file name, then greater line number."""
@@ -319,6 +327,10 @@ def run_ingest_incoming_ratings(spark: SparkSession, data_dir: str) -> DataFrame
     return ingested_ratings(spark, root)
 
 
+def run_incoming_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quarantine_summary(landing.incoming_rating_lines(spark, data_dir))
+
+
 def run_upsert_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the base ratings, merge the valid incoming feed, then merge it again."""
     root = scratch.new_folder(spark, "latest-ratings")
@@ -387,3 +399,8 @@ GROUP BY UserID
     base=PARSED_RATING_POSITIONS,
     checked=CHECKED_INCOMING,
 )
+
+QUARANTINE_SUMMARY_SQL = with_views(
+    "SELECT file_name, reason, count(*) AS n_lines FROM checked WHERE reason IS NOT NULL GROUP BY 1, 2",
+    checked=CHECKED_INCOMING,
+)

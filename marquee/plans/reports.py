@@ -308,35 +308,42 @@ def movie_running_average(ratings: DataFrame) -> DataFrame:
     )
 
 
-def user_rating_intervals(ratings: DataFrame) -> DataFrame:
-    """Gaps between consecutive distinct rating times per user.
+def distinct_time_gaps(ratings: DataFrame) -> DataFrame:
+    """Every gap between consecutive distinct rating times of a user.
 
     Distinct times are grouped per (user, UTC day): a day holds at most 86,400
     distinct seconds, so each ordered window is bounded however active the
-    user is. Gaps across days come from a second window over the per-day
-    summaries, which has at most one row per calendar day. The mean gap
-    telescopes to (last - first) / (n - 1).
+    user is. Gaps across days come from a second window over per-day
+    summaries, which has at most one row per calendar day. Returns the gaps
+    (``UserID, gap``) and the per-day summaries (``UserID, day, n, first,
+    last``) for callers that need counts or spans.
     """
     times = ratings.select("UserID", F.col("Timestamp").cast("bigint").alias("ts")).distinct()
     times = times.withColumn("day", F.floor(F.col("ts") / SECONDS_PER_DAY))
     in_day = Window.partitionBy("UserID", "day").orderBy("ts")
-    gaps = times.withColumn("gap", F.col("ts") - F.lag("ts").over(in_day))
-    days = gaps.groupBy("UserID", "day").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("ts").alias("first"),
-        F.max("ts").alias("last"),
-        F.min("gap").alias("min_gap"),
-        F.max("gap").alias("max_gap"),
+    inner = times.select("UserID", "day", "ts", (F.col("ts") - F.lag("ts").over(in_day)).alias("gap"))
+    days = times.groupBy("UserID", "day").agg(
+        F.count(F.lit(1)).alias("n"), F.min("ts").alias("first"), F.max("ts").alias("last")
     )
     across = Window.partitionBy("UserID").orderBy("day")
-    days = days.withColumn("cross_gap", F.col("first") - F.lag("last").over(across))
-    per_user = days.groupBy("UserID").agg(
-        F.sum("n").alias("n_times"),
-        F.min("first").alias("first"),
-        F.max("last").alias("last"),
-        F.least(F.min("min_gap"), F.min("cross_gap")).alias("min_gap"),
-        F.greatest(F.max("max_gap"), F.max("cross_gap")).alias("max_gap"),
+    cross = days.select("UserID", (F.col("first") - F.lag("last").over(across)).alias("gap"))
+    gaps = inner.where(F.col("gap").isNotNull()).select("UserID", "gap").unionByName(
+        cross.where(F.col("gap").isNotNull())
     )
+    return gaps, days
+
+
+def user_rating_intervals(ratings: DataFrame) -> DataFrame:
+    """Gaps between consecutive distinct rating times per user, summarised.
+
+    The mean gap telescopes to (last - first) / (n - 1).
+    """
+    gaps, days = distinct_time_gaps(ratings)
+    spans = days.groupBy("UserID").agg(
+        F.sum("n").alias("n_times"), F.min("first").alias("first"), F.max("last").alias("last")
+    )
+    per_gap = gaps.groupBy("UserID").agg(F.min("gap").alias("min_gap"), F.max("gap").alias("max_gap"))
+    per_user = spans.join(per_gap, "UserID", "left")
     n_gaps = F.col("n_times") - 1
     return per_user.select(
         "UserID",
@@ -348,6 +355,37 @@ def user_rating_intervals(ratings: DataFrame) -> DataFrame:
     )
 
 
+def rating_sessions(ratings: DataFrame, idle_seconds: int = 1800) -> DataFrame:
+    """Rating sessions per user: a new session starts after more than
+    ``idle_seconds`` without a rating (distinct rating times)."""
+    gaps, days = distinct_time_gaps(ratings)
+    breaks = gaps.groupBy("UserID").agg(F.count_if(F.col("gap") > idle_seconds).alias("b"))
+    times = days.groupBy("UserID").agg(F.sum("n").alias("n_times"))
+    joined = times.join(breaks, "UserID", "left")
+    n_sessions = F.coalesce(F.col("b"), F.lit(0)) + 1
+    return joined.select(
+        "UserID",
+        F.col("n_times").cast("bigint").alias("n_times"),
+        n_sessions.cast("bigint").alias("n_sessions"),
+        (F.col("n_times") / n_sessions).alias("times_per_session"),
+    )
+
+
+def user_genre_profile(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per user and genre: rating rows of movies carrying the genre, and their
+    share of the user's rating rows of catalogued movies."""
+    pairs = ratings.groupBy("UserID", "MovieID").agg(F.count(F.lit(1)).alias("n"))
+    catalogued = pairs.join(movies.select("MovieID").distinct(), "MovieID", "left_semi")
+    totals = catalogued.groupBy("UserID").agg(F.sum("n").alias("total"))
+    per_genre = catalogued.join(movie_genres(movies), "MovieID").groupBy("UserID", "Genre").agg(
+        F.sum("n").alias("n_ratings")
+    )
+    return per_genre.join(totals, "UserID").select(
+        "UserID", "Genre", F.col("n_ratings").cast("bigint").alias("n_ratings"),
+        (F.col("n_ratings") / F.col("total")).alias("share"),
+    )
+
+
 # ---------------------------------------------------------------- demographics
 
 
@@ -478,6 +516,14 @@ def run_user_rating_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_rating_intervals(_ratings(spark, data_dir))
 
 
+def run_rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rating_sessions(_ratings(spark, data_dir))
+
+
+def run_user_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return user_genre_profile(_ratings(spark, data_dir), _movies(spark, data_dir))
+
+
 def run_users_without_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return users_without_ratings(_ratings(spark, data_dir), _users(spark, data_dir))
 
@@ -701,3 +747,25 @@ SELECT line, count(*) AS n_positions, count(DISTINCT file_name) AS n_files
 FROM (SELECT DISTINCT file_name, line_no, line FROM rating_lines)
 GROUP BY line HAVING count(*) >= 2
 """
+
+RATING_SESSIONS_SQL = with_views(
+    """
+SELECT UserID, count(*) AS n_times, 1 + count(*) FILTER (WHERE gap > 1800) AS n_sessions,
+       count(*) / (1 + count(*) FILTER (WHERE gap > 1800)) AS times_per_session
+FROM (SELECT UserID, ts - lag(ts) OVER (PARTITION BY UserID ORDER BY ts) AS gap
+      FROM (SELECT DISTINCT UserID, CAST(Timestamp AS BIGINT) AS ts FROM ratings))
+GROUP BY UserID
+""",
+    **_R,
+)
+
+USER_GENRE_PROFILE_SQL = with_views(
+    f"""
+SELECT r.UserID, g.Genre, count(*) AS n_ratings, count(*) / any_value(t.total) AS share
+FROM ratings r JOIN ({_GENRE_SETS}) g USING (MovieID)
+JOIN (SELECT UserID, count(*) AS total FROM ratings WHERE MovieID IN (SELECT MovieID FROM movies) GROUP BY UserID) t
+  USING (UserID)
+GROUP BY r.UserID, g.Genre
+""",
+    **_RM,
+)

@@ -161,7 +161,7 @@ def run_top_n_with_ties(spark: SparkSession, data_dir: str, n: int = 2) -> DataF
     return top_rated_movies(_ratings(spark, data_dir), _movies(spark, data_dir), n=n)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL definitions (DuckDB)
 
 USER_RATING_SUMMARY_SQL = with_views(
     """

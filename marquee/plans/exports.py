@@ -76,7 +76,7 @@ def run_sink_save_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_mode_sequence(spark, counts)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL definitions (DuckDB)
 
 # Title and Genres come back trimmed by the CSV writer; an empty value reads as null.
 _TRIM = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"

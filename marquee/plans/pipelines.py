@@ -353,7 +353,7 @@ def run_incremental_user_summary_merge(spark: SparkSession, data_dir: str) -> Da
     return summary_state(spark, root)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL definitions (DuckDB)
 
 MOVIES_TABLE_SQL = with_views(
     "SELECT DISTINCT MovieID, Title, Genres, string_split(Genres, '|') AS genre_list FROM movies",

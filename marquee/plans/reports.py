@@ -532,7 +532,7 @@ def run_duplicate_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_rating_lines(landing.rating_lines(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL definitions (DuckDB)
 
 _R = {"ratings": PARSED_RATINGS}
 _RM = {"ratings": PARSED_RATINGS, "movies": PARSED_MOVIES}

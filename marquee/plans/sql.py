@@ -1,6 +1,6 @@
-"""DuckDB definitions of the parsed tables, shared by the reference queries.
+"""DuckDB definitions of the parsed tables, shared by the SQL definitions of the queries.
 
-Each reference query in the plans modules is plain SQL over the landed tables
+Each SQL definition in the plans modules is plain SQL over the landed tables
 (``rating_lines``, ``incoming_rating_lines``, ``movie_lines``, ``user_lines``)
 registered as views. These fragments turn raw lines into typed rows the same
 way the Spark parsers do, so the query SQL can start from typed tables. DuckDB's

@@ -153,7 +153,7 @@ def run_validate_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_rating_lines(landing.incoming_rating_lines(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL definitions (DuckDB)
 
 PARSED_RATINGS_SQL = PARSED_RATINGS
 PARSED_MOVIES_SQL = PARSED_MOVIES

@@ -18,6 +18,7 @@ def lines_df(spark, lines, with_position=False):
 
 
 def test_ratings_parse_keeps_every_row_and_canonical_timestamp(spark):
+    # Made-up lines with padding, signs, zeros and extra fields.
     lines = ["1::1::5::978300760", " 0042 :: 7 ::3::0978300760\r", "3::12::5::4102444800::web::v2", "-1::+2::4::-0"]
     got = spark_rows(parse_ratings(lines_df(spark, lines)))
     assert got == [
@@ -28,6 +29,7 @@ def test_ratings_parse_keeps_every_row_and_canonical_timestamp(spark):
     ]
 
 
+# Deliberately malformed, made-up lines.
 @pytest.mark.parametrize(
     "bad",
     [
@@ -71,6 +73,7 @@ def test_movies_parse_exact_fields(spark):
     ]
 
 
+# Deliberately malformed, made-up catalogue lines.
 @pytest.mark.parametrize("bad", ["10::Only two", "x::Title::Drama", "", "99999999999::T::G"])
 def test_bad_movie_line_fails(spark, bad):
     with pytest.raises(PySparkException):

@@ -46,10 +46,17 @@ def _users(spark, data_dir):
     return parse_users(landing.user_lines(spark, data_dir), keep=("file_name", "line_no"))
 
 
-def rating_time(ts: str = "Timestamp"):
-    """Rating time as a UTC timestamp; null past the representable range."""
+def rating_day(ts: str = "Timestamp"):
+    """UTC calendar date of epoch seconds, whatever the session time zone.
+
+    Days since the epoch come from integer division, so no time-zone rule is
+    involved; null past the representable range.
+    """
     seconds = F.col(ts).cast("bigint")
-    return F.when(F.abs(seconds) < MAX_TIMESTAMP_SECONDS, F.timestamp_seconds(seconds))
+    return F.when(
+        F.abs(seconds) < MAX_TIMESTAMP_SECONDS,
+        F.date_from_unix_date(F.floor(seconds / SECONDS_PER_DAY).cast("int")),
+    )
 
 
 def catalogue_ids(movie_lines: DataFrame) -> DataFrame:
@@ -267,7 +274,7 @@ def latest_rating_per_user_movie(ratings_with_positions: DataFrame) -> DataFrame
 
 def ratings_per_month(ratings: DataFrame) -> DataFrame:
     """Rating rows, distinct raters and mean rating per UTC calendar month."""
-    month = F.trunc(F.to_date(rating_time()), "month")
+    month = F.trunc(rating_day(), "month")
     return ratings.groupBy(month.alias("month")).agg(
         F.count(F.lit(1)).alias("n_ratings"),
         F.count_distinct("UserID").alias("n_users"),
@@ -294,7 +301,7 @@ def movie_running_average(ratings: DataFrame) -> DataFrame:
     Ratings are first reduced to one row per (movie, day); the running window
     then orders at most one row per calendar day for each movie.
     """
-    day = F.to_date(rating_time())
+    day = rating_day()
     daily = ratings.groupBy("MovieID", day.alias("day")).agg(
         F.count(F.lit(1)).alias("n_day"), F.sum("Ratings").alias("sum_day")
     )

@@ -128,3 +128,19 @@ def test_global_rank_has_no_single_partition_window_over_all_rows(spark):
     movies = parse_movies(lines(spark, PARITY_MOVIES))
     plan = top_rated_movies(ratings, movies)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan or "Limit" in plan
+
+
+def test_calendar_reports_use_utc_whatever_the_session_zone(spark):
+    from marquee.plans.reports import movie_running_average, ratings_per_month
+
+    # Made-up ratings just before and after midnight UTC at a month end.
+    ratings = parse_ratings(lines(spark, ["1::1::4::1561939199", "2::1::2::1561939200", "3::2::5::1561939200"]))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        months = sorted((str(r[0]), r[1]) for r in ratings_per_month(ratings).collect())
+        days = sorted((r[0], str(r[1]), r[3]) for r in movie_running_average(ratings).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert months == [("2019-06-01", 1), ("2019-07-01", 2)]
+    assert days == [(1, "2019-06-30", 1), (1, "2019-07-01", 2), (2, "2019-07-01", 1)]

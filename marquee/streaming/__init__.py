@@ -1 +1 @@
-"""streaming"""
+"""Structured Streaming jobs over landed files; see ``jobs``."""

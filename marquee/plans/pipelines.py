@@ -24,7 +24,7 @@ from marquee.functions.records import (
 from marquee.functions.text import round_half_up, split_literal
 from marquee.plans.analyses import genre_movie_counts, top_rated_movies, user_rating_summary
 from marquee.plans.reports import current_users
-from marquee.sources import landing, scratch, versioned
+from marquee.sources import keyed, landing, scratch, versioned
 from marquee.sources.files import read_lines, read_table, write_table
 from marquee.plans.sql import (
     CHECKED_INCOMING,
@@ -202,6 +202,9 @@ def quarantine_summary(lines: DataFrame) -> DataFrame:
     )
 
 
+LATEST_COLUMNS = ["UserID", "MovieID", "Ratings", "Timestamp", "arrived_at", "file_name", "line_no"]
+
+
 def latest_ratings(rows: DataFrame) -> DataFrame:
     """One row per (UserID, MovieID): greatest Timestamp, then later arrival,
     then greater file name, then greater line number."""
@@ -229,14 +232,16 @@ def upsert_latest_ratings(spark: SparkSession, table_root: str, updates: DataFra
 
     The stored table keeps the tie-break columns (arrival, file, line), so a
     merge is a max per key over stored and new rows: applying the same batch
-    again produces the same table.
+    again produces the same table. Only the key buckets a batch touches are
+    rewritten (see :mod:`marquee.sources.keyed`).
     """
-    cols = ["UserID", "MovieID", "Ratings", "Timestamp", "arrived_at", "file_name", "line_no"]
-    current = versioned.read_latest(spark, table_root, "ratings")
-    rows = updates.select(*cols)
-    if current is not None:
-        rows = current.select(*cols).unionByName(rows)
-    return versioned.commit_next(spark, table_root, {"ratings": latest_ratings(rows)}, note)
+    rows = updates.select(*LATEST_COLUMNS)
+    return keyed.merge_keyed(spark, table_root, rows, ["UserID", "MovieID"], latest_ratings, note=note)
+
+
+def read_latest_ratings(spark: SparkSession, table_root: str) -> DataFrame:
+    """The latest-rating table: one row per (UserID, MovieID)."""
+    return keyed.read_keyed(spark, table_root).select("UserID", "MovieID", "Ratings", "Timestamp")
 
 
 def merge_user_summary(spark: SparkSession, state_root: str, batch: DataFrame, note: str = "") -> int:
@@ -338,8 +343,7 @@ def run_upsert_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     updates = valid_incoming(landing.incoming_rating_lines(spark, data_dir))
     upsert_latest_ratings(spark, root, updates, "incoming")
     upsert_latest_ratings(spark, root, updates, "incoming again")
-    table = versioned.read_latest(spark, root, "ratings")
-    return table.select("UserID", "MovieID", "Ratings", "Timestamp")
+    return read_latest_ratings(spark, root)
 
 
 def run_incremental_user_summary_merge(spark: SparkSession, data_dir: str) -> DataFrame:

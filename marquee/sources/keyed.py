@@ -1,0 +1,104 @@
+"""A keyed table that merges by rewriting only the key buckets a batch touches.
+
+Rows are spread over a fixed number of buckets by a hash of their key. Each
+committed version has a manifest naming, for every bucket, the folder that
+holds that bucket's rows; a merge reads only the buckets present in its
+batch, merges them with the batch, writes those buckets to a new folder and
+commits a manifest in which only they point somewhere new. A small streaming
+batch therefore rewrites a small part of a large table, while a batch that
+touches every bucket costs one full rewrite, as before.
+
+Manifests and the commit log live beside the data (see
+:mod:`marquee.sources.versioned`); folders of older versions are left in
+place and stay readable, so a reader never sees a half-written merge. The
+lists handled on the driver are bounded by the bucket count.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marquee.sources import versioned
+
+# Not starting with "_" or ".": Spark treats such folder names as hidden.
+BUCKET = "key_bucket"
+
+
+def _bucket(keys: list[str], buckets: int):
+    """The bucket of a key: Spark's own hash partitioning of the key columns.
+
+    With as many buckets as shuffle partitions, a merge that groups by the key
+    already holds each bucket in one task, so a write makes about one file
+    per bucket without another shuffle.
+    """
+    return F.pmod(F.hash(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def _manifest(spark: SparkSession, root: str) -> tuple[dict[int, str], int | None]:
+    m = versioned.read_latest(spark, root, "manifest")
+    if m is None:
+        return {}, None
+    rows = m.collect()
+    return {r["bucket"]: r["path"] for r in rows}, (rows[0]["buckets"] if rows else None)
+
+
+def _written_buckets(spark: SparkSession, folder: str) -> list[int]:
+    """Bucket numbers present in a freshly written folder, from its file listing."""
+    files = spark.read.format("binaryFile").load(folder).select("path")
+    found = files.select(F.regexp_extract("path", f"/{BUCKET}=([0-9]+)/", 1).cast("int").alias("b")).distinct()
+    return sorted(r["b"] for r in found.collect() if r["b"] is not None)
+
+
+def read_keyed(spark: SparkSession, root: str) -> DataFrame | None:
+    """The current rows of the table, or None before the first merge."""
+    paths, _ = _manifest(spark, root)
+    if not paths:
+        return None
+    return spark.read.parquet(*sorted(paths.values()))
+
+
+def merge_keyed(
+    spark: SparkSession,
+    root: str,
+    batch: DataFrame,
+    keys: list[str],
+    merge: Callable[[DataFrame], DataFrame],
+    buckets: int | None = None,
+    note: str = "",
+) -> int:
+    """Merge ``batch`` into the table and return the committed version.
+
+    ``merge`` reduces the old and new rows of the touched buckets to the rows
+    to keep, and must keep at least one row for every key it is given (as a
+    latest-row-per-key merge does), so every touched bucket is written. The
+    bucket count is fixed when the table is first written; by default it is
+    the session's shuffle partition count.
+    """
+    paths, stored_buckets = _manifest(spark, root)
+    buckets = stored_buckets or buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    folder = f"{root.rstrip('/')}/data-{uuid.uuid4().hex[:12]}"
+    if not paths:
+        # First write: every bucket is new, so there is nothing to look up.
+        merged = merge(batch)
+        merged.withColumn(BUCKET, _bucket(keys, buckets)).write.mode("errorifexists").partitionBy(BUCKET).parquet(folder)
+        for b in _written_buckets(spark, folder):
+            paths[b] = f"{folder}/{BUCKET}={b}"
+    else:
+        tagged = batch.withColumn(BUCKET, _bucket(keys, buckets))
+        touched = sorted(r[0] for r in tagged.select(BUCKET).distinct().collect())
+        rows = tagged.drop(BUCKET)
+        old = [paths[b] for b in touched if b in paths]
+        if old:
+            rows = spark.read.parquet(*old).select(*batch.columns).unionByName(rows)
+        merged = merge(rows)
+        merged.withColumn(BUCKET, _bucket(keys, buckets)).write.mode("errorifexists").partitionBy(BUCKET).parquet(folder)
+        for b in touched:
+            paths[b] = f"{folder}/{BUCKET}={b}"
+    manifest = spark.createDataFrame(
+        [(b, p, buckets) for b, p in sorted(paths.items())], "bucket INT, path STRING, buckets INT"
+    )
+    return versioned.commit_next(spark, root, {"manifest": manifest.coalesce(1)}, note)

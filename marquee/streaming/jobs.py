@@ -32,6 +32,8 @@ from marquee.sources import versioned
 LANDED_SCHEMA = "file_name STRING, line_no BIGINT, arrived_at TIMESTAMP, line STRING"
 WATERMARK_SECONDS = 24 * 3600
 WINDOW_SECONDS = 3600
+# Epoch seconds beyond this cannot be represented as a Spark timestamp.
+MAX_TIMESTAMP_SECONDS = 9_000_000_000_000
 
 
 def landed_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -196,8 +198,9 @@ def hourly_counts(spark: SparkSession, state_root: str, closed_root: str) -> Dat
         return spark.createDataFrame([], "window_start TIMESTAMP, n_ratings BIGINT, n_late BIGINT, mean_rating DOUBLE")
     allw = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     per = allw.groupBy("window").agg(F.sum("n").alias("n"), F.sum("n_late").alias("n_late"), F.sum("total").alias("total"))
+    representable = F.abs(F.col("window")) < MAX_TIMESTAMP_SECONDS
     return per.select(
-        F.timestamp_seconds("window").alias("window_start"),
+        F.when(representable, F.timestamp_seconds("window")).alias("window_start"),
         F.col("n").cast("bigint").alias("n_ratings"),
         F.col("n_late").cast("bigint").alias("n_late"),
         F.when(F.col("n") > 0, F.col("total") / F.col("n")).alias("mean_rating"),

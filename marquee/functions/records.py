@@ -10,36 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
-
-from marquee.functions.text import (
-    INT_FIELD,
-    canonical_int_text,
-    fail_unless,
-    int_or_null,
-    split_literal,
-)
+
+from marquee.functions.text import INT_FIELD, fail_unless, int_or_null, split_literal
 
 FIELD_DELIMITER = "::"
 GENRE_DELIMITER = "|"
 
-RATINGS_SCHEMA = StructType(
-    [
-        StructField("UserID", IntegerType()),
-        StructField("MovieID", IntegerType()),
-        StructField("Ratings", IntegerType()),
-        StructField("Timestamp", StringType()),
-    ]
-)
-
-MOVIES_SCHEMA = StructType(
-    [
-        StructField("MovieID", IntegerType()),
-        StructField("Title", StringType()),
-        StructField("Genres", StringType()),
-    ]
-)
-
 # A rating line: four integer fields, then any extra fields.
 _RATING_LINE_RE = (
     "(?s)^" + INT_FIELD + ("::" + INT_FIELD) * 3 + "(::.*)?$"
@@ -73,8 +49,8 @@ def rating_fields(line: Column | str = "line", format_checked: bool = False) ->
         # exact and avoid the per-row regular expression behind ``split``.
         u, m, r, t = (F.substring_index(F.substring_index(line, FIELD_DELIMITER, i), FIELD_DELIMITER, -1) for i in range(1, 5))
 
-        def conv(x, t):
-            return x.try_cast(t)
+        def conv(field: Column, type_name: str) -> Column:
+            return field.try_cast(type_name)
     else:
         u, m, r, t = _fields(line, 4)
         conv = int_or_null
@@ -151,11 +127,6 @@ def parse_users(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...]
     )
 
 
-def movie_ids(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Catalogue ids only: the integer before the first ``::`` of each line (strict)."""
-    return parse_movies(lines, line_col).select("MovieID")
-
-
 def rating_line_reason(line: Column | str = "line") -> Column:
     """The first reason a rating line is unusable, or null for a valid line.
 
@@ -190,8 +161,3 @@ def valid_rating_fields(line: Column | str = "line") -> dict[str, Column]:
     """Typed fields of a line that passed :func:`rating_line_reason`."""
     f = rating_fields(line)
     return {"UserID": f["UserID"], "MovieID": f["MovieID"], "Ratings": f["Ratings"], "Timestamp": f["ts"]}
-
-
-def timestamp_text(column: Column | str) -> Column:
-    """Canonical decimal text of a 64-bit integer text field."""
-    return canonical_int_text(column)

@@ -11,9 +11,6 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space allowed around an integer field: space, tab and carriage return.
-FIELD_SPACE = " \t\r"
-
 # One integer field: optional surrounding white space, optional sign, ASCII digits.
 INT_FIELD = r"[ \t\r]*[+-]?[0-9]+[ \t\r]*"
 
@@ -45,11 +42,6 @@ def int_or_null(column: Column | str, type_name: str = "int") -> Column:
     return F.when(is_int_text(c), c.try_cast(type_name))
 
 
-def canonical_int_text(column: Column | str) -> Column:
-    """Decimal text of a 64-bit integer field: no padding, no leading zeros."""
-    return int_or_null(column, "bigint").cast("string")
-
-
 def round_half_up(column: Column | str, scale: int | None = 0) -> Column:
     """Round halves away from zero (2.5 -> 3.0); ``scale=None`` leaves it as is."""
     if scale is None:

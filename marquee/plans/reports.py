@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.records import parse_movies, parse_ratings, parse_users
-from marquee.functions.text import int_or_null, split_literal
+from marquee.functions.text import fail_unless, int_or_null, split_literal
 from marquee.operators.ranking import dense_rank_within, top_dense_ranks
 from marquee.plans.analyses import movie_genres, movie_rating_totals
 from marquee.plans.sql import (
@@ -63,9 +63,7 @@ def catalogue_ids(movie_lines: DataFrame) -> DataFrame:
     """Distinct catalogue ids: the strict integer before the first ``::``."""
     first = F.get(split_literal("line", "::", 2), 0)
     movie_id = int_or_null(first, "int")
-    checked = movie_lines.where(
-        F.assert_true(movie_id.isNotNull(), F.concat(F.lit("malformed movie line: "), F.col("line"))).isNull()
-    )
+    checked = movie_lines.where(fail_unless(movie_id.isNotNull(), F.concat(F.lit("malformed movie line: "), F.col("line"))))
     return checked.select(movie_id.alias("MovieID")).distinct()
 
 

@@ -7,8 +7,8 @@ after the last committed micro-batch; each sink is idempotent per batch id,
 so a batch replayed after a failure leaves the same result.
 
 * ``start_user_summary`` and ``start_movie_totals`` keep running aggregates
-  in Spark's state store and write the keys a batch changed (update mode);
-  readers take the newest row per key.
+  in Spark's state store and merge the keys a batch changed (update mode)
+  into a key-bucketed table, so readers see one row per key.
 * ``start_hourly_counts`` counts valid ratings per hour of rating time with
   a 24-hour watermark it tracks itself, because it must also count the late
   rows that a built-in watermark would silently drop.
@@ -27,7 +27,7 @@ from marquee.functions.records import parse_movies, parse_ratings, rating_line_r
 from marquee.functions.text import round_half_up
 from marquee.operators.ranking import top_dense_ranks
 from marquee.plans import pipelines
-from marquee.sources import versioned
+from marquee.sources import keyed, versioned
 
 LANDED_SCHEMA = "file_name STRING, line_no BIGINT, arrived_at TIMESTAMP, line STRING"
 WATERMARK_SECONDS = 24 * 3600
@@ -50,20 +50,33 @@ def _start(df: DataFrame, checkpoint: str, batch_fn, mode: str = "update", avail
     return writer.start()
 
 
-def _write_batch(folder: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/batch={batch_id}")
+def _merge_updates(folder: str, keys: list[str], values: list[str]):
+    """A batch step that folds each batch's updated keys into a keyed table.
 
-    return write
+    In update mode a batch carries the full current aggregate of every key it
+    changed, so the table keeps, per key, the row of the highest batch id.
+    Only the key buckets a batch touches are rewritten, readers see a table
+    bounded by the number of keys, and a replayed batch leaves it unchanged.
+    """
+
+    def newest(rows: DataFrame) -> DataFrame:
+        best = rows.groupBy(*keys).agg(
+            F.max_by(F.struct(*[F.col(v) for v in values], F.col("batch")), F.col("batch")).alias("v")
+        )
+        return best.select(*keys, *[F.col(f"v.{v}").alias(v) for v in values], F.col("v.batch").alias("batch"))
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        rows = batch.select(*keys, *values, F.lit(batch_id).cast("bigint").alias("batch"))
+        keyed.merge_keyed(batch.sparkSession, folder, rows, keys, newest, note=f"batch {batch_id}")
+
+    return step
 
 
 def newest_per_key(spark: SparkSession, folder: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The row of the highest batch for each key in a per-batch update folder."""
-    rows = spark.read.parquet(folder)
-    newest = rows.groupBy(*keys).agg(
-        F.max_by(F.struct(*[F.col(v) for v in values]), F.col("batch")).alias("v")
-    )
-    return newest.select(*keys, *[F.col(f"v.{v}").alias(v) for v in values])
+    """The current aggregate per key from a running-aggregate stream's table."""
+    return keyed.read_keyed(spark, folder).select(*keys, *values)
 
 
 # ---------------------------------------------------------------- running aggregates
@@ -78,7 +91,7 @@ def start_user_summary(lines: DataFrame, output: str, checkpoint: str, available
     totals = parse_ratings(lines).groupBy("UserID").agg(
         F.count(F.lit(1)).alias("n"), F.sum("Ratings").alias("total")
     )
-    return _start(totals, checkpoint, _write_batch(output), "update", available_now)
+    return _start(totals, checkpoint, _merge_updates(output, ["UserID"], ["n", "total"]), "update", available_now)
 
 
 def user_summary(spark: SparkSession, output: str) -> DataFrame:
@@ -96,7 +109,7 @@ def start_movie_totals(lines: DataFrame, output: str, checkpoint: str, available
     totals = parse_ratings(lines).groupBy("MovieID").agg(
         F.count(F.lit(1)).alias("n"), F.sum("Ratings").alias("total")
     )
-    return _start(totals, checkpoint, _write_batch(output), "update", available_now)
+    return _start(totals, checkpoint, _merge_updates(output, ["MovieID"], ["n", "total"]), "update", available_now)
 
 
 def movie_ranking(spark: SparkSession, output: str, movie_lines: DataFrame, n: int = 100) -> DataFrame:

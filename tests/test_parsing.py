@@ -151,3 +151,19 @@ def test_parse_runs_without_python_workers(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert same_rows(spark_rows(df), [(1, 1)])
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_bad_lines_fail_with_or_without_ansi(spark, ansi):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        # Deliberately malformed, made-up lines.
+        for bad in ("1::10::3.5::1000", "2147483648::10::4::1000", "1::10::4"):
+            with pytest.raises(PySparkException):
+                parse_ratings(lines_df(spark, ["1::1::5::1", bad])).count()
+        with pytest.raises(PySparkException):
+            parse_movies(lines_df(spark, ["1::A::B", "x::A::B"])).count()
+        assert parse_ratings(lines_df(spark, [" 7 ::8::5::9\r"])).collect()[0][:3] == (7, 8, 5)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)

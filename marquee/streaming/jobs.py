@@ -8,7 +8,9 @@ so a batch replayed after a failure leaves the same result.
 
 * ``start_user_summary`` and ``start_movie_totals`` keep running aggregates
   in Spark's state store and merge the keys a batch changed (update mode)
-  into a key-bucketed table, so readers see one row per key.
+  into a key-bucketed table, so readers see one row per key;
+  ``start_movie_ranking`` also commits the current movie ranking after every
+  batch.
 * ``start_hourly_counts`` counts valid ratings per hour of rating time with
   a 24-hour watermark it tracks itself, because it must also count the late
   rows that a built-in watermark would silently drop.
@@ -113,8 +115,12 @@ def start_movie_totals(lines: DataFrame, output: str, checkpoint: str, available
 
 
 def movie_ranking(spark: SparkSession, output: str, movie_lines: DataFrame, n: int = 100) -> DataFrame:
-    """The current movie ranking from the streamed totals and the static catalogue."""
+    """The movie ranking from the streamed totals and the static catalogue."""
     totals = newest_per_key(spark, output, ["MovieID"], ["n", "total"])
+    return _rank(totals, movie_lines, n)
+
+
+def _rank(totals: DataFrame, movie_lines: DataFrame, n: int) -> DataFrame:
     titles = parse_movies(movie_lines).select("MovieID", "Title").distinct()
     scored = totals.join(titles, "MovieID").select(
         "MovieID", "Title", round_half_up(F.col("total") / F.col("n"), 0).alias("AverageRating")
@@ -122,6 +128,33 @@ def movie_ranking(spark: SparkSession, output: str, movie_lines: DataFrame, n: i
     return top_dense_ranks(scored, "AverageRating", n, "dense_rank")
 
 
+def start_movie_ranking(
+    lines: DataFrame, movie_lines: DataFrame, output: str, checkpoint: str, n: int = 100, available_now: bool = True
+) -> StreamingQuery:
+    """Keep a ranking table current: after each batch's totals are merged, the
+    best ``n`` dense ranks against the static catalogue are committed as the
+    next version of ``<output>/ranking`` (one row per ranked movie)."""
+    totals_root = f"{output.rstrip('/')}/totals"
+    ranking_root = f"{output.rstrip('/')}/ranking"
+    merge_totals = _merge_updates(totals_root, ["MovieID"], ["n", "total"])
+    totals = parse_ratings(lines).groupBy("MovieID").agg(F.count(F.lit(1)).alias("n"), F.sum("Ratings").alias("total"))
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        merge_totals(batch, batch_id)
+        current = keyed.read_keyed(spark, totals_root)
+        if current is not None:
+            ranked = _rank(current.select("MovieID", "n", "total"), movie_lines, n)
+            versioned.commit_next(spark, ranking_root, {"ranking": ranked}, note=f"batch {batch_id}")
+
+    return _start(totals, checkpoint, step, "update", available_now)
+
+
+def current_ranking(spark: SparkSession, output: str) -> DataFrame | None:
+    """The ranking committed after the latest processed batch."""
+    return versioned.read_latest(spark, f"{output.rstrip('/')}/ranking", "ranking")
+
+
 # ---------------------------------------------------------------- hourly counts
 
 

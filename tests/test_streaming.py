@@ -42,7 +42,12 @@ def test_user_summary_and_ranking_streams_equal_batch(spark, sf001, tmp_folder):
     land_in_steps(spark, table, src2, lambda s: jobs.start_movie_totals(s, out2, ck2), steps=4)
     movies = landing.movie_lines(spark, sf001)
     got = jobs.movie_ranking(spark, out2, movies)
-    assert same_rows(spark_rows(got), spark_rows(top_rated_movies(parse_ratings(table), parse_movies(movies))))
+    expected_ranking = spark_rows(top_rated_movies(parse_ratings(table), parse_movies(movies)))
+    assert same_rows(spark_rows(got), expected_ranking)
+
+    src3, out3, ck3 = tmp_folder + "/src3", tmp_folder + "/out3", tmp_folder + "/ck3"
+    land_in_steps(spark, table, src3, lambda s: jobs.start_movie_ranking(s, movies, out3, ck3), steps=3)
+    assert same_rows(spark_rows(jobs.current_ranking(spark, out3)), expected_ranking)
 
 
 def test_bad_line_stops_the_stream(spark, tmp_folder):

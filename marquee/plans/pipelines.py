@@ -248,34 +248,32 @@ def merge_user_summary(spark: SparkSession, state_root: str, batch: DataFrame, n
     """Fold a batch of typed ratings into the stored per-user summary.
 
     The state holds ``No_of_Movies`` and ``rating_sum`` per user, so merging
-    never rereads old ratings, plus the names of the files already applied:
-    rows of an applied file are skipped, which makes a repeated batch a no-op.
+    never rereads old ratings, in a key-bucketed table: only the buckets of
+    users in the batch are rewritten. The names of the files already applied
+    are committed in the same version; rows of an applied file are skipped,
+    which makes a repeated batch a no-op.
     """
-    summary = versioned.read_latest(spark, state_root, "summary")
     applied = versioned.read_latest(spark, state_root, "applied_files")
     if applied is not None:
         batch = batch.join(applied, "file_name", "left_anti")
     delta = batch.groupBy("UserID").agg(
         F.count(F.lit(1)).alias("No_of_Movies"), F.sum("Ratings").cast("bigint").alias("rating_sum")
     )
-    if summary is not None:
-        delta = (
-            summary.select("UserID", "No_of_Movies", "rating_sum")
-            .unionByName(delta)
-            .groupBy("UserID")
-            .agg(F.sum("No_of_Movies").alias("No_of_Movies"), F.sum("rating_sum").alias("rating_sum"))
-        )
     new_files = batch.select("file_name").distinct()
     if applied is not None:
         new_files = applied.unionByName(new_files).distinct()
-    return versioned.commit_next(
-        spark, state_root, {"summary": delta, "applied_files": new_files}, note
-    )
+
+    def add(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("UserID").agg(
+            F.sum("No_of_Movies").alias("No_of_Movies"), F.sum("rating_sum").alias("rating_sum")
+        )
+
+    return keyed.merge_keyed(spark, state_root, delta, ["UserID"], add, note=note, extra={"applied_files": new_files})
 
 
 def summary_state(spark: SparkSession, state_root: str) -> DataFrame:
     """The stored per-user summary with its rounded mean."""
-    s = versioned.read_latest(spark, state_root, "summary")
+    s = keyed.read_keyed(spark, state_root)
     return s.select(
         "UserID",
         F.col("No_of_Movies").cast("bigint").alias("No_of_Movies"),

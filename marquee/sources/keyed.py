@@ -69,6 +69,7 @@ def merge_keyed(
     merge: Callable[[DataFrame], DataFrame],
     buckets: int | None = None,
     note: str = "",
+    extra: dict[str, DataFrame] | None = None,
 ) -> int:
     """Merge ``batch`` into the table and return the committed version.
 
@@ -76,7 +77,9 @@ def merge_keyed(
     to keep, and must keep at least one row for every key it is given (as a
     latest-row-per-key merge does), so every touched bucket is written. The
     bucket count is fixed when the table is first written; by default it is
-    the session's shuffle partition count.
+    the session's shuffle partition count. ``extra`` tables are committed in
+    the same version, so they change together with the rows (read them with
+    :func:`marquee.sources.versioned.read_latest`).
     """
     paths, stored_buckets = _manifest(spark, root)
     buckets = stored_buckets or buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -101,4 +104,4 @@ def merge_keyed(
     manifest = spark.createDataFrame(
         [(b, p, buckets) for b, p in sorted(paths.items())], "bucket INT, path STRING, buckets INT"
     )
-    return versioned.commit_next(spark, root, {"manifest": manifest.coalesce(1)}, note)
+    return versioned.commit_next(spark, root, {"manifest": manifest.coalesce(1), **(extra or {})}, note)

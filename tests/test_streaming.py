@@ -152,3 +152,18 @@ def test_keyed_merge_rewrites_only_touched_buckets(spark, tmp_folder):
     assert len(changed) == 1
     rows = {(r[0], r[1]): (r[2], r[3]) for r in pipelines.read_latest_ratings(spark, root).collect()}
     assert len(rows) == 39 * 5 and rows[(7, 2)] == (5, 200) and rows[(7, 3)] == (3, 100)
+
+
+def test_summary_merge_skips_applied_files(spark, tmp_folder):
+    from marquee.functions.records import parse_ratings
+
+    # Made-up rating lines in two small files.
+    rows = [("a.dat", "1::1::5::1"), ("a.dat", "1::2::3::2"), ("b.dat", "2::1::4::3"), ("b.dat", "1::3::4::4")]
+    df = spark.createDataFrame(rows, "file_name string, line string")
+    batch = parse_ratings(df, keep=("file_name",))
+    root = tmp_folder + "/summary"
+    pipelines.merge_user_summary(spark, root, batch.where("file_name = 'a.dat'"))
+    pipelines.merge_user_summary(spark, root, batch)
+    pipelines.merge_user_summary(spark, root, batch)
+    got = spark_rows(pipelines.summary_state(spark, root))
+    assert same_rows(got, [(1, 3, 12, 4.0), (2, 1, 4, 4.0)])

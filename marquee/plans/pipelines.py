@@ -2,8 +2,8 @@
 
 Inputs are raw ``::`` lines, either as text files (one record per line, the
 form in which they land) or as a landed table with a ``line`` column. Every
-job validates all lines before anything is written: a bad line fails the
-job, and since the write is the job's only action nothing is left behind.
+job validates all lines inside its one write job: a bad line fails the job
+and no output of that run is committed.
 Outputs overwrite their folder as a whole, so a rerun after a stopped run
 replaces any partial files.
 """
@@ -24,8 +24,6 @@ from marquee.functions.records import (
 from marquee.functions.text import round_half_up, split_literal
 from marquee.plans.analyses import genre_movie_counts, top_rated_movies, user_rating_summary
 from marquee.plans.reports import current_users
-from marquee.sources import keyed, landing, scratch, versioned
-from marquee.sources.files import read_lines, read_table, write_table
 from marquee.plans.sql import (
     CHECKED_INCOMING,
     PARSED_MOVIES,
@@ -33,13 +31,16 @@ from marquee.plans.sql import (
     PARSED_USERS,
     with_views,
 )
+from marquee.sources import keyed, landing, scratch, versioned
+from marquee.sources.files import read_lines, read_table, write_table
 
 USER_SUMMARY_SCHEMA = "UserID INT, No_of_Movies BIGINT, Average_Rating DOUBLE"
+GENRE_COUNTS_SCHEMA = "Genre STRING, Total_Movies BIGINT"
+
 # CSV options that keep values exactly as written: no trimming on write, and a
 # null marker that cannot be confused with an empty string (written as "").
 CSV_EXACT_WRITE = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 CSV_EXACT_READ = {"nullValue": "\\N"}
-GENRE_COUNTS_SCHEMA = "Genre STRING, Total_Movies BIGINT"
 
 
 def read_landed_lines(spark: SparkSession, path: str, file_type: str = "text") -> DataFrame:

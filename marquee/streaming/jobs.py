@@ -38,12 +38,13 @@ WINDOW_SECONDS = 3600
 MAX_TIMESTAMP_SECONDS = 9_000_000_000_000
 
 
-def landed_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed line files as a stream, oldest files first."""
-    reader = spark.readStream.schema(LANDED_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+def landed_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """Landed line files as a stream, oldest files first.
+
+    At most ``max_files_per_trigger`` files go into one micro-batch, which
+    bounds per-batch tables such as the arrival times of a batch.
+    """
+    return spark.readStream.schema(LANDED_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder)
 
 
 def _start(df: DataFrame, checkpoint: str, batch_fn, mode: str = "update", available_now: bool = True) -> StreamingQuery:
@@ -185,12 +186,13 @@ def hourly_counts_batch(spark: SparkSession, state_root: str, closed_root: str):
         events = _valid_events(batch)
         arrivals = events.groupBy("arrived_at").agg(F.max("event").alias("m"))
         earlier = Window.orderBy("arrived_at").rowsBetween(Window.unboundedPreceding, -1)
-        # One row per arrival time in this batch: a bounded, small window.
+        # One row per arrival time in this batch, so at most one per file of
+        # the batch (see landed_stream): a small, bounded window.
         marks = arrivals.select(
             "arrived_at",
             (F.greatest(F.max("m").over(earlier), F.lit(prior_max).cast("bigint")) - WATERMARK_SECONDS).alias("wm"),
         )
-        flagged = events.join(F.broadcast(marks), "arrived_at").select(
+        flagged = events.join(marks, "arrived_at").select(
             (F.floor(F.col("event") / WINDOW_SECONDS) * WINDOW_SECONDS).alias("window"),
             "Ratings",
             (F.col("wm").isNotNull() & (F.col("event") < F.col("wm"))).alias("late"),

@@ -244,26 +244,27 @@ def movies_per_release_year(ratings: DataFrame, movies_with_positions: DataFrame
 # ---------------------------------------------------------------- rating reports
 
 
-def latest_rating_per_user_movie(ratings_with_positions: DataFrame) -> DataFrame:
+def latest_rating_per_user_movie(rating_lines: DataFrame) -> DataFrame:
     """The current rating per (UserID, MovieID) and how many positions rated it.
 
-    Latest by rating time, then later arrival, then greater file name, then
-    greater line number; ``max`` over that struct aggregates map-side.
+    Rows at one file position are copies, so positions are de-duplicated on
+    the raw lines first (copies collapse map-side; validating one copy
+    validates all). One aggregation then takes, per pair, the latest rating by
+    rating time, then later arrival, then greater file name, then greater
+    line number (``max`` over that struct), and counts the positions.
     """
-    r = ratings_with_positions
-    positions = r.groupBy("UserID", "MovieID", "file_name", "line_no").agg(
+    positions = parse_ratings(landing.physical_lines(rating_lines), keep=("file_name", "line_no", "arrived_at"))
+    per_pair = positions.groupBy("UserID", "MovieID").agg(
         F.max(
             F.struct(
                 F.col("Timestamp").cast("bigint").alias("ts"),
                 F.col("arrived_at"),
-                F.col("file_name").alias("f"),
-                F.col("line_no").alias("l"),
+                F.col("file_name"),
+                F.col("line_no"),
                 F.col("Ratings").alias("r"),
             )
-        ).alias("k")
-    )
-    per_pair = positions.groupBy("UserID", "MovieID").agg(
-        F.max("k").alias("k"), F.count(F.lit(1)).alias("n_versions")
+        ).alias("k"),
+        F.count(F.lit(1)).alias("n_versions"),
     )
     return per_pair.select(
         "UserID", "MovieID", F.col("k.r").alias("Ratings"), F.col("k.ts").alias("Timestamp"), "n_versions"
@@ -498,7 +499,7 @@ def run_movies_per_release_year(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def run_latest_rating_per_user_movie(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_rating_per_user_movie(_ratings(spark, data_dir, keep=("file_name", "line_no", "arrived_at")))
+    return latest_rating_per_user_movie(landing.rating_lines(spark, data_dir))
 
 
 def run_ratings_per_month(spark: SparkSession, data_dir: str) -> DataFrame:

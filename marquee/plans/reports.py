@@ -439,10 +439,15 @@ def users_without_ratings(ratings: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def duplicate_rating_lines(rating_lines: DataFrame) -> DataFrame:
-    """Line texts found at two or more distinct file positions."""
-    positions = rating_lines.groupBy("line", "file_name", "line_no").agg(F.count(F.lit(1)).alias("_c"))
-    per_line = positions.groupBy("line").agg(
-        F.count(F.lit(1)).alias("n_positions"), F.count_distinct("file_name").alias("n_files")
+    """Line texts found at two or more distinct file positions.
+
+    Positions are de-duplicated first (copies of a listed-twice file collapse
+    map-side); counting per (line, file) and then per line gives positions
+    and files without a distinct-count aggregation.
+    """
+    per_file = landing.physical_lines(rating_lines).groupBy("line", "file_name").agg(F.count(F.lit(1)).alias("c"))
+    per_line = per_file.groupBy("line").agg(
+        F.sum("c").alias("n_positions"), F.count(F.lit(1)).alias("n_files")
     )
     return per_line.where(F.col("n_positions") >= 2)
 

@@ -159,9 +159,8 @@ def orphan_ratings_report(ratings: DataFrame, movie_lines: DataFrame) -> DataFra
     The anti-join runs first so only orphan rows reach the distinct count.
     """
     orphans = ratings.join(catalogue_ids(movie_lines), "MovieID", "left_anti")
-    return orphans.groupBy("MovieID").agg(
-        F.count(F.lit(1)).alias("n_ratings"), F.count_distinct("UserID").alias("n_users")
-    )
+    per_pair = orphans.groupBy("MovieID", "UserID").agg(F.count(F.lit(1)).alias("n"))
+    return per_pair.groupBy("MovieID").agg(F.sum("n").alias("n_ratings"), F.count(F.lit(1)).alias("n_users"))
 
 
 def unrated_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -272,12 +271,19 @@ def latest_rating_per_user_movie(rating_lines: DataFrame) -> DataFrame:
 
 
 def ratings_per_month(ratings: DataFrame) -> DataFrame:
-    """Rating rows, distinct raters and mean rating per UTC calendar month."""
+    """Rating rows, distinct raters and mean rating per UTC calendar month.
+
+    Two aggregation levels, (month, user) and then month, so each row of the
+    second is one distinct rater.
+    """
     month = F.trunc(rating_day(), "month")
-    return ratings.groupBy(month.alias("month")).agg(
-        F.count(F.lit(1)).alias("n_ratings"),
-        F.count_distinct("UserID").alias("n_users"),
-        F.avg("Ratings").alias("mean_rating"),
+    per_user = ratings.groupBy(month.alias("month"), "UserID").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("Ratings").alias("total")
+    )
+    return per_user.groupBy("month").agg(
+        F.sum("n").alias("n_ratings"),
+        F.count(F.lit(1)).alias("n_users"),
+        (F.sum("total") / F.sum("n")).alias("mean_rating"),
     )
 
 

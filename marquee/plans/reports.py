@@ -320,7 +320,7 @@ def movie_running_average(ratings: DataFrame) -> DataFrame:
     )
 
 
-def distinct_time_gaps(ratings: DataFrame) -> DataFrame:
+def distinct_time_gaps(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Every gap between consecutive distinct rating times of a user.
 
     Distinct times are grouped per (user, UTC day): a day holds at most 86,400

@@ -88,3 +88,15 @@ def test_save_modes(spark, tmp_folder):
     assert sorted(os.listdir(out)) == before
     with pytest.raises(ValueError):
         write_table(df, out, "parquet", "upsert")
+
+
+def test_text_lines_keep_blanks_and_drop_crlf(spark, tmp_folder):
+    from marquee.plans.pipelines import read_landed_lines
+
+    # Made-up landed file with CRLF and LF endings, a blank line and padding.
+    path = os.path.join(tmp_folder, "landed")
+    os.makedirs(path)
+    with open(os.path.join(path, "ratings-1.dat"), "wb") as fh:
+        fh.write(b"1::2::3::4\r\n\n 5 ::6::1::7  \n8::9::5::10::web")
+    got = [r["line"] for r in read_landed_lines(spark, path).collect()]
+    assert got == ["1::2::3::4", "", " 5 ::6::1::7  ", "8::9::5::10::web"]

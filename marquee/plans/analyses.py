@@ -58,9 +58,13 @@ def explode_genres(movies: DataFrame, distinct_tokens: bool = False) -> DataFram
 
 
 def movie_genres(movies: DataFrame, drop_empty: bool = False) -> DataFrame:
-    """Each catalogue id's genre set: distinct (MovieID, Genre) over all its lines."""
-    pairs = movies.select("MovieID", "Genres").distinct()
-    exploded = pairs.select("MovieID", F.explode(F.array_distinct(split_literal("Genres", GENRE_DELIMITER))).alias("Genre"))
+    """Each catalogue id's genre set: distinct (MovieID, Genre) over all its lines.
+
+    Tokens repeated within a line are dropped before exploding, and a single
+    distinct (combined map-side) removes repeats across lines.
+    """
+    tokens = F.array_distinct(split_literal("Genres", GENRE_DELIMITER))
+    exploded = movies.select("MovieID", F.explode(tokens).alias("Genre"))
     if drop_empty:
         exploded = exploded.where(F.col("Genre") != "")
     return exploded.distinct()

@@ -398,6 +398,14 @@ def user_genre_profile(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
+def movie_reception_by_year(ratings: DataFrame) -> DataFrame:
+    """Rating rows and mean rating per movie and UTC calendar year of rating time."""
+    year = F.year(rating_day())
+    return ratings.groupBy("MovieID", year.alias("year")).agg(
+        F.count(F.lit(1)).alias("n_ratings"), F.avg("Ratings").alias("mean_rating")
+    )
+
+
 # ---------------------------------------------------------------- demographics
 
 
@@ -432,6 +440,24 @@ def occupation_genre_ratings(ratings: DataFrame, movies: DataFrame, users: DataF
     )
 
 
+def zip_region_ratings(ratings: DataFrame, users: DataFrame) -> DataFrame:
+    """Rating rows, raters and mean rating per leading zip digit.
+
+    The region is the first character of the winning demographic line's zip
+    code when it is a digit, else null. Ratings are reduced to one row per
+    user before the join.
+    """
+    per_user = ratings.groupBy("UserID").agg(F.count(F.lit(1)).alias("n"), F.sum("Ratings").alias("total"))
+    first = F.substring(F.col("Zip"), 1, 1)
+    regions = current_users(users).select("UserID", F.when(first.rlike("^[0-9]$"), first).alias("region"))
+    joined = per_user.join(regions, "UserID")
+    return joined.groupBy("region").agg(
+        F.sum("n").alias("n_ratings"),
+        F.count(F.lit(1)).alias("n_users"),
+        (F.sum("total") / F.sum("n")).alias("mean_rating"),
+    )
+
+
 def users_without_ratings(ratings: DataFrame, users: DataFrame) -> DataFrame:
     """Ids with a user line but no rating, and raters with no user line."""
     raters = ratings.groupBy("UserID").agg(F.count(F.lit(1)).alias("n"))
@@ -541,6 +567,14 @@ def run_user_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_genre_profile(_ratings(spark, data_dir), _movies(spark, data_dir))
 
 
+def run_movie_reception_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return movie_reception_by_year(_ratings(spark, data_dir))
+
+
+def run_zip_region_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zip_region_ratings(_ratings(spark, data_dir), _users(spark, data_dir))
+
+
 def run_users_without_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return users_without_ratings(_ratings(spark, data_dir), _users(spark, data_dir))
 
@@ -786,3 +820,24 @@ GROUP BY r.UserID, g.Genre
 """,
     **_RM,
 )
+
+MOVIE_RECEPTION_BY_YEAR_SQL = with_views(
+    """
+SELECT MovieID, CAST(year(CAST(to_timestamp(CAST(Timestamp AS BIGINT)) AS DATE)) AS INTEGER) AS year,
+       count(*) AS n_ratings, avg(Ratings) AS mean_rating
+FROM ratings GROUP BY 1, 2
+""",
+    **_R,
+)
+
+ZIP_REGION_RATINGS_SQL = with_views(
+    """
+SELECT CASE WHEN regexp_full_match(left(u.Zip, 1), '[0-9]') THEN left(u.Zip, 1) END AS region,
+       count(*) AS n_ratings, count(DISTINCT r.UserID) AS n_users, avg(r.Ratings) AS mean_rating
+FROM ratings r JOIN current_users u USING (UserID)
+GROUP BY 1
+""",
+    ratings=PARSED_RATINGS,
+    users=PARSED_USERS,
+    current_users=_CURRENT_USERS,
+)

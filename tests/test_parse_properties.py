@@ -69,3 +69,21 @@ def test_parser_and_reasons_match_python(spark, lines):
             parsed.collect()
     else:
         assert [tuple(r) for r in parsed.collect()] == expected
+
+
+score = st.one_of(st.none(), st.integers(-3, 3).map(float), st.floats(-5, 5, allow_nan=False).map(lambda x: round(x, 1)))
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(score, min_size=1, max_size=60), st.integers(1, 9), st.booleans())
+def test_distributed_dense_rank_matches_window(spark, scores, buckets, descending):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from marquee.operators.ranking import dense_rank_all
+
+    df = spark.createDataFrame(list(enumerate(scores)), "id int, s double")
+    order = F.col("s").desc_nulls_last() if descending else F.col("s").asc_nulls_first()
+    expected = {r[0]: r[1] for r in df.select("id", F.dense_rank().over(Window.orderBy(order))).collect()}
+    got = {r[0]: r[1] for r in dense_rank_all(df, "s", "r", descending=descending, buckets=buckets).select("id", "r").collect()}
+    assert got == expected

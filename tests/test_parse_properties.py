@@ -87,3 +87,8 @@ def test_distributed_dense_rank_matches_window(spark, scores, buckets, descendin
     expected = {r[0]: r[1] for r in df.select("id", F.dense_rank().over(Window.orderBy(order))).collect()}
     got = {r[0]: r[1] for r in dense_rank_all(df, "s", "r", descending=descending, buckets=buckets).select("id", "r").collect()}
     assert got == expected
+
+    from marquee.operators.ranking import top_dense_ranks
+
+    top = {r[0]: r[1] for r in top_dense_ranks(df, "s", buckets, "r", descending=descending).select("id", "r").collect()}
+    assert top == {k: v for k, v in expected.items() if v <= buckets}

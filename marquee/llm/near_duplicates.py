@@ -7,10 +7,11 @@ threshold, and a group is everything that links reach.
 
 1. Each text gives the least value of 80 universal hash functions over its set.
    Documents with equal sets become one node at once.
-2. Nodes that agree on a band of four minima share a bucket. All nodes of a
-   bucket are compared with its first one: by their minima, then on full sets.
-3. Buckets that still hold several components are compared in blocks, where the
-   distances to the first node rule out most pairs. First each node meets its
+2. Nodes that agree on a band of four minima share a bucket. Each node is
+   compared, on full sets, with the first node of its buckets that it meets most.
+3. In buckets that still hold several components, the nodes outside the largest
+   one are compared with the others, in blocks. One bit of each of 1,024 more
+   minima rules out most pairs; the rest is verified on full sets. First each node meets its
    most similar one outside its component, then all that remain.
 
 A pair at a similarity of 0.85 misses all 20 bands once in two million times.
@@ -41,8 +42,12 @@ SHINGLE_WORDS = 5
 BLOCK_NODES = 2048
 FACTORS = mixed(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 OFFSETS = mixed(np.arange(1001, BANDS * ROWS + 1001, dtype=np.uint64))
+#: More hash functions, of whose minima one bit is kept, for a closer estimate.
+FINE = 1024
+FINE_FACTORS = mixed(np.arange(2001, FINE + 2001, dtype=np.uint64)) | np.uint64(1)
+FINE_OFFSETS = mixed(np.arange(3001, FINE + 3001, dtype=np.uint64))
 SKETCH = T.StructType().add("n_shingles", T.LongType()).add("node", T.BinaryType()).add("minima", T.BinaryType())
-FULL_SET = T.StructType().add("node", T.BinaryType()).add("shingles", T.ArrayType(T.LongType()))
+FULL_SET = T.StructType().add("node", T.BinaryType()).add("fine", T.BinaryType()).add("shingles", T.ArrayType(T.LongType()))
 
 
 def shingles(words: np.ndarray) -> np.ndarray:
@@ -60,11 +65,11 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     ]
 
 
-def minima(shingles: np.ndarray) -> np.ndarray:
+def minima(shingles: np.ndarray, factors: np.ndarray = FACTORS, offsets: np.ndarray = OFFSETS) -> np.ndarray:
     """The least value of each hash function, by its upper 32 bits."""
-    least = np.full(len(FACTORS), ~np.uint64(0))
-    for i in range(0, len(shingles), 4096):
-        values = np.multiply.outer(FACTORS, shingles[i : i + 4096]) + OFFSETS[:, None]
+    least = np.full(len(factors), ~np.uint64(0))
+    for i in range(0, len(shingles), 1024):
+        values = np.multiply.outer(factors, shingles[i : i + 1024]) + offsets[:, None]
         np.minimum(least, values.min(1), out=least)
     return (least >> np.uint64(32)).astype(np.uint32)
 
@@ -93,9 +98,10 @@ def full_set(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(
         [
             pa.array([digest(s) for s in sets], pa.binary()),
+            pa.array([np.packbits(minima(s, FINE_FACTORS, FINE_OFFSETS) & 1).tobytes() for s in sets], pa.binary()),
             pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
         ],
-        ["node", "shingles"],
+        ["node", "fine", "shingles"],
     )
 
 
@@ -111,58 +117,61 @@ def with_similarity(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.select("a", "b", shared.alias("shared"), (F.size("set_a") + F.size("set_b") - shared).alias("united"))
 
 
-def block_pairs(members: pd.DataFrame, threshold: float, nearest: bool) -> pd.DataFrame:
-    """Pairs of nodes of different components in a block of a bucket that may reach the threshold.
+def most_differing_bits(threshold: float) -> float:
+    """Bits in which a pair at the threshold differs, and five standard errors more. Unequal minima share half their bits."""
+    share = (1 - threshold) / 2
+    return FINE * share + 5 * np.sqrt(FINE * share * (1 - share))
 
-    A pair stays if its minima allow the threshold by five standard errors and,
-    as Jaccard distance is a metric, if its distances to the bucket's first
-    node differ by no more than the threshold's distance.
+
+def block_pairs(rows: pd.DataFrame, threshold: float, nearest: bool) -> pd.DataFrame:
+    """Pairs of a query and a target, of different components, whose minima allow the threshold.
+
+    A pair that meets in several buckets counts in that of its first common
+    band. With `nearest`, each query has its most similar target only.
+    """
+    queries, targets = rows[rows["is_query"]], rows[~rows["is_query"]]
+    left, right = (np.frombuffer(b"".join(r["fine"]), np.uint64).reshape(len(r), -1).T.copy() for r in (queries, targets))
+    differ = np.zeros((len(queries), len(targets)), np.uint16)
+    for x, y in zip(left, right):
+        differ += np.bitwise_count(x[:, None] ^ y)
+    may_link = differ <= most_differing_bits(threshold)
+    may_link &= queries["component"].to_numpy()[:, None] != targets["component"].to_numpy()
+    left, right = (np.frombuffer(b"".join(r["minima"]), np.uint32).reshape(-1, BANDS, ROWS) for r in (queries, targets))
+    found, at = [], np.argwhere(may_link)
+    for part in np.array_split(at, len(at) // 20_000 + 1):
+        i, j = part.T
+        first = (left[i] == right[j]).all(2).argmax(1) == rows["band"].iloc[0]
+        found.append(pd.DataFrame({"a": i[first], "b": j[first], "differ": differ[i[first], j[first]]}))
+    pairs = pd.concat(found)
+    if nearest:
+        pairs = pairs.sort_values("differ", kind="stable").drop_duplicates("a")
+    return pd.DataFrame({"a": queries["node"].to_numpy()[pairs["a"]], "b": targets["node"].to_numpy()[pairs["b"]]})
+
+
+def open_links(buckets: DataFrame, sets: DataFrame, labels: DataFrame, threshold: float, nearest: bool) -> DataFrame:
+    """Pairs to verify in buckets that hold nodes of several components.
+
+    Nodes outside a bucket's largest component are queries; all are targets.
+    Both are dealt to blocks, and each block of queries meets each of targets.
     """
-    left, right = (members[members[side]] for side in ("is_left", "is_right"))
-    x, y = (np.frombuffer(b"".join(part["minima"]), np.uint32).reshape(len(part), -1) for part in (left, right))
-    equal = np.zeros((len(x), len(y)), np.uint8)
-    for i in range(x.shape[1] if len(x) and len(y) else 0):
-        equal += x[:, i, None] == y[None, :, i]
-    error = np.sqrt(threshold * (1 - threshold) / (BANDS * ROWS))
-    apart = np.abs(left["distance"].to_numpy(float)[:, None] - right["distance"].to_numpy(float)[None])
-    open_pairs = equal >= (threshold - 5 * error) * BANDS * ROWS
-    open_pairs &= left["component"].to_numpy()[:, None] != right["component"].to_numpy()[None]
-    open_pairs &= ~(apart > 1 - threshold + 1e-9)  # an unknown distance rules nothing out
-    if nearest and open_pairs.any():
-        equal[~open_pairs] = 0
-        best = np.zeros_like(open_pairs)
-        best[np.arange(len(x)), equal.argmax(1)] = True
-        best[equal.argmax(0), np.arange(len(y))] = True
-        open_pairs &= best
-    i, j = np.nonzero(open_pairs)
-    return pd.DataFrame({"a": left["node"].to_numpy()[i], "b": right["node"].to_numpy()[j]})
-
-
-def open_links(buckets: DataFrame, nodes: DataFrame, labels: DataFrame, threshold: float, nearest: bool) -> DataFrame:
-    """Pairs to verify in buckets that hold nodes of several components."""
     members = buckets.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed_buckets = (
-        members.groupBy("bucket")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"))
-        .where("low != high")
-        .select("bucket", F.ceil(F.col("size") / BLOCK_NODES).cast("int").alias("blocks"))
-    )
-    own = F.pmod(F.xxhash64("node"), "blocks").cast("int")
-    placed = (
-        members.join(mixed_buckets, "bucket")
-        .join(nodes.select("node", "minima"), "node")
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            "bucket", "node", "component", "distance", "minima",
-            F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own",
-        )
-        .withColumn("is_left", F.col("own") == F.col("i"))
-        .withColumn("is_right", F.col("own") == F.col("j"))
+    parts = members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    open_buckets = (
+        parts.groupBy("bucket")
+        .agg(F.max_by("component", "n").alias("largest"), F.sum("n").alias("targets"), (F.sum("n") - F.max("n")).alias("queries"))
+        .where("queries > 0")
+        .withColumns({c: F.ceil(F.col(c) / BLOCK_NODES).cast("int") for c in ("queries", "targets")})
     )
+    rows = members.join(open_buckets, "bucket").join(sets.select("node", "minima", "fine"), "node")
+    every = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+    own = lambda blocks: F.pmod(F.xxhash64("node"), F.col(blocks)).cast("int")
+    columns = ["bucket", "band", "node", "component", "minima", "fine"]
+    queries = rows.where("component != largest").select(*columns, own("queries").alias("i"), every("targets").alias("j"))
+    targets = rows.select(*columns, every("queries").alias("i"), own("targets").alias("j"))
+    placed = queries.withColumn("is_query", F.lit(True)).union(targets.withColumn("is_query", F.lit(False)))
 
-    def compare(members: pd.DataFrame) -> pd.DataFrame:
-        return block_pairs(members, threshold, nearest)
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        return block_pairs(rows, threshold, nearest)
 
     pairs = placed.groupBy("bucket", "i", "j").applyInPandas(compare, "a binary, b binary")
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -182,33 +191,25 @@ def near_duplicate_groups(
     nodes = sketches.where("node IS NOT NULL").groupBy("node").agg(F.min("id").alias("id"), F.first("minima").alias("minima"))
 
     band = F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band")
-    banded = nodes.select("node", "minima", band).select("node", band_key(F.col("minima"), F.col("band")).alias("bucket"))
+    banded = nodes.select("node", "minima", band).select("node", "band", band_key(F.col("minima"), F.col("band")).alias("bucket"))
     firsts = banded.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1").checkpoint()
     buckets = banded.join(firsts.select("bucket", "first"), "bucket").checkpoint()
 
-    members = buckets.select("node").distinct()
-    wanted = nodes.join(members, "node", "left_semi").select("node", "id")
+    wanted = nodes.join(buckets.select("node").distinct(), "node", "left_semi")
     sets = (
         texts.join(wanted.select(F.col("id")).distinct(), texts["id"].eqNullSafe(wanted["id"]), "left_semi")
-        .select(full_set("text").alias("s")).select("s.*")
-        .join(wanted.select("node"), "node", "left_semi")
+        .select(full_set.asNondeterministic()("text").alias("s")).select("s.*")  # else it also runs below the join
+        .join(wanted.select("node", "minima"), "node")
         .dropDuplicates(["node"])
         .checkpoint()
     )
 
     similar = F.col("shared") * 100 >= F.col("united") * percent
-    stars = buckets.where("node != first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
-    compared = with_similarity(stars, sets).checkpoint()
-    links = compared.where(similar).select("a", "b")
-    distances = compared.select(
-        F.col("a").alias("node"), F.col("b").alias("first"), (1 - F.col("shared") / F.col("united")).alias("distance")
-    )
-    buckets = buckets.join(distances, ["node", "first"], "left").withColumn(
-        "distance", F.when(F.col("node") == F.col("first"), 0.0).otherwise(F.col("distance"))
-    ).checkpoint()
-    labels = connected_components(links)
+    meetings = buckets.where("node != first").groupBy("node", "first").agg(F.count("*").alias("n"))
+    stars = meetings.groupBy(F.col("node").alias("a")).agg(F.max_by("first", "n").alias("b"))
+    labels = connected_components(with_similarity(stars, sets).where(similar))
     for nearest in (True, False):
-        pairs = open_links(buckets, nodes, labels, percent / 100, nearest)
+        pairs = open_links(buckets, sets, labels, percent / 100, nearest)
         found = with_similarity(pairs, sets).where(similar).select("a", "b").checkpoint()
         if not found.isEmpty():
             links = labels.select(F.col("node").alias("a"), F.col("component").alias("b")).union(found)

@@ -34,7 +34,7 @@ SEQUENCE_TOKENS = 4096
 #: Tokens that are packed together.
 POOL_TOKENS = 2_000_000
 #: Distinct words whose tokens a worker remembers.
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 1_000_000
 
 
 @cache
@@ -43,6 +43,17 @@ def tokenizer(path: str) -> tuple[Tokenizer, dict[str, bytes]]:
     return Tokenizer.from_file(path), {}
 
 
+def encoded_words(words: list[str], library: Tokenizer) -> list[bytes]:
+    """Token ids of each word. One call for all words is much faster than a call for each."""
+    together = library.encode(" ".join(words), add_special_tokens=False)
+    ids, owners = np.array(together.ids, "<u4"), np.array(together.word_ids)
+    bounds = np.append(np.flatnonzero(np.diff(owners, prepend=-1)), len(ids)) * 4
+    if len(bounds) != len(words) + 1:  # a character that the library's Unicode version classes otherwise
+        return [np.array(e.ids, "<u4").tobytes() for e in library.encode_batch(words, add_special_tokens=False)]
+    data = ids.tobytes()
+    return [data[begin:end] for begin, end in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
+
+
 def token_ids(texts: list[str | None], path: str) -> list[bytes]:
     """Token ids of each text as little-endian 32-bit integers.
 
@@ -60,8 +71,7 @@ def token_ids(texts: list[str | None], path: str) -> list[bytes]:
         if len(known) > KNOWN_WORDS:
             known.clear()
         if new := list(set(words).difference(known)):
-            for word, encoded in zip(new, library.encode_batch(new, add_special_tokens=False)):
-                known[word] = np.array(encoded.ids, "<u4").tobytes()
+            known.update(zip(new, encoded_words(new, library)))
         begin = 0
         bounds = np.searchsorted(where[codes == END], np.cumsum([length for _, length in rows]))
         for (row, _), end in zip(rows, bounds.tolist()):

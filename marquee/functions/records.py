@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.text import INT_FIELD, fail_unless, int_or_null, split_literal
+from marquee.functions.text import INT_FIELD, fail_unless, int_or_null, is_int_text, split_literal
 
 FIELD_DELIMITER = "::"
 GENRE_DELIMITER = "|"
 
 # A rating line: four integer fields, then any extra fields.
 _RATING_LINE_RE = (
-    "(?s)^" + INT_FIELD + ("::" + INT_FIELD) * 3 + "(::.*)?$"
+    "(?s)^" + INT_FIELD + ("::" + INT_FIELD) * 3 + r"(::.*)?\z"
 )
 
 # The same shape with fields too short to overflow: at most 9 digits for the
@@ -26,7 +26,7 @@ _RATING_LINE_RE = (
 # this one pattern; only the others pay for the split and the exact casts.
 _SHORT_INT = r"[ \t\r]*[+-]?[0-9]{1,9}[ \t\r]*"
 _SHORT_LONG = r"[ \t\r]*[+-]?[0-9]{1,18}[ \t\r]*"
-_SHORT_RATING_LINE_RE = "(?s)^" + _SHORT_INT + ("::" + _SHORT_INT) * 2 + "::" + _SHORT_LONG + "(::.*)?$"
+_SHORT_RATING_LINE_RE = "(?s)^" + _SHORT_INT + ("::" + _SHORT_INT) * 2 + "::" + _SHORT_LONG + r"(::.*)?\z"
 
 INT_MAX = 2147483647
 
@@ -138,7 +138,7 @@ def rating_line_reason(line: Column | str = "line") -> Column:
     line = F.col(line) if isinstance(line, str) else line
     parts = split_literal(line, FIELD_DELIMITER, 5)
     raw = [F.get(parts, i) for i in range(4)]
-    is_int = [x.rlike("^" + INT_FIELD + "$") for x in raw]
+    is_int = [is_int_text(x) for x in raw]
     user = raw[0].try_cast("bigint")
     movie = raw[1].try_cast("bigint")
     rating = raw[2].try_cast("bigint")

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 # One integer field: optional surrounding white space, optional sign, ASCII digits.
 INT_FIELD = r"[ \t\r]*[+-]?[0-9]+[ \t\r]*"
 
-INT_FIELD_RE = "^" + INT_FIELD + "$"
+# \z, as $ would also match before a final line separator such as U+0085.
+INT_FIELD_RE = "^" + INT_FIELD + r"\z"
 
 
 def split_literal(column: Column | str, delimiter: str, limit: int = -1) -> Column:

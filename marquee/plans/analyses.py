@@ -15,7 +15,7 @@ distinct scores instead of funnelling every row through one window task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.records import GENRE_DELIMITER, parse_movies, parse_ratings
@@ -78,6 +78,11 @@ def movie_rating_totals(ratings: DataFrame) -> DataFrame:
     )
 
 
+def exact_mean(total: str = "total", n: str = "n") -> Column:
+    """The mean as a decimal, for ranking: different means stay different, which doubles don't grant for many ratings."""
+    return F.col(total).cast("decimal(18,0)") / F.col(n).cast("decimal(18,0)")
+
+
 def movie_scores(ratings: DataFrame, movies: DataFrame, scale: int | None = 0) -> DataFrame:
     """Mean rating per (MovieID, Title) over the inner join of ratings and movies.
 
@@ -91,6 +96,7 @@ def movie_scores(ratings: DataFrame, movies: DataFrame, scale: int | None = 0) -
         "MovieID",
         "Title",
         round_half_up(F.col("total") / F.col("n"), scale).alias("AverageRating"),
+        *([exact_mean().alias("exact")] if scale is None else []),
     )
 
 
@@ -121,13 +127,13 @@ def genre_movie_counts(movies: DataFrame) -> DataFrame:
 def top_rated_movies(ratings: DataFrame, movies: DataFrame, n: int = 100, scale: int | None = 0) -> DataFrame:
     """Movies in the best ``n`` dense ranks of mean rating (rounded to ``scale``)."""
     scored = movie_scores(ratings, movies, scale)
-    return top_dense_ranks(scored, "AverageRating", n, "dense_rank")
+    return top_dense_ranks(scored, "exact" if scale is None else "AverageRating", n, "dense_rank").drop("exact")
 
 
 def ranked_movies(ratings: DataFrame, movies: DataFrame, scale: int | None = 0) -> DataFrame:
     """Every rated (MovieID, Title) with the dense rank of its mean rating."""
     scored = movie_scores(ratings, movies, scale)
-    return dense_rank_all(scored, "AverageRating", "dense_rank")
+    return dense_rank_all(scored, "exact" if scale is None else "AverageRating", "dense_rank").drop("exact")
 
 
 # ---------------------------------------------------------------- runners

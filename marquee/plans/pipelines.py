@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from marquee.functions.records import (
     parse_movies,
@@ -139,60 +138,41 @@ INGESTED_COLUMNS = ["file_name", "line_no", "UserID", "MovieID", "Ratings", "Tim
 QUARANTINE_COLUMNS = ["file_name", "line_no", "line", "reason"]
 
 
-def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def ingest_incoming_ratings(spark: SparkSession, lines: DataFrame, root: str) -> None:
     """Land each physical incoming line once, valid or quarantined with a reason.
 
-    Everything goes into one table partitioned by ``status`` in a single
-    write, so one job commit makes a batch visible as a whole: ``valid`` rows,
-    ``quarantine`` rows and one ``manifest`` row per landed file. Invalid lines
-    never fail the job. Files already in the manifest are skipped, so a file
-    listed twice, or a rerun of the same feed, lands once; the check reads only
-    the manifest partition, not the landed rows.
+    A batch is written to a folder of its own and becomes visible, valid and
+    invalid lines together, by one entry in the commit log; a write that was
+    cut short has no entry, so it can simply run again. Lines that an earlier
+    batch landed are skipped by file and line number. Copies of a line arrived
+    at the same time, so the look-up reads only rows of the batch's arrival times.
     """
     classified = classify_incoming(lines)
-    landed_before = _read_if_present(spark, root)
-    if landed_before is not None:
-        seen = landed_before.where(F.col("status") == "manifest").select("file_name")
-        classified = classified.join(seen, "file_name", "left_anti")
+    landed = versioned.read_all(spark, root, "lines")
+    if landed is not None:
+        first, last = lines.agg(F.min("arrived_at"), F.max("arrived_at")).first()
+        near = landed.where(F.col("arrived_at").isNull() | F.col("arrived_at").between(F.lit(first), F.lit(last)))
+        classified = classified.join(near.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
     valid = F.col("reason").isNull()
     rows = classified.select(
         "file_name",
         "line_no",
+        "arrived_at",
         *[F.when(valid, F.col(c)).alias(c) for c in ("UserID", "MovieID", "Ratings", "Timestamp")],
         F.when(~valid, F.col("line")).alias("line"),
         "reason",
-        F.when(valid, F.lit("valid")).otherwise(F.lit("quarantine")).alias("status"),
     )
-    manifest = classified.select("file_name").distinct().select(
-        "file_name",
-        *[F.lit(None).cast(t).alias(c) for c, t in (("line_no", "bigint"), ("UserID", "int"), ("MovieID", "int"),
-                                                    ("Ratings", "int"), ("Timestamp", "bigint"), ("line", "string"),
-                                                    ("reason", "string"))],
-        F.lit("manifest").alias("status"),
-    )
-    rows.unionByName(manifest).write.mode("append").partitionBy("status").parquet(root)
-
-
-def landed_files(spark: SparkSession, root: str) -> DataFrame:
-    """The names of the files landed so far."""
-    return spark.read.parquet(root).where(F.col("status") == "manifest").select("file_name")
+    versioned.commit_next(spark, root, {"lines": rows})
 
 
 def ingested_ratings(spark: SparkSession, root: str) -> DataFrame:
     """The typed ratings landed so far."""
-    return spark.read.parquet(root).where(F.col("status") == "valid").select(*INGESTED_COLUMNS)
+    return versioned.read_all(spark, root, "lines").where("reason IS NULL").select(*INGESTED_COLUMNS)
 
 
 def quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
     """The invalid lines landed so far, with the first reason each failed."""
-    return spark.read.parquet(root).where(F.col("status") == "quarantine").select(*QUARANTINE_COLUMNS)
+    return versioned.read_all(spark, root, "lines").where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS)
 
 
 def quarantine_summary(lines: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from marquee.functions.records import parse_movies, parse_ratings, parse_users
 from marquee.functions.text import fail_unless, int_or_null, split_literal
 from marquee.operators.ranking import dense_rank_within, top_dense_ranks
-from marquee.plans.analyses import movie_genres, movie_rating_totals
+from marquee.plans.analyses import exact_mean, movie_genres, movie_rating_totals
 from marquee.plans.sql import (
     PARSED_MOVIE_POSITIONS,
     PARSED_MOVIES,
@@ -30,8 +30,8 @@ from marquee.plans.sql import (
 from marquee.sources import landing
 
 SECONDS_PER_DAY = 86400
-# Epoch seconds beyond this cannot be represented as a Spark timestamp.
-MAX_TIMESTAMP_SECONDS = 9_000_000_000_000
+# Spark counts the days of a date from 1970 in 32 bits.
+MAX_DAYS = 2**31 - 1
 
 
 def _ratings(spark, data_dir, keep=()):
@@ -50,13 +50,12 @@ def rating_day(ts: str = "Timestamp"):
     """UTC calendar date of epoch seconds, whatever the session time zone.
 
     Days since the epoch come from integer division, so no time-zone rule is
-    involved; null past the representable range.
+    involved. Times beyond the last date that Spark has, such as microseconds
+    taken for seconds, count as that date, and likewise before the first.
     """
     seconds = F.col(ts).cast("bigint")
-    return F.when(
-        F.abs(seconds) < MAX_TIMESTAMP_SECONDS,
-        F.date_from_unix_date(F.floor(seconds / SECONDS_PER_DAY).cast("int")),
-    )
+    days = F.floor(seconds / SECONDS_PER_DAY)
+    return F.date_from_unix_date(F.greatest(F.least(days, F.lit(MAX_DAYS)), F.lit(-MAX_DAYS)).cast("int"))
 
 
 def catalogue_ids(movie_lines: DataFrame) -> DataFrame:
@@ -136,10 +135,10 @@ def top_rated_movies_per_genre(ratings: DataFrame, movies: DataFrame, n: int = 1
     """Within each genre, movies in the best ``n`` dense ranks of mean rating."""
     totals = movie_rating_totals(ratings).where(F.col("n") >= min_ratings)
     scored = totals.select(
-        "MovieID", F.col("n").alias("n_ratings"), (F.col("total") / F.col("n")).alias("mean_rating")
+        "MovieID", F.col("n").alias("n_ratings"), (F.col("total") / F.col("n")).alias("mean_rating"), exact_mean().alias("exact")
     )
     in_genres = scored.join(movie_genres(movies), "MovieID")
-    ranked = dense_rank_within(in_genres, ["Genre"], "mean_rating", n, "genre_rank")
+    ranked = dense_rank_within(in_genres, ["Genre"], "exact", n, "genre_rank")
     return ranked.select("Genre", "MovieID", "n_ratings", "mean_rating", F.col("genre_rank").cast("int"))
 
 
@@ -148,9 +147,13 @@ def top_rated_movies_min_votes(ratings: DataFrame, movies: DataFrame, min_rating
     totals = movie_rating_totals(ratings).where(F.col("n") >= min_ratings)
     titles = movies.select("MovieID", "Title").distinct()
     scored = totals.join(titles, "MovieID").select(
-        "MovieID", "Title", F.col("n").alias("n_ratings"), (F.col("total") / F.col("n")).alias("AverageRating")
+        "MovieID",
+        "Title",
+        F.col("n").alias("n_ratings"),
+        (F.col("total") / F.col("n")).alias("AverageRating"),
+        exact_mean().alias("exact"),
     )
-    return top_dense_ranks(scored, "AverageRating", n, "dense_rank")
+    return top_dense_ranks(scored, "exact", n, "dense_rank").drop("exact")
 
 
 def orphan_ratings_report(ratings: DataFrame, movie_lines: DataFrame) -> DataFrame:

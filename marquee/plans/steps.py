@@ -123,7 +123,7 @@ def run_agg_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_agg_avg_multi_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored = movie_scores(_ratings(spark, data_dir), _movies(spark, data_dir), scale=None)
+    scored = movie_scores(_ratings(spark, data_dir), _movies(spark, data_dir), scale=None).drop("exact")
     return scored.withColumnRenamed("AverageRating", "mean_rating")
 
 

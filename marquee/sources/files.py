@@ -49,7 +49,8 @@ def read_table(
     if schema is not None:
         reader = reader.schema(schema)
     if fmt == "csv":
-        reader = reader.option("sep", delimiter)
+        # Only a line feed ends a row, so that a value may end in a carriage return.
+        reader = reader.option("sep", delimiter).option("lineSep", "\n")
         if header is not None:
             reader = reader.option("header", bool(header))
     return reader.options(**options).format(fmt).load(path)

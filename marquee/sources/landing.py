@@ -44,8 +44,7 @@ def user_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def physical_lines(lines: DataFrame) -> DataFrame:
     """One row per physical line: copies of a file listed twice collapse.
 
-    Rows that agree on (``file_name``, ``line_no``) agree on every column, so a
-    plain ``dropDuplicates`` on the position is exact and aggregates partially
-    on the map side before its shuffle.
+    Rows that agree on (``file_name``, ``line_no``) agree on every column, so
+    ``distinct`` is exact, and it can aggregate by hash.
     """
-    return lines.dropDuplicates(["file_name", "line_no"])
+    return lines.distinct()

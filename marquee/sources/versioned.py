@@ -45,6 +45,13 @@ def read_latest(spark: SparkSession, root: str, table: str) -> DataFrame | None:
     return None if head is None else spark.read.parquet(f"{head[1]}/{table}")
 
 
+def read_all(spark: SparkSession, root: str, table: str) -> DataFrame | None:
+    """One named table of all committed versions together, for versions that each add rows."""
+    commits = _commits(spark, root)
+    folders = [] if commits is None else [f"{row['path']}/{table}" for row in commits.select("path").distinct().collect()]
+    return spark.read.parquet(*folders) if folders else None
+
+
 def commit_next(spark: SparkSession, root: str, tables: dict[str, DataFrame], note: str = "") -> int:
     """Write the tables as the next version, then record the commit."""
     head = latest(spark, root)

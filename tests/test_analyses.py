@@ -12,7 +12,7 @@ from marquee.operators.ranking import dense_rank_all, top_dense_ranks
 from marquee.plans.analyses import genre_movie_counts, ranked_movies, top_rated_movies, user_rating_summary
 from tests.helpers import same_rows, spark_rows
 
-# Small made-up rating and catalogue lines for the tests.
+# Fixed rating and catalogue lines whose results are known.
 PARITY_RATINGS = [
     "1::1::5::978300760",
     "1::1::3::978302109",

@@ -18,7 +18,7 @@ def lines_df(spark, lines, with_position=False):
 
 
 def test_ratings_parse_keeps_every_row_and_canonical_timestamp(spark):
-    # Made-up lines with padding, signs, zeros and extra fields.
+    # Lines with padding, signs, zeros and extra fields; all but the first are made up.
     lines = ["1::1::5::978300760", " 0042 :: 7 ::3::0978300760\r", "3::12::5::4102444800::web::v2", "-1::+2::4::-0"]
     got = spark_rows(parse_ratings(lines_df(spark, lines)))
     assert got == [

@@ -24,6 +24,8 @@ Dropping near duplicates goes by id, so rows without one stay.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pandas as pd
@@ -123,29 +125,68 @@ def most_differing_bits(threshold: float) -> float:
     return FINE * share + 5 * np.sqrt(FINE * share * (1 - share))
 
 
-def block_pairs(rows: pd.DataFrame, threshold: float, nearest: bool) -> pd.DataFrame:
+@dataclass
+class Members:
+    """Nodes in blocks of buckets, as arrays that are cut together."""
+
+    block: np.ndarray
+    band: np.ndarray
+    node: np.ndarray
+    component: np.ndarray
+    is_query: np.ndarray
+    minima: np.ndarray
+    fine: np.ndarray
+
+    def cut(self, rows: slice | np.ndarray) -> Members:
+        return Members(*(getattr(self, f.name)[rows] for f in fields(self)))
+
+
+def read_members(batch: pd.DataFrame) -> Members:
+    return Members(
+        batch[["bucket", "i", "j"]].to_numpy(),
+        *(batch[c].to_numpy() for c in ("band", "node", "component", "is_query")),
+        np.frombuffer(b"".join(batch["minima"]), np.uint32).reshape(-1, BANDS, ROWS),
+        np.frombuffer(b"".join(batch["fine"]), np.uint64).reshape(-1, FINE // 64),
+    )
+
+
+def whole_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[Members]:
+    """The rows of each block; batches are sorted by block and may split one."""
+    rest = pd.DataFrame()
+    for batch in batches:
+        batch = pd.concat([rest, batch], ignore_index=True) if len(rest) else batch
+        if not len(batch):
+            continue
+        members = read_members(batch)
+        bounds = np.flatnonzero((members.block[1:] != members.block[:-1]).any(1)) + 1
+        for begin, end in zip([0, *bounds[:-1]], bounds):
+            yield members.cut(slice(begin, end))
+        rest = batch.iloc[bounds[-1] :] if len(bounds) else batch
+    if len(rest):
+        yield read_members(rest)
+
+
+def block_pairs(members: Members, threshold: float, nearest: bool) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a query and a target, of different components, whose minima allow the threshold.
 
     A pair that meets in several buckets counts in that of its first common
     band. With `nearest`, each query has its most similar target only.
     """
-    queries, targets = rows[rows["is_query"]], rows[~rows["is_query"]]
-    left, right = (np.frombuffer(b"".join(r["fine"]), np.uint64).reshape(len(r), -1).T.copy() for r in (queries, targets))
-    differ = np.zeros((len(queries), len(targets)), np.uint16)
-    for x, y in zip(left, right):
+    queries, targets = members.cut(members.is_query), members.cut(~members.is_query)
+    differ = np.zeros((len(queries.node), len(targets.node)), np.uint16)
+    for x, y in zip(queries.fine.T, targets.fine.T):
         differ += np.bitwise_count(x[:, None] ^ y)
-    may_link = differ <= most_differing_bits(threshold)
-    may_link &= queries["component"].to_numpy()[:, None] != targets["component"].to_numpy()
-    left, right = (np.frombuffer(b"".join(r["minima"]), np.uint32).reshape(-1, BANDS, ROWS) for r in (queries, targets))
-    found, at = [], np.argwhere(may_link)
-    for part in np.array_split(at, len(at) // 20_000 + 1):
-        i, j = part.T
-        first = (left[i] == right[j]).all(2).argmax(1) == rows["band"].iloc[0]
-        found.append(pd.DataFrame({"a": i[first], "b": j[first], "differ": differ[i[first], j[first]]}))
-    pairs = pd.concat(found)
-    if nearest:
-        pairs = pairs.sort_values("differ", kind="stable").drop_duplicates("a")
-    return pd.DataFrame({"a": queries["node"].to_numpy()[pairs["a"]], "b": targets["node"].to_numpy()[pairs["b"]]})
+    i, j = np.nonzero((differ <= most_differing_bits(threshold)) & (queries.component[:, None] != targets.component))
+    first = np.zeros(len(i), bool)
+    for at in range(0, len(i), 20_000):
+        part = slice(at, at + 20_000)
+        first[part] = (queries.minima[i[part]] == targets.minima[j[part]]).all(2).argmax(1) == members.band[0]
+    i, j = i[first], j[first]
+    if nearest and len(i):
+        order = np.lexsort((differ[i, j], i))
+        order = order[np.diff(i[order], prepend=-1) != 0]
+        i, j = i[order], j[order]
+    return queries.node[i], targets.node[j]
 
 
 def open_links(buckets: DataFrame, sets: DataFrame, labels: DataFrame, threshold: float, nearest: bool) -> DataFrame:
@@ -170,10 +211,14 @@ def open_links(buckets: DataFrame, sets: DataFrame, labels: DataFrame, threshold
     targets = rows.select(*columns, every("queries").alias("i"), own("targets").alias("j"))
     placed = queries.withColumn("is_query", F.lit(True)).union(targets.withColumn("is_query", F.lit(False)))
 
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        return block_pairs(rows, threshold, nearest)
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for members in whole_blocks(batches):
+            a, b = block_pairs(members, threshold, nearest)
+            if len(a):
+                yield pd.DataFrame({"a": a, "b": b})
 
-    pairs = placed.groupBy("bucket", "i", "j").applyInPandas(compare, "a binary, b binary")
+    keys = ["bucket", "i", "j"]
+    pairs = placed.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(compare, "a binary, b binary")
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 

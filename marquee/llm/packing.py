@@ -27,56 +27,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marquee.llm.token_counts import blocks, normalized, pieces, special_tokens
-from marquee.llm.transducer import END
+from marquee.llm.token_counts import blocks, byte_stream, normalized, special_tokens
+from marquee.llm.transducer import TokenReader
 
 SEQUENCE_TOKENS = 4096
 #: Tokens that are packed together.
 POOL_TOKENS = 2_000_000
-#: Distinct words whose tokens a worker remembers.
-KNOWN_WORDS = 1_000_000
 
 
 @cache
-def tokenizer(path: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    """The tokenizer and the words known so far, one for each worker process."""
-    return Tokenizer.from_file(path), {}
-
-
-def encoded_words(words: list[str], library: Tokenizer) -> list[bytes]:
-    """Token ids of each word. One call for all words is much faster than a call for each."""
-    together = library.encode(" ".join(words), add_special_tokens=False)
-    ids, owners = np.array(together.ids, "<u4"), np.array(together.word_ids)
-    bounds = np.append(np.flatnonzero(np.diff(owners, prepend=-1)), len(ids)) * 4
-    if len(bounds) != len(words) + 1:  # a character that the library's Unicode version classes otherwise
-        return [np.array(e.ids, "<u4").tobytes() for e in library.encode_batch(words, add_special_tokens=False)]
-    data = ids.tobytes()
-    return [data[begin:end] for begin, end in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
+def tokenizer(path: str) -> tuple[Tokenizer, TokenReader]:
+    """The tokenizer and its compiled form, one for each worker process."""
+    return Tokenizer.from_file(path), TokenReader(path)
 
 
 def token_ids(texts: list[str | None], path: str) -> list[bytes]:
     """Token ids of each text as little-endian 32-bit integers.
 
-    Words are tokenized once: the tokenizer never joins two of them.
+    Texts that spell out special tokens go to the tokenizer library.
     """
-    library, known = tokenizer(path)
+    library, reader = tokenizer(path)
     found: list[list[bytes]] = [[] for _ in texts]
     special = {i for i, text in enumerate(texts) if text and "<" in text and special_tokens(path).search(text)}
     for i in special:
         found[i].append(np.array(library.encode(texts[i], add_special_tokens=False).ids, "<u4").tobytes())
     plain = (normalized("" if i in special else text or "") for i, text in enumerate(texts))
     for rows, text in blocks(plain):
-        codes, where = pieces(text)
-        words = codes.tobytes().decode("utf-32-le").split("\n")[:-1]
-        if len(known) > KNOWN_WORDS:
-            known.clear()
-        if new := list(set(words).difference(known)):
-            known.update(zip(new, encoded_words(new, library)))
-        begin = 0
-        bounds = np.searchsorted(where[codes == END], np.cumsum([length for _, length in rows]))
-        for (row, _), end in zip(rows, bounds.tolist()):
-            found[row].append(b"".join(map(known.__getitem__, words[begin:end])))
-            begin = end
+        stream, bounds = byte_stream(rows, text)
+        if len(stream):
+            ids, ends = reader.read(stream)
+            data = ids.astype("<u4").tobytes()
+            cuts = (np.append(0, np.cumsum(ends))[bounds] * 4).tolist()
+            for (row, _), begin, end in zip(rows, cuts, cuts[1:]):
+                found[row].append(data[begin:end])
     return [b"".join(parts) for parts in found]
 
 

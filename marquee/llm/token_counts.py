@@ -112,6 +112,16 @@ def blocks(texts: Iterable[str], limit: int = BLOCK_CHARS) -> Iterator[tuple[lis
         yield rows, "".join(parts)
 
 
+def byte_stream(rows: list[tuple[int, int]], text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The pre-tokens of a block as bytes, each followed by END, and where each of its parts begins and ends there."""
+    codes, where = pieces(text)
+    stream = np.frombuffer(codes.tobytes().decode("utf-32-le").encode(), np.uint8)
+    # One byte of each code point begins it, so places in the text carry over to bytes.
+    first = np.append(np.flatnonzero((stream & 0xC0) != 0x80), len(stream))
+    ends = np.cumsum([length for _, length in rows])
+    return stream, np.append(0, first[np.searchsorted(where, ends)])
+
+
 def count_tokens(texts: list[str | None], path: str) -> np.ndarray:
     """Tokens of each text."""
     counts = np.zeros(len(texts), np.int64)
@@ -121,18 +131,10 @@ def count_tokens(texts: list[str | None], path: str) -> np.ndarray:
             counts[i] = len(found)
             plain[i] = special_tokens(path).sub(" ", text)
     for rows, text in blocks(map(normalized, plain)):
-        codes, where = pieces(text)
-        if not len(codes):
-            continue
-        stream = np.frombuffer(codes.tobytes().decode("utf-32-le").encode(), np.uint8)
-        emitted = counter(path).emissions(stream)
-        # One byte of each code point begins it, so places in the text carry over to bytes.
-        begins = (stream & 0xC0) != 0x80
-        total = np.concatenate([[0], np.cumsum(emitted, dtype=np.int64)])
-        ends = np.cumsum([length for _, length in rows])
-        first = np.append(np.flatnonzero(begins), len(stream))
-        marks = total[first[np.searchsorted(where, ends)]]
-        np.add.at(counts, [row for row, _ in rows], np.diff(marks, prepend=0))
+        stream, bounds = byte_stream(rows, text)
+        if len(stream):
+            total = np.append(0, np.cumsum(counter(path).emissions(stream), dtype=np.int64))
+            np.add.at(counts, [row for row, _ in rows], np.diff(total[bounds]))
     return counts
 
 

@@ -7,6 +7,10 @@ from, the last token there and how many tokens ago that was. Each transition
 carries the change in the number of tokens; it may be negative, since a byte
 can merge earlier tokens. Transitions are compiled when a text first takes
 them.
+
+TokenReader's transitions carry the last token itself. What stands before that
+token is tokenized as if the text ended there, so walking back from the end of
+a pre-token gives all its tokens.
 """
 
 from __future__ import annotations
@@ -30,17 +34,23 @@ def byte_symbols() -> list[str]:
 class TokenCounter:
     """Counts tokens of byte streams; `max_states` bounds the compiled table, which starts anew beyond it."""
 
+    carried_type = np.int16
+
     def __init__(self, path: str, max_states: int = 400_000):
         with open(path, encoding="utf-8") as file:
             model = json.load(file)["model"]
         self.rank = {tuple(m if isinstance(m, list) else m.split(" ")): i for i, m in enumerate(model["merges"])}
-        self.tokens = set(model["vocab"])
+        self.tokens: dict[str, int] = model["vocab"]
         self.begun = {t[:i] for t in self.tokens for i in range(1, len(t.removesuffix(WORD_END)) + 1)}
         self.symbols = byte_symbols()
         self.kept: dict[tuple[str, str], bool] = {}
         self.max_states = max_states
         self.reset()
 
+    def carried(self, change: int, token: str) -> int:
+        """What a transition outputs, given the change in the number of tokens and the last token; 0 for none."""
+        return change
+
     def reset(self) -> None:
         """Forget the compiled table. State 0 is the start of a pre-token."""
         self.column = np.full(256, -1, np.int64)
@@ -48,7 +58,7 @@ class TokenCounter:
         self.states = [("", (None,), (0,))]
         self.ids = {self.states[0]: 0}
         self.next = np.full((1024, self.width), -1, np.int32)
-        self.emit = np.zeros((1024, self.width), np.int16)
+        self.emit = np.zeros((1024, self.width), self.carried_type)
 
     def columns(self, stream: np.ndarray) -> np.ndarray:
         """The table column of each byte; bytes get columns as they first appear."""
@@ -93,7 +103,7 @@ class TokenCounter:
         text, last, back = self.states[state]
         if byte == END:
             n = self.last_token(text, last[1:], WORD_END) if text else 0
-            to, change = 0, (1 - back[n] if n else 0)
+            to, change, token = 0, (1 - back[n] if n else 0), (text[-n:] + WORD_END if n else "")
         else:
             text += self.symbols[byte]
             n = self.last_token(text, last, "")
@@ -109,12 +119,12 @@ class TokenCounter:
                     self.next = np.vstack([self.next, np.full_like(self.next, -1)])
                     self.emit = np.vstack([self.emit, np.zeros_like(self.emit)])
         self.next[state, self.column[byte]] = to
-        self.emit[state, self.column[byte]] = change
+        self.emit[state, self.column[byte]] = self.carried(change, token)
 
     def run(self, rows: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Run every row of bytes from its own state, in step. Returns the states reached and what each byte emitted."""
         columns = self.columns(rows.ravel()).reshape(rows.shape)
-        emitted = np.empty(rows.shape[::-1], np.int16)
+        emitted = np.empty(rows.shape[::-1], self.carried_type)
         for i, column in enumerate(columns.T):
             reached = self.next[states, column]
             if (reached < 0).any():
@@ -127,7 +137,7 @@ class TokenCounter:
         return states, emitted.T
 
     def emissions(self, stream: np.ndarray) -> np.ndarray:
-        """Tokens emitted at each byte of a stream that ends with END.
+        """What each byte of a stream that ends with END emits.
 
         The stream is cut into chunks that run side by side. A chunk's state
         map is its head, up to the first END, followed by what no longer
@@ -152,3 +162,31 @@ class TokenCounter:
         heads = np.where(in_head, chunks, END)[rest, : head[rest].max(initial=1)].astype(np.uint8)
         emitted[rest, : heads.shape[1]] += self.run(heads, starts[rest])[1]
         return emitted.ravel()[: len(stream)]
+
+
+class TokenReader(TokenCounter):
+    """Reads the token ids of byte streams. Each byte emits 1 + the id of the last token up to it."""
+
+    carried_type = np.int32
+
+    def __init__(self, path: str, max_states: int = 240_000):
+        super().__init__(path, max_states)
+        self.steps = np.zeros(max(self.tokens.values()) + 2, np.int64)
+        for token, i in self.tokens.items():
+            self.steps[i + 1] = len(token.removesuffix(WORD_END)) + token.endswith(WORD_END)
+
+    def carried(self, change: int, token: str) -> int:
+        return self.tokens[token] + 1 if token else 0
+
+    def read(self, stream: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids, and for each byte whether a token ends there (END belongs to the last token before it)."""
+        last = self.emissions(stream)
+        is_end = stream == END
+        ends = np.zeros(len(stream), bool)
+        at = np.flatnonzero(is_end & (last > 0))
+        while len(at):
+            ends[at] = True
+            at = at - self.steps[last[at]]
+            at = at[at >= 0]
+            at = at[~is_end[at]]
+        return last[ends] - 1, ends

@@ -161,8 +161,7 @@ def current_ranking(spark: SparkSession, output: str) -> DataFrame | None:
 
 def _valid_events(batch: DataFrame) -> DataFrame:
     f = valid_rating_fields("line")
-    lines = batch.dropDuplicates(["file_name", "line_no"])
-    return lines.where(rating_line_reason("line").isNull()).select(
+    return batch.where(rating_line_reason("line").isNull()).select(
         "arrived_at", f["Ratings"].alias("Ratings"), f["Timestamp"].alias("event")
     )
 
@@ -172,8 +171,8 @@ def hourly_counts_batch(spark: SparkSession, state_root: str, closed_root: str):
 
     A file's watermark is the greatest event time among valid rows of files
     that arrived strictly earlier, minus 24 hours; rows below it are late.
-    Within a batch, files are ordered by arrival; across batches the greatest
-    event time so far is kept in the state. Windows that end at or below the
+    The state keeps the greatest event time of the latest arrival and that of
+    all earlier ones, so files of one arrival may fall in several batches. Windows that end at or below the
     new watermark can gain no more on-time rows: their counts are released to
     the closed output and leave the state.
     """
@@ -181,16 +180,17 @@ def hourly_counts_batch(spark: SparkSession, state_root: str, closed_root: str):
     def step(batch: DataFrame, batch_id: int) -> None:
         if _last_batch(spark, state_root) >= batch_id:
             return
-        meta = versioned.read_latest(spark, state_root, "meta")
-        prior_max = meta.first()["max_event"] if meta is not None else None
         events = _valid_events(batch)
         arrivals = events.groupBy("arrived_at").agg(F.max("event").alias("m"))
+        seen = versioned.read_latest(spark, state_root, "arrivals")
+        if seen is not None:
+            arrivals = arrivals.unionByName(seen).groupBy("arrived_at").agg(F.max("m").alias("m"))
         earlier = Window.orderBy("arrived_at").rowsBetween(Window.unboundedPreceding, -1)
         # One row per arrival time in this batch, so at most one per file of
         # the batch (see landed_stream): a small, bounded window.
         marks = arrivals.select(
             "arrived_at",
-            (F.greatest(F.max("m").over(earlier), F.lit(prior_max).cast("bigint")) - WATERMARK_SECONDS).alias("wm"),
+            (F.max("m").over(earlier) - WATERMARK_SECONDS).alias("wm"),
         )
         flagged = events.join(marks, "arrived_at").select(
             (F.floor(F.col("event") / WINDOW_SECONDS) * WINDOW_SECONDS).alias("window"),
@@ -202,8 +202,10 @@ def hourly_counts_batch(spark: SparkSession, state_root: str, closed_root: str):
             F.count_if(F.col("late")).alias("n_late"),
             F.coalesce(F.sum(F.when(~F.col("late"), F.col("Ratings"))), F.lit(0)).cast("bigint").alias("total"),
         )
-        batch_max = events.agg(F.max("event")).first()[0]
-        new_max = max([x for x in (prior_max, batch_max) if x is not None], default=None)
+        new_max, last = arrivals.agg(F.max("m"), F.max(F.unix_micros("arrived_at"))).first()
+        # All arrivals before the last one become a single row without a time, which sorts first.
+        group = F.when(F.unix_micros("arrived_at") == F.lit(last), F.col("arrived_at"))
+        arrivals = arrivals.groupBy(group.alias("arrived_at")).agg(F.max("m").alias("m"))
         state = versioned.read_latest(spark, state_root, "open")
         merged = agg if state is None else state.unionByName(agg)
         merged = merged.groupBy("window").agg(
@@ -216,8 +218,10 @@ def hourly_counts_batch(spark: SparkSession, state_root: str, closed_root: str):
             still_open = merged.where(~done)
         else:
             still_open = merged
-        meta_df = spark.createDataFrame([(new_max, batch_id)], "max_event BIGINT, batch_id BIGINT")
-        versioned.commit_next(spark, state_root, {"open": still_open, "meta": meta_df}, note=str(batch_id))
+        meta = spark.createDataFrame([(batch_id,)], "batch_id BIGINT")
+        versioned.commit_next(
+            spark, state_root, {"open": still_open, "arrivals": arrivals, "meta": meta}, note=str(batch_id)
+        )
 
     return step
 
@@ -228,7 +232,13 @@ def _last_batch(spark: SparkSession, state_root: str) -> int:
 
 
 def start_hourly_counts(lines: DataFrame, state_root: str, closed_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Count valid ratings per hour as files land.
+
+    The stream remembers the position of every line, so a file that is listed
+    again counts once, in whichever batch it comes.
+    """
     spark = lines.sparkSession
+    lines = lines.dropDuplicates(["file_name", "line_no"])
     return _start(lines, checkpoint, hourly_counts_batch(spark, state_root, closed_root), "append", available_now)
 
 

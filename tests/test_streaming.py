@@ -107,6 +107,25 @@ def test_hourly_counts_with_late_rows(spark, tmp_folder):
     assert any(v[1] > 0 for v in got.values())
 
 
+def test_hourly_counts_when_files_come_one_by_one(spark, tmp_folder):
+    # Made-up feed: two files of one arrival, the first of which is listed again later.
+    base = 1_600_000_000
+    first, second = (dt.datetime.fromtimestamp(base + k * 86400, UTC) for k in (0, 3))
+    files = [
+        [("a.dat", 1, first, f"1::1::5::{base}")],
+        [("b.dat", 1, second, f"2::1::4::{base + 3 * 86400}")],
+        [("c.dat", 1, second, f"3::1::3::{base + 3600}"), ("c.dat", 2, second, f"3::2::2::{base - 2 * 86400}")],
+        [("b.dat", 1, second, f"2::1::4::{base + 3 * 86400}")],
+        [("a.dat", 1, first, f"1::1::5::{base}")],
+    ]
+    state, closed, ck, src = (tmp_folder + x for x in ("/state", "/closed", "/ck", "/src"))
+    for rows in files:
+        spark.createDataFrame(rows, jobs.LANDED_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        jobs.start_hourly_counts(jobs.landed_stream(spark, src), state, closed, ck).awaitTermination()
+    got = {int(r[0].replace(tzinfo=UTC).timestamp()): (r[1], r[2], r[3]) for r in jobs.hourly_counts(spark, state, closed).collect()}
+    assert got == brute_hourly([(row[2], row[3]) for rows in files[:3] for row in rows])
+
+
 def test_ingest_stream_lands_each_line_once(spark, sf001, tmp_folder):
     table = landing.incoming_rating_lines(spark, sf001)
     root, ck, src = tmp_folder + "/t", tmp_folder + "/ck", tmp_folder + "/src"

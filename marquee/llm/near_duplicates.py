@@ -15,6 +15,8 @@ threshold, and a group is everything that links reach.
    most similar one outside its component, then all that remain.
 
 A pair at a similarity of 0.85 misses all 20 bands once in two million times.
+Blocks carry a 32-bit hash of each band instead of its minima; a clash that
+hides a pair is rarer still.
 
 Defined results: rows that share an id count as one document in the choice of
 the smallest id; a row without an id takes part and can't be a group's name.
@@ -111,6 +113,10 @@ def band_key(minima: Column, band: Column) -> Column:
     return F.xxhash64(band, F.substring(minima, band * (4 * ROWS) + 1, F.lit(4 * ROWS)))
 
 
+def band_hashes(minima: Column) -> Column:
+    return F.array(*(F.hash(F.substring(minima, band * 4 * ROWS + 1, 4 * ROWS)) for band in range(BANDS)))
+
+
 def with_similarity(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs (a, b) of nodes with the exact Jaccard similarity of their full sets."""
     for side in ("a", "b"):
@@ -134,7 +140,7 @@ class Members:
     node: np.ndarray
     component: np.ndarray
     is_query: np.ndarray
-    minima: np.ndarray
+    bands: np.ndarray
     fine: np.ndarray
 
     def cut(self, rows: slice | np.ndarray) -> Members:
@@ -145,7 +151,7 @@ def read_members(batch: pd.DataFrame) -> Members:
     return Members(
         batch[["bucket", "i", "j"]].to_numpy(),
         *(batch[c].to_numpy() for c in ("band", "node", "component", "is_query")),
-        np.frombuffer(b"".join(batch["minima"]), np.uint32).reshape(-1, BANDS, ROWS),
+        np.concatenate(batch["bands"].to_numpy()).reshape(-1, BANDS),
         np.frombuffer(b"".join(batch["fine"]), np.uint64).reshape(-1, FINE // 64),
     )
 
@@ -167,7 +173,7 @@ def whole_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[Members]:
 
 
 def block_pairs(members: Members, threshold: float, nearest: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a query and a target, of different components, whose minima allow the threshold.
+    """Pairs of a query and a target, of different components, whose sketches allow the threshold.
 
     A pair that meets in several buckets counts in that of its first common
     band. With `nearest`, each query has its most similar target only.
@@ -180,7 +186,7 @@ def block_pairs(members: Members, threshold: float, nearest: bool) -> tuple[np.n
     first = np.zeros(len(i), bool)
     for at in range(0, len(i), 20_000):
         part = slice(at, at + 20_000)
-        first[part] = (queries.minima[i[part]] == targets.minima[j[part]]).all(2).argmax(1) == members.band[0]
+        first[part] = (queries.bands[i[part]] == targets.bands[j[part]]).argmax(1) == members.band[0]
     i, j = i[first], j[first]
     if nearest and len(i):
         order = np.lexsort((differ[i, j], i))
@@ -203,10 +209,10 @@ def open_links(buckets: DataFrame, sets: DataFrame, labels: DataFrame, threshold
         .where("queries > 0")
         .withColumns({c: F.ceil(F.col(c) / BLOCK_NODES).cast("int") for c in ("queries", "targets")})
     )
-    rows = members.join(open_buckets, "bucket").join(sets.select("node", "minima", "fine"), "node")
+    rows = members.join(open_buckets, "bucket").join(sets.select("node", "bands", "fine"), "node")
     every = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
     own = lambda blocks: F.pmod(F.xxhash64("node"), F.col(blocks)).cast("int")
-    columns = ["bucket", "band", "node", "component", "minima", "fine"]
+    columns = ["bucket", "band", "node", "component", "bands", "fine"]
     queries = rows.where("component != largest").select(*columns, own("queries").alias("i"), every("targets").alias("j"))
     targets = rows.select(*columns, every("queries").alias("i"), own("targets").alias("j"))
     placed = queries.withColumn("is_query", F.lit(True)).union(targets.withColumn("is_query", F.lit(False)))
@@ -244,7 +250,7 @@ def near_duplicate_groups(
     sets = (
         texts.join(wanted.select(F.col("id")).distinct(), texts["id"].eqNullSafe(wanted["id"]), "left_semi")
         .select(full_set.asNondeterministic()("text").alias("s")).select("s.*")  # else it also runs below the join
-        .join(wanted.select("node", "minima"), "node")
+        .join(wanted.select("node", band_hashes(F.col("minima")).alias("bands")), "node")
         .dropDuplicates(["node"])
         .checkpoint()
     )

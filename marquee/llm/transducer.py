@@ -66,9 +66,9 @@ class TokenCounter:
             if self.column[byte] < 0:
                 self.column[byte] = self.column.max() + 1
                 if self.column[byte] == self.width:
-                    self.width *= 2
-                    self.next = np.hstack([self.next, np.full_like(self.next, -1)])
-                    self.emit = np.hstack([self.emit, np.zeros_like(self.emit)])
+                    self.width += 32
+                    self.next = np.pad(self.next, ((0, 0), (0, 32)), constant_values=-1)
+                    self.emit = np.pad(self.emit, ((0, 0), (0, 32)))
         return self.column[stream]
 
     def merged(self, symbols: list[str]) -> list[str]:

@@ -36,7 +36,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.llm.components import connected_components
+from marquee.llm.components import connected_components, join_hot
 from marquee.llm.words import SPACED, gram_hashes, mixed, word_blocks
 from marquee.sources.scratch import shared_root
 
@@ -209,13 +209,16 @@ def open_links(buckets: DataFrame, sets: DataFrame, labels: DataFrame, threshold
         .where("queries > 0")
         .withColumns({c: F.ceil(F.col(c) / BLOCK_NODES).cast("int") for c in ("queries", "targets")})
     )
-    rows = members.join(open_buckets, "bucket").join(sets.select("node", "bands", "fine"), "node")
-    every = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+    rows = join_hot(members, open_buckets, "bucket").join(sets.select("node", "bands", "fine"), "node")
     own = lambda blocks: F.pmod(F.xxhash64("node"), F.col(blocks)).cast("int")
-    columns = ["bucket", "band", "node", "component", "bands", "fine"]
-    queries = rows.where("component != largest").select(*columns, own("queries").alias("i"), every("targets").alias("j"))
-    targets = rows.select(*columns, every("queries").alias("i"), own("targets").alias("j"))
-    placed = queries.withColumn("is_query", F.lit(True)).union(targets.withColumn("is_query", F.lit(False)))
+    every = lambda blocks: F.sequence(F.lit(0), F.col(blocks) - 1)
+    place = lambda i, j, is_query: F.struct(i.alias("i"), j.alias("j"), F.lit(is_query).alias("is_query"))
+    as_query = F.when(F.col("component") != F.col("largest"), every("targets")).otherwise(F.array().cast("array<int>"))
+    places = F.concat(
+        F.transform(every("queries"), lambda i: place(i, own("targets"), False)),
+        F.transform(as_query, lambda j: place(own("queries"), j, True)),
+    )
+    placed = rows.select("bucket", "band", "node", "component", "bands", "fine", F.inline(places))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for members in whole_blocks(batches):
@@ -239,12 +242,13 @@ def near_duplicate_groups(
     shared_root(docs.sparkSession)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     sketches = texts.select("id", sketch("text").alias("s")).select("id", "s.*").checkpoint()
-    nodes = sketches.where("node IS NOT NULL").groupBy("node").agg(F.min("id").alias("id"), F.first("minima").alias("minima"))
+    one_each = [F.min("id").alias("id"), F.first("minima").alias("minima")]
+    nodes = sketches.where("node IS NOT NULL").groupBy("node").agg(*one_each).checkpoint()
 
     band = F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band")
     banded = nodes.select("node", "minima", band).select("node", "band", band_key(F.col("minima"), F.col("band")).alias("bucket"))
     firsts = banded.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1").checkpoint()
-    buckets = banded.join(firsts.select("bucket", "first"), "bucket").checkpoint()
+    buckets = join_hot(banded, firsts.select("bucket", "first"), "bucket").checkpoint()
 
     wanted = nodes.join(buckets.select("node").distinct(), "node", "left_semi")
     sets = (
@@ -269,7 +273,7 @@ def near_duplicate_groups(
     labelled = sketches.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = labelled.where("node IS NOT NULL").groupBy("component").agg(F.min("id").alias("component_id"))
     return (
-        labelled.join(smallest, "component", "left")
+        join_hot(labelled, smallest, "component", "left")
         .withColumn("component_id", F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("component_id")))
         .select(
             F.col("id").alias(id_column),

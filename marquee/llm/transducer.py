@@ -22,6 +22,8 @@ import numpy as np
 END = 10  # a line feed; pre-tokens hold no white space
 WORD_END = "</w>"
 CHUNK = 256
+#: The compiled table doubles until it grows by so many states at a time.
+MOST_NEW_ROWS = 16_384
 
 
 def byte_symbols() -> list[str]:
@@ -116,8 +118,9 @@ class TokenCounter:
             if to == len(self.states):
                 self.states.append(new)
                 if to == len(self.next):
-                    self.next = np.vstack([self.next, np.full_like(self.next, -1)])
-                    self.emit = np.vstack([self.emit, np.zeros_like(self.emit)])
+                    more = ((0, min(to, MOST_NEW_ROWS)), (0, 0))
+                    self.next = np.pad(self.next, more, constant_values=-1)
+                    self.emit = np.pad(self.emit, more)
         self.next[state, self.column[byte]] = to
         self.emit[state, self.column[byte]] = self.carried(change, token)
 

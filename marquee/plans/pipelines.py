@@ -230,26 +230,25 @@ def merge_user_summary(spark: SparkSession, state_root: str, batch: DataFrame, n
 
     The state holds ``No_of_Movies`` and ``rating_sum`` per user, so merging
     never rereads old ratings, in a key-bucketed table: only the buckets of
-    users in the batch are rewritten. The names of the files already applied
-    are committed in the same version; rows of an applied file are skipped,
-    which makes a repeated batch a no-op.
+    users in the batch are rewritten. Each version also commits the positions of
+    the lines it applied; lines of earlier versions are skipped, which makes a
+    repeated batch a no-op and lets a file arrive in parts.
     """
-    applied = versioned.read_latest(spark, state_root, "applied_files")
+    position = ["file_name", "line_no"]
+    applied = versioned.read_all(spark, state_root, "applied_lines")
     if applied is not None:
-        batch = batch.join(applied, "file_name", "left_anti")
+        batch = batch.join(applied, position, "left_anti")
     delta = batch.groupBy("UserID").agg(
         F.count(F.lit(1)).alias("No_of_Movies"), F.sum("Ratings").cast("bigint").alias("rating_sum")
     )
-    new_files = batch.select("file_name").distinct()
-    if applied is not None:
-        new_files = applied.unionByName(new_files).distinct()
 
     def add(rows: DataFrame) -> DataFrame:
         return rows.groupBy("UserID").agg(
             F.sum("No_of_Movies").alias("No_of_Movies"), F.sum("rating_sum").alias("rating_sum")
         )
 
-    return keyed.merge_keyed(spark, state_root, delta, ["UserID"], add, note=note, extra={"applied_files": new_files})
+    lines = {"applied_lines": batch.select(*position)}
+    return keyed.merge_keyed(spark, state_root, delta, ["UserID"], add, note=note, extra=lines)
 
 
 def summary_state(spark: SparkSession, state_root: str) -> DataFrame:
@@ -328,7 +327,7 @@ def run_upsert_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_incremental_user_summary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the base ratings, merge the incoming batch, then replay it."""
     root = scratch.new_folder(spark, "user-summary-state")
-    base = parse_ratings(landing.rating_lines(spark, data_dir), keep=("file_name",))
+    base = parse_ratings(landing.rating_lines(spark, data_dir), keep=("file_name", "line_no"))
     merge_user_summary(spark, root, base, "base")
     batch = valid_incoming(landing.incoming_rating_lines(spark, data_dir))
     merge_user_summary(spark, root, batch, "incoming")

@@ -173,15 +173,15 @@ def test_keyed_merge_rewrites_only_touched_buckets(spark, tmp_folder):
     assert len(rows) == 39 * 5 and rows[(7, 2)] == (5, 200) and rows[(7, 3)] == (3, 100)
 
 
-def test_summary_merge_skips_applied_files(spark, tmp_folder):
+def test_summary_merge_applies_each_line_once(spark, tmp_folder):
     from marquee.functions.records import parse_ratings
 
     # Made-up rating lines in two small files.
-    rows = [("a.dat", "1::1::5::1"), ("a.dat", "1::2::3::2"), ("b.dat", "2::1::4::3"), ("b.dat", "1::3::4::4")]
-    df = spark.createDataFrame(rows, "file_name string, line string")
-    batch = parse_ratings(df, keep=("file_name",))
+    rows = [("a.dat", 1, "1::1::5::1"), ("a.dat", 2, "1::2::3::2"), ("b.dat", 1, "2::1::4::3"), ("b.dat", 2, "1::3::4::4")]
+    df = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    batch = parse_ratings(df, keep=("file_name", "line_no"))
     root = tmp_folder + "/summary"
-    pipelines.merge_user_summary(spark, root, batch.where("file_name = 'a.dat'"))
+    pipelines.merge_user_summary(spark, root, batch.where("file_name = 'a.dat' AND line_no = 1"))
     pipelines.merge_user_summary(spark, root, batch)
     pipelines.merge_user_summary(spark, root, batch)
     got = spark_rows(pipelines.summary_state(spark, root))

@@ -245,3 +245,11 @@ def test_pipeline_stages_on_odd_and_empty_tables(spark, docs, tmp_folder, empty)
         assert name == "packing" or rows.columns == docs.columns
     # Without letters go 4 texts; then 3 copies; 2 near copies; and the one that is a benchmark item.
     assert counts[:4] == ([0] * 4 if empty else [12, 8, 6, 5])
+
+
+@pytest.mark.parametrize("label", [None, "en"])
+def test_pipeline_keeps_every_text_with_letters(spark, label):
+    texts = ["some plain words", "12 !", None, "", "漢字"]
+    rows = spark.createDataFrame([*((i, t, None) for i, t in enumerate(texts)), (9, "labelled words", label)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, rows, "")
+    assert {r["doc_id"]: r["lang"] for r in kept.collect()} == {0: label, 4: label, 9: label}

@@ -18,6 +18,7 @@ tried before `MM/dd/yyyy`. The top-level domain of an address stays.
 from __future__ import annotations
 
 import secrets
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,10 @@ EMAIL = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IPV4 = r"(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)"
 DATE = r"(?:\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?!\d)"
 CARD = r"\d(?:[ -]?\d){12,18}(?!\d)"
+#: Cards as they are usually written. They are looked for first, so that no number beside them joins the match; in
+#: groups, they begin with the digit of a card issuer, which tells them from the end of a number before them.
+USUAL_CARD = r"[2-6]\d{3}[ -]\d{4}[ -]\d{4}[ -]\d{4}|3\d{3}[ -]\d{6}[ -]\d{4,5}|\d{13,19}"
+CARD_START, CARD_END = r"(?<![\w.+])", r"(?![\d@])"
 SSN = r"\d{3}-\d\d-\d{4}(?!\d)"
 PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]?\d{3,4}(?!\d)|\+\d{8,15}(?!\d)"
 #: The first alternative that matches at a place wins.
@@ -113,13 +118,25 @@ def pseudonym(found: Column, key: str) -> Column:
     return F.coalesce(new, found)
 
 
+def replaced(text: Column, pattern: Column, change: Callable[[Column], Column], rest: Callable[[Column], Column] = lambda x: x) -> Column:
+    """The text with one change made to all matches of a pattern, and another to what lies between them."""
+    new = F.concat(F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), change), F.array(F.lit("")))
+    return F.array_join(F.zip_with(F.transform(F.split(text, pattern), rest), new, lambda a, b: F.concat(a, b)), "")
+
+
+def valid_cards(text: Column) -> Column:
+    """A pattern that finds just the numbers in a text that have a usual card grouping and a right check digit."""
+    likely = F.regexp_extract_all(text, F.lit(f"{CARD_START}(?=({USUAL_CARD}){CARD_END})"), F.lit(1))
+    valid = F.array_distinct(F.filter(likely, lambda x: luhn_sum(F.regexp_replace(x, "[ -]", "")) % 10 == 0))
+    any_of = F.when(F.size(valid) > 0, F.array_join(valid, "|")).otherwise("(?!)")
+    return F.concat(F.lit(f"{CARD_START}(?:"), any_of, F.lit(f"){CARD_END}"))
+
+
 def pseudonymized(text: Column, key: str) -> Column:
     """The text with all personal data replaced under a secret key."""
-    found = F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0))
-    between = F.split(text, PERSONAL)
-    new = F.concat(F.transform(found, lambda x: pseudonym(x, key)), F.array(F.lit("")))
-    replaced = F.array_join(F.zip_with(between, new, lambda a, b: F.concat(a, b)), "")
-    return F.when(text.rlike(r"@|\d"), replaced).otherwise(text)
+    others = lambda part: replaced(part, F.lit(PERSONAL), lambda x: pseudonym(x, key))
+    new = F.transform(F.array(valid_cards(text)), lambda cards: replaced(text, cards, lambda x: card_pseudonym(x, key), others))
+    return F.when(text.rlike(r"@|\d"), F.get(new, F.lit(0))).otherwise(text)
 
 
 def run_pseudonyms(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:

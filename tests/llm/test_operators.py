@@ -199,6 +199,15 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert addresses.select(pseudonymized(F.col("t"), "key")).distinct().count() == 3000
 
 
+def test_cards_beside_other_numbers_get_pseudonyms(spark):
+    # All of these are made up for the test.
+    cards = ["4111 1111 1111 1111", "4111-1111-1111-1111", "4111111111111111", "3782 822463 10005"]
+    beside = ["%s 12/27", "%s 123", "12 %s", "no. 7 %s 2027-12", "%s 4111 1111 1111 1112", "555 010 9999 %s"]
+    rows = spark.createDataFrame([(c, b % c) for c in cards for b in beside], "card string, t string")
+    found = rows.select("card", "t", pseudonymized(F.col("card"), "key").alias("new"), pseudonymized(F.col("t"), "key").alias("out")).collect()
+    assert all(r["new"] != r["card"] and r["new"] in r["out"] and r["card"] not in r["out"] for r in found)
+
+
 def test_main_text_of_pages():
     page = """<html><head><title>T</title><style>p{}</style></head><body class="has-sidebar"><header><h1>Site</h1><nav><a href=/>Home</a></nav>
     </header><div id="cookie-notice">We use cookies</div><article><h1>Real title</h1><p>First <a href=x>li</a>nked, caf&eacute; &amp;

@@ -7,8 +7,9 @@ every training document. The regression is trained by
 follow-the-regularised-leader with elastic-net penalties, which leaves most
 weights at zero, and then calibrated by a temperature on texts it has not seen.
 
-Only the fit takes a sample: at most about `per_language` documents of each
-language, whole texts, chosen by a hash of the text.
+Only the fit takes a sample: at most about `per_language` distinct texts of each
+language, whole texts, chosen by a hash of the text. Copies of a text count once,
+so a text that fills much of a language neither swells nor empties the sample.
 
 Defined results: a text that is null or has no letter gets `und` and a score of
 0, and so does every text when there is nothing to learn from. Ties go to the
@@ -30,7 +31,7 @@ from marquee.llm.token_counts import LETTER, character_kinds
 
 BUCKETS = 1 << 15
 SIZES = (1, 2, 3)
-#: Documents of a language that the regression learns from.
+#: Distinct texts of a language that the regression learns from.
 PER_LANGUAGE = 1500
 BLOCK_CHARS = 500_000
 UNKNOWN = "und"
@@ -148,21 +149,31 @@ def sparse_counts(texts: pa.Array) -> pa.Array:
     )
 
 
+def training_sample(labelled: DataFrame, distinct: dict[str, int], per_language: int) -> DataFrame:
+    """About `per_language` distinct texts of each language, given how many it has."""
+    share = F.create_map(*(F.lit(x) for lang, n in distinct.items() for x in (lang, min(1.0, per_language / max(n, 1)))))
+    chance = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1 << 30)) / (1 << 30)
+    return labelled.where(chance < share[F.col("lang")]).select("lang", "text").distinct()
+
+
+def distinct_texts(labelled: DataFrame) -> dict[str, int]:
+    """About how many distinct texts each language has."""
+    return {r["lang"]: r["texts"] for r in labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts")).collect()}
+
+
 def fit_languages(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel | None:
     """Learn from the columns `text` and `lang`; None if no row has both."""
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    if not sizes:
+    distinct = distinct_texts(labelled)
+    if not distinct:
         return None
-    languages = sorted(sizes)
+    languages = sorted(distinct)
     texts = document_frequencies(labelled.select("text"))
     inverse = np.log((1 + texts[-1]) / (1 + texts[:-1])) + 1
 
-    share = F.create_map(*(F.lit(x) for lang in languages for x in (lang, min(1.0, per_language / sizes[lang]))))
-    chance = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1 << 30)) / (1 << 30)
-    sample = labelled.where(chance < share[F.col("lang")]).select("lang", sparse_counts("text").alias("c")).select("lang", "c.*")
+    sample = training_sample(labelled, distinct, per_language).select("lang", sparse_counts("text").alias("c")).select("lang", "c.*")
     rows = []
-    for row in sample.toArrow().to_pylist():
+    for row in sorted(sample.toArrow().to_pylist(), key=lambda row: tuple(row.values())):  # any order of arrival gives one model
         buckets = np.frombuffer(row["buckets"], np.uint16).astype(np.int64)
         counts = np.frombuffer(row["counts"], np.uint32)
         rows.append((buckets, 20 * counts / counts.sum() * inverse[buckets], languages.index(row["lang"])))

@@ -20,7 +20,7 @@ from marquee.llm.components import connected_components
 from marquee.llm.decontamination import benchmark_hits, is_contaminated
 from marquee.llm.exact_duplicates import exact_duplicates, without_exact_duplicates
 from marquee.llm.html_text import main_text
-from marquee.llm.language_id import fit_languages, language
+from marquee.llm.language_id import distinct_texts, fit_languages, language, training_sample
 from marquee.llm.packing import capacities, packed_sequences
 from marquee.llm.pseudonyms import luhn_sum, pseudonymized
 from marquee.llm.quality import document_quality
@@ -131,6 +131,13 @@ def test_language_accuracy_on_unseen_texts(spark):
     assert fit_languages(seen.where("text = 'none'")) is None
 
 
+def test_language_sample_counts_copies_once(spark):
+    for copied in ("one", "two", "three", "four"):
+        rows = spark.range(2000).select(F.lit("aa").alias("lang"), F.when(F.col("id") < 1000, copied).otherwise(F.col("id").cast("string")).alias("text"))
+        sample = training_sample(rows, distinct_texts(rows), 500).collect()
+        assert 400 < len(sample) == len(set(sample)) < 600
+
+
 def test_quality_follows_labels_and_sites(spark):
     good = [(i, " ".join(sentence(i, 60)) + ".", "good.site", "/a") for i in range(40)]
     poor = [(100 + i, "BUY!! NOW!! " * 30, "poor.site", None) for i in range(40)]

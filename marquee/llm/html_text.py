@@ -66,8 +66,10 @@ LABELLED_BLOCKS = """
   8 0.2   6 1.0   0 0.0  0 0  0
   5 0.0   9 0.9   3 0.0  0 0  0
 """
-#: Elements whose content is never text of the page.
-HIDDEN = "script|style|title|noscript|template|textarea|select|iframe|svg|object|math|audio|video|canvas"
+#: Elements whose content is never text of the page. The raw ones reach to the end of the page if they have no end tag;
+#: the others then count as empty, as all do that close themselves.
+RAW = "script|style|title|textarea|iframe"
+HIDDEN = "noscript|template|select|svg|object|math|audio|video|canvas"
 #: Elements that hold page furniture whatever their names, and roles that say the same.
 FURNITURE_TAGS = {"nav", "footer", "aside", "form", "button", "dialog", "menu", "head"}
 FURNITURE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog", "alert", "menu", "menubar"}
@@ -81,10 +83,12 @@ FURNITURE_NAMES = set(
 )
 ARTICLE_NAMES = {"article", "content", "entry", "story", "post", "main"}
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+UNSEEN = {*RAW.split("|"), *HIDDEN.split("|")}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 
 TOKENS = re.compile(
-    rf"""<!--.*?(?:-->|\Z) | <(?P<hidden>{HIDDEN})\b(?>[^>"']|"[^"]*"|'[^']*')*+>.*?(?:</(?P=hidden)\s*>|\Z)
+    rf"""<!--.*?(?:-->|\Z) | <(?P<raw>{RAW})(?=[\s/>])(?>[^>"']|"[^"]*"|'[^']*')*+(?<!/)>.*?(?:</(?P=raw)\s*>|\Z)
+    | <(?P<hidden>{HIDDEN})(?=[\s/>])(?>[^>"']|"[^"]*"|'[^']*')*+(?<!/)>(?:(?!<(?P=hidden)[\s/>]).)*?</(?P=hidden)\s*>
     | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?>[^>"']|"[^"]*"|'[^']*')*+)(?:>|\Z) | <[!?/][^>]*(?:>|\Z)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
@@ -127,9 +131,9 @@ def text_blocks(page: str) -> Iterator[tuple[str, int, int, bool, bool]]:
         if token.start() > at:
             parts.append(html.unescape(page[at : token.start()]))
         at = token.end()
-        if (tag := token["tag"]) is None:
+        tag = (token["tag"] or "").lower()
+        if not tag or tag in UNSEEN:
             continue
-        tag = tag.lower()
         if tag == "a":
             if link_at is not None:
                 linked += len("".join(parts[link_at:]).split())

@@ -226,6 +226,12 @@ def test_main_text_of_pages():
     assert main_text(plain) == "A title" + " word" * 40 + " more" * 30
 
 
+@pytest.mark.parametrize("tag", ["<svg class='icon'/>", "<math/>", "<iframe src=a />", "<video src=a>", "<audio>", "<canvas>", "<object data=a>"])
+def test_hidden_elements_without_end_tag_hide_no_text(tag):
+    text = " ".join(["word"] * 40)
+    assert main_text(f"<article><p>{text}</p>{tag}<p>{text}</p><video>old browser</video><p>{text}</p></article>") == " ".join([text] * 3)
+
+
 def test_exact_duplicates_equal_grouping(docs):
     rows = docs.collect()
     groups: dict[str, list] = {}

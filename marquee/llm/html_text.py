@@ -6,6 +6,10 @@ it, whether it lies in an element marked as page furniture (by tag, role, class
 or id) and whether it lies in one marked as the article. A tree learnt from the
 labelled blocks below decides which blocks are main text.
 
+A form, or an element that only its class or id marks as furniture, may as well
+wrap the whole page. It does so if it holds `main`, or most of the words and
+either an article or, for a form, anything; then it marks nothing.
+
 Defined results: null and empty pages have an empty text. Missing end tags,
 pages cut off anywhere and stray end tags are read as far as they go.
 """
@@ -15,6 +19,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
@@ -71,8 +76,8 @@ LABELLED_BLOCKS = """
 RAW = "script|style|title|textarea|iframe"
 HIDDEN = "noscript|template|select|svg|object|math|audio|video|canvas"
 #: Elements that hold page furniture whatever their names, and roles that say the same.
-FURNITURE_TAGS = {"nav", "footer", "aside", "form", "button", "dialog", "menu", "head"}
-FURNITURE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog", "alert", "menu", "menubar"}
+FURNITURE_TAGS = {"nav", "footer", "aside", "button", "dialog", "menu", "head"}
+FURNITURE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu", "menubar"}
 #: Words in a class or id that mark page furniture.
 FURNITURE_NAMES = set(
     """ad ads advert adverts advertisement advertising adsense banner breadcrumb breadcrumbs comment comments consent
@@ -81,6 +86,8 @@ FURNITURE_NAMES = set(
     replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar
     widget widgets""".split()
 )
+#: Those of them that hold comments or related links, which may look like articles but wrap no page.
+ASIDE_NAMES = set("comment comments discussion disqus related replies reply respond".split())
 ARTICLE_NAMES = {"article", "content", "entry", "story", "post", "main"}
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 UNSEEN = {*RAW.split("|"), *HIDDEN.split("|")}
@@ -95,29 +102,66 @@ TOKENS = re.compile(
 NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 
 
-def marks(tag: str, rest: str, in_article: bool) -> tuple[bool, bool]:
-    """Whether an element is page furniture, and whether it is the article."""
+@dataclass
+class Wrapper:
+    """An element that is page furniture unless it wraps the page, and what it holds; `outer` is the place of the one around it."""
+
+    outer: int
+    is_form: bool
+    words: int = 0
+    has_article: bool = False
+    has_main: bool = False
+
+
+def marks(tag: str, rest: str, in_article: bool) -> tuple[bool, bool, bool]:
+    """Whether an element is page furniture, whether it is so unless it wraps the page, and whether it is the article."""
     names: set[str] = set()
     for kind, value in NAMES.findall(rest):
         words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower())
         if kind.lower() == "role" and FURNITURE_ROLES.intersection(words):
-            return True, False
+            return True, False, False
         names.update(words)
     if tag in ("html", "body", "main"):
-        return False, tag == "main"
+        return False, False, tag == "main"
     furniture = tag in FURNITURE_TAGS or tag == "header" and not in_article
     if tag == "article":
-        return bool(names & {"comment", "comments", "reply"}), True
-    return furniture or bool(names & FURNITURE_NAMES), bool(names & ARTICLE_NAMES)
-
-
-def text_blocks(page: str) -> Iterator[tuple[str, int, int, bool, bool]]:
+        return bool(names & {"comment", "comments", "reply"}), False, True
+    return furniture or bool(names & ASIDE_NAMES), tag == "form" or bool(names & FURNITURE_NAMES), bool(names & ARTICLE_NAMES)
+
+
+def marking(wrappers: list[Wrapper], words: int) -> list[bool]:
+    """Which wrappers mark what they hold, on a page of so many words; the last answer is for text in none."""
+    for own in reversed(wrappers):
+        if own.outer >= 0:
+            outer = wrappers[own.outer]
+            outer.words += own.words
+            outer.has_article |= own.has_article
+            outer.has_main |= own.has_main
+    marked = [False] * (len(wrappers) + 1)
+    for i, own in enumerate(wrappers):
+        wraps = own.has_main or 2 * own.words > words and (own.is_form or own.has_article)
+        marked[i] = marked[own.outer] or not wraps
+    return marked
+
+
+def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
     """Text, words, linked words, furniture and article mark of every block that has text."""
-    open_elements: list[tuple[str, bool, bool]] = [("", False, False)]
+    wrappers: list[Wrapper] = []
+    blocks = list(wrapped_blocks(page, wrappers))
+    for _, words, _, furniture, _, wrapper in blocks:
+        if wrapper >= 0 and not furniture:
+            wrappers[wrapper].words += words
+    marked = marking(wrappers, sum(words for _, words, _, furniture, _, _ in blocks if not furniture))
+    return [(*block[:3], block[3] or marked[block[5]], block[4]) for block in blocks]
+
+
+def wrapped_blocks(page: str, wrappers: list[Wrapper]) -> Iterator[tuple[str, int, int, bool, bool, int]]:
+    """The blocks, each with the place of the innermost wrapper around it or -1; adds the wrappers to the list."""
+    open_elements: list[tuple[str, bool, bool, int]] = [("", False, False, -1)]
     parts: list[str] = []
     linked, link_at, at = 0, None, 0
 
-    def block() -> Iterator[tuple[str, int, int, bool, bool]]:
+    def block() -> Iterator[tuple[str, int, int, bool, bool, int]]:
         nonlocal linked, link_at
         if link_at is not None:
             linked += len("".join(parts[link_at:]).split())
@@ -151,9 +195,15 @@ def text_blocks(page: str) -> Iterator[tuple[str, int, int, bool, bool]]:
         elif tag not in VOID and not token["rest"].endswith("/"):
             while open_elements[-1][0] == "p" or open_elements[-1][0] == tag == "li":
                 open_elements.pop()
-            _, furniture, article = open_elements[-1]
-            own = marks(tag, token["rest"], article)
-            open_elements.append((tag, furniture or own[0], article or own[1]))
+            _, furniture, article, wrapper = open_elements[-1]
+            is_furniture, may_wrap, is_article = marks(tag, token["rest"], article)
+            if is_article and wrapper >= 0 and not furniture and not is_furniture:
+                wrappers[wrapper].has_article = True
+                wrappers[wrapper].has_main |= tag == "main"
+            if may_wrap:
+                wrappers.append(Wrapper(wrapper, tag == "form", has_article=is_article))
+                wrapper = len(wrappers) - 1
+            open_elements.append((tag, furniture or is_furniture, article or is_article, wrapper))
     if at < len(page):
         parts.append(html.unescape(page[at:]))
     yield from block()
@@ -167,7 +217,7 @@ def block_tree() -> Tree:
 
 def main_text(page: str | None) -> str:
     """The blocks of a page that are main text, in order, joined by spaces."""
-    blocks = list(text_blocks(page or ""))
+    blocks = text_blocks(page or "")
     sizes = [(0, 0.0), *((words, linked / words) for _, words, linked, _, _ in blocks), (0, 0.0)]
     return " ".join(
         text

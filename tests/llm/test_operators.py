@@ -226,6 +226,16 @@ def test_main_text_of_pages():
     assert main_text(plain) == "A title" + " word" * 40 + " more" * 30
 
 
+@pytest.mark.parametrize("wrapper", ["form id=aspnetForm", "div class='content-sidebar-wrap'", "div class='site has-sidebar'", "div id=modal-root"])
+@pytest.mark.parametrize("holder", ["article", "main", "div class=content"])
+def test_wrappers_of_the_whole_page_mark_nothing(wrapper, holder):
+    text = " ".join(["word"] * 40)
+    page = f"""<body><{wrapper}><nav><a href=/>Home</a></nav><{holder}><h1>Title</h1><p>{text}</p><form>Your name</form></{holder.split()[0]}>
+    <div class=sidebar><article>A teaser of something else</article></div><div class=comments><article>{text}</article></div></{wrapper.split()[0]}>"""
+    assert main_text(page) == f"Title {text}"
+    assert main_text(f"<form><div><h1>Title</h1><p>{text}</p></div></form>") == f"Title {text}"
+
+
 @pytest.mark.parametrize("tag", ["<svg class='icon'/>", "<math/>", "<iframe src=a />", "<video src=a>", "<audio>", "<canvas>", "<object data=a>"])
 def test_hidden_elements_without_end_tag_hide_no_text(tag):
     text = " ".join(["word"] * 40)

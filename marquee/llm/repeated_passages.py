@@ -28,6 +28,7 @@ Cuts may fall inside a character, so the text that stays is binary.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -101,7 +102,13 @@ class Group:
         whole = anchors[begin] >= 0
         begin, end = begin[whole], end[whole]
         content = mixed((sums[end + SPAN - 1] - sums[begin]) * back[begin])
-        return begin + at, end - begin, anchors[begin] - begin, grams[anchors[begin]], content
+        # Anchors have small hashes, so these are mixed again to spread them over all buckets.
+        return begin + at, end - begin, anchors[begin] - begin, mixed(grams[anchors[begin]]), content
+
+
+def is_among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values occur in a sorted array."""
+    return np.append(known, values[:1])[np.searchsorted(known, values)] == values if len(known) else np.zeros(len(values), bool)
 
 
 def bucket_bounds(values: np.ndarray, buckets: int) -> np.ndarray:
@@ -128,8 +135,11 @@ def shared_anchors(table: pa.Table) -> pa.Table:
     """For each group, those of its anchors in a bucket that several documents have."""
     runs = [np.frombuffer(run.as_buffer(), np.uint64) for run in table["anchors"]]
     every = np.sort(np.concatenate(runs))
-    several = np.unique(every[1:][every[1:] == every[:-1]])
-    rows = [np.intersect1d(run, several).tobytes() for run in runs]
+    several = every[1:][every[1:] == every[:-1]]
+    rows = []
+    for run in runs:
+        own = run[is_among(run, several)]
+        rows.append(own[np.diff(own, prepend=own[:1] ^ np.uint64(1)) != 0].tobytes())
     return pa.table({"group": table["group"], "anchors": pa.array(rows, pa.binary())})
 
 
@@ -138,8 +148,7 @@ def suffix_runs(table: pa.Table, shared: pa.Table, buckets: int) -> pa.Table:
     group = Group(table)
     pieces = group.pieces()
     known = np.sort(np.concatenate([np.empty(0, np.uint64), *(np.frombuffer(run.as_buffer(), np.uint64) for run in shared["anchors"])]))
-    at = np.searchsorted(known, pieces.anchor)
-    pieces = pieces.cut(np.append(known, np.uint64(0))[at] == pieces.anchor) if len(known) else pieces.cut(np.empty(0, np.int64))
+    pieces = pieces.cut(is_among(pieces.anchor, known))
     pieces = pieces.cut(np.lexsort((pieces.owner, pieces.content, pieces.anchor)))
     pieces = pieces.cut(np.diff(pieces.content, prepend=pieces.content[:1] ^ np.uint64(1)) != 0)
     bounds, text, rows = bucket_bounds(pieces.anchor, buckets), group.text, []
@@ -162,65 +171,59 @@ RUNS = pa.schema(
 
 def string_owners(members: list[tuple[bytes, int]]) -> Iterator[list[tuple[int, int]]]:
     """For each suffix with the same anchor: the owners of its strings, as (first string, owner) wherever the owner changes."""
-    if all(suffix == members[0][0] for suffix, _ in members):
-        least = min(owner for _, owner in members)
-        yield from [[(0, least)]] * len(members)
-        return
     owners: dict[bytes, int] = {}
-    pieces = []
+    pieces: dict[bytes, list[bytes]] = {}
     for suffix, owner in members:
-        right, _, left = suffix.partition(SUFFIX_END)
-        piece = left + right
-        pieces.append([piece[i : i + SPAN] for i in range(len(piece) - SPAN + 1)])
-        for string in pieces[-1]:
+        if suffix not in pieces:
+            right, _, left = suffix.partition(SUFFIX_END)
+            piece = left + right
+            pieces[suffix] = [piece[i : i + SPAN] for i in range(len(piece) - SPAN + 1)]
+        for string in pieces[suffix]:
             if owners.get(string, NO_ID) >= owner:
                 owners[string] = owner
-    for strings in pieces:
-        found = [owners[string] for string in strings]
-        yield [(i, owner) for i, owner in enumerate(found) if i == 0 or owner != found[i - 1]]
+    for suffix, _ in members:
+        found, last = [], None
+        for i, string in enumerate(pieces[suffix]):
+            if (owner := owners[string]) != last:
+                found.append((i, owner))
+                last = owner
+        yield found
 
 
 def piece_owners(table: pa.Table) -> pa.Table:
     """Merge the runs of a bucket; for each group, the owners of the strings in its pieces."""
-    rows = table.to_pylist()
-    runs = [decoded(row["shared"], row["sizes"], row["rest"]) for row in rows]
-    contents = [np.frombuffer(row["content"], np.uint64) for row in rows]
-    least = [iter(np.frombuffer(row["owner"], np.int64).tolist()) for row in rows]
-    places, offsets, owners = ([[] for _ in rows] for _ in range(3))
-    counts = [0] * len(rows)
-    members: list[tuple[bytes, int]] = []
-    sources: list[int] = []
-
-    def settle() -> None:
-        for run, found in zip(sources, string_owners(members)):
-            for offset, owner in found:
+    columns = (table[name].to_pylist() for name in ("shared", "sizes", "rest"))
+    runs = [decoded(*run) for run in zip(*columns)]
+    least = [iter(array("q", owners)) for owners in table["owner"].to_pylist()]
+    places, offsets, owners = [array("i") for _ in runs], [bytearray() for _ in runs], [array("q") for _ in runs]
+    counts = [0] * len(runs)
+
+    def settle(members: list[tuple[bytes, int]], sources: list[int], alike: bool) -> None:
+        found = [[(0, min((owner for _, owner in members), default=NO_ID))]] * len(members) if alike else string_owners(members)
+        for run, changes in zip(sources, found):
+            for offset, owner in changes:
                 places[run].append(counts[run])
                 offsets[run].append(offset)
                 owners[run].append(owner)
             counts[run] += 1
-        members.clear()
-        sources.clear()
 
+    members, sources, alike = [], [], True
     for same, suffix, run in merged(runs):
-        if same < GRAM and members:
-            settle()
+        if same < GRAM:
+            settle(members, sources, alike)
+            members, sources, alike = [], [], True
+        elif same < len(suffix) or len(members[-1][0]) != same:
+            alike = False
         members.append((suffix, next(least[run])))
         sources.append(run)
-    if members:
-        settle()
-    return pa.table(
-        {
-            "group": table["group"],
-            "content": pa.array([c[p].tobytes() for c, p in zip(contents, places)], pa.binary()),
-            "offset": pa.array(map(bytes, offsets), pa.binary()),
-            "owner": pa.array([np.array(o, np.int64).tobytes() for o in owners], pa.binary()),
-        }
-    )
+    settle(members, sources, alike)
+    content = [np.frombuffer(c.as_buffer(), np.uint64)[np.frombuffer(p, np.int32)].tobytes() for c, p in zip(table["content"], places)]
+    rows = [content, [*map(bytes, offsets)], [o.tobytes() for o in owners]]
+    return pa.table([table["group"], *(pa.array(c, pa.binary()) for c in rows)], names=["group", "content", "offset", "owner"])
 
 
-def covered_bytes(group: Group, found: pa.Table) -> np.ndarray:
-    """Which bytes of a group's texts lie in strings that other documents own."""
-    cover = np.zeros(len(group.text) + 1, np.int32)
+def foreign_spans(group: Group, found: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Where the runs of bytes begin and end that lie in strings of other documents."""
     content, offset, owner = (
         np.concatenate([np.empty(0, t), *(np.frombuffer(run.as_buffer(), t) for run in found[name])])
         for name, t in (("content", np.uint64), ("offset", np.uint8), ("owner", np.int64))
@@ -228,31 +231,35 @@ def covered_bytes(group: Group, found: pa.Table) -> np.ndarray:
     order = np.lexsort((offset, content))
     content, offset, owner = content[order], offset[order].astype(np.int64), owner[order]
     # The strings of an entry end where the next entry of the same piece begins.
-    until = np.where(np.append(content[1:] == content[:-1], False)[: len(content)], np.append(offset[1:], 0)[: len(content)], SPAN)
+    until = np.full(len(content), SPAN)
+    until[:-1] = np.where(content[1:] == content[:-1], offset[1:], SPAN)
     pieces = group.pieces()
+    pieces = pieces.cut(is_among(pieces.content, content))
     first, last = (np.searchsorted(content, pieces.content, side) for side in ("left", "right"))
     counts = last - first
     piece = np.repeat(np.arange(len(counts)), counts)
     entry = np.arange(len(piece)) + np.repeat(last - np.cumsum(counts), counts)
     foreign = pieces.owner[piece] > owner[entry]
     piece, entry = piece[foreign], entry[foreign]
-    begin = pieces.begin[piece]
-    np.add.at(cover, begin + offset[entry], 1)
-    np.add.at(cover, begin + np.minimum(until[entry], pieces.strings[piece]) + SPAN - 1, -1)
-    return np.cumsum(cover[:-1]) > 0
+    begin = pieces.begin[piece] + offset[entry]
+    end = pieces.begin[piece] + np.minimum(until[entry], pieces.strings[piece]) + SPAN - 1
+    # Both ascend, as strings of one length do. A span begins behind a gap or with a text.
+    text = np.searchsorted(group.ends, begin, "right")
+    opens = np.append(True, (begin[1:] > end[:-1]) | (text[1:] != text[:-1]))[: len(begin)]
+    return begin[opens], end[np.append(opens[1:], True)[: len(end)]]
 
 
 def kept_texts(table: pa.Table, found: pa.Table) -> pa.Table:
     """Each document of a group without the passages that others own."""
     group = Group(table)
-    removed = covered_bytes(group, found)
-    data, kept, gone, spans = np.frombuffer(group.text, np.uint8), [], [], []
-    for begin, end in zip(group.ends[:-1].tolist(), group.ends[1:].tolist()):
-        own = removed[begin:end]
-        kept.append(data[begin:end][~own].tobytes())
-        gone.append(int(own.sum()))
-        spans.append(int(own[:1].sum() + (own[1:] & ~own[:-1]).sum()))
-    columns = {"n_bytes": np.diff(group.ends), "n_removed": gone, "n_spans": spans}
+    begins, ends = foreign_spans(group, found)
+    bounds = np.searchsorted(begins, group.ends)
+    gone = np.append(0, np.cumsum(ends - begins))[bounds]
+    starts, stops, kept = begins.tolist(), ends.tolist(), []
+    for i, (begin, end) in enumerate(zip(group.ends.tolist(), group.ends[1:].tolist())):
+        own = slice(bounds[i], bounds[i + 1])
+        kept.append(b"".join(group.text[a:b] for a, b in zip([begin, *stops[own]], [*starts[own], end])))
+    columns = {"n_bytes": np.diff(group.ends), "n_removed": np.diff(gone), "n_spans": np.diff(bounds)}
     return pa.table(
         {"id": table["row_id"]} | {name: pa.array(c, pa.int64()) for name, c in columns.items()} | {"kept": pa.array(kept, pa.binary())}
     )

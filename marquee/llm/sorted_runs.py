@@ -18,6 +18,8 @@ MOST_BYTES = 256
 def common_prefix(a: bytes, b: bytes, known: int = 0) -> int:
     """Length of the common prefix of two strings that share `known` bytes at least."""
     end = min(len(a), len(b))
+    if a[known:end] == b[known:end]:
+        return end
     while known < end and a[known] == b[known]:
         known += 1
     return known

@@ -42,7 +42,7 @@ from marquee.sources.scratch import new_folder
 #: How byte-level BPE cuts texts before it merges.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 SPACE_MARK = "▁"
-#: Windows that are remembered, and the most tokens that one of them has.
+#: Half of the windows that are remembered at once, and the most tokens that one of them has.
 REMEMBERED, WINDOW_TOKENS = 100_000, 24
 #: Texts that are aligned together have about so many bytes.
 BLOCK_BYTES = 1 << 20
@@ -67,6 +67,7 @@ class Aligner:
         self.sizes_a, self.sizes_b = np.array(self.lengths_a), np.array(self.lengths_b)
         self.spaced_a, self.spaced_b = (np.array([t[:1] == b" " for t in tokens]) for tokens in (self.bytes_a, self.bytes_b))
         self.windows: dict[tuple[bytes, bytes], tuple[str, bytes]] = {}
+        self.older = self.windows
         self.pairs = self.possible_pairs(ranks)
         self.places = {pair: place for place, pair in enumerate(self.pairs.tolist())}
 
@@ -105,14 +106,17 @@ class Aligner:
                 first_a, first_b = i, j
         return ";".join(groups), links.tobytes()
 
-    def window(self, a: bytes, b: bytes) -> tuple[str, bytes]:
-        """What `aligned` gives for ids as 32-bit integers, remembered for short windows."""
-        if (known := self.windows.get((a, b))) is None:
-            known = self.aligned(array("i", a).tolist(), array("i", b).tolist())
-            if len(a) + len(b) <= 4 * WINDOW_TOKENS:
-                if len(self.windows) >= REMEMBERED:
-                    self.windows.clear()
-                self.windows[a, b] = known
+    def new_window(self, key: tuple[bytes, bytes]) -> tuple[str, bytes]:
+        """Align a window that isn't among the latest, and remember it if it is short.
+
+        `key` has the ids as 32-bit integers. When enough new windows have
+        come, only those seen since the last such moment stay.
+        """
+        known = self.older.get(key) or self.aligned(*(array("i", ids).tolist() for ids in key))
+        if sum(map(len, key)) <= 4 * WINDOW_TOKENS:
+            if len(self.windows) >= REMEMBERED:
+                self.windows, self.older = {}, self.windows
+            self.windows[key] = known
         return known
 
     def tokens(self, text: str | None) -> tuple[list[int], list[int]]:
@@ -140,10 +144,9 @@ class Aligner:
         firsts = np.searchsorted(cuts_a, bounds_a)
         data_a, data_b, windows_a, windows_b = a.tobytes(), b.tobytes(), (4 * cuts_a).tolist(), (4 * cuts_b).tolist()
         for text, (first, last) in enumerate(zip(firsts.tolist(), firsts[1:].tolist())):
-            found = [
-                self.window(data_a[windows_a[w] : windows_a[w + 1]], data_b[windows_b[w] : windows_b[w + 1]])
-                for w in range(first, last)
-            ]
+            own_a, own_b = windows_a[first : last + 1], windows_b[first : last + 1]
+            keys = [(data_a[i:j], data_b[k:m]) for i, j, k, m in zip(own_a, own_a[1:], own_b, own_b[1:])]
+            found = [self.windows.get(key) or self.new_window(key) for key in keys]
             sizes = int(bounds_a[text + 1] - bounds_a[text]), int(bounds_b[text + 1] - bounds_b[text])
             yield *sizes, ";".join(groups for groups, _ in found), b"".join(links for _, links in found)
 
@@ -234,7 +237,7 @@ def run_token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
     aligned = aligned_tokens(spark.read.parquet(f"{data_dir}/documents.parquet"), *paths)
     folder = new_folder(spark, "aligned-tokens")
-    n_groups = F.when(F.col("groups") != "", F.length("groups") - F.length(F.replace("groups", F.lit(";"))) + 1).otherwise(0)
+    n_groups = F.octet_length("links") / 4  # each group ends with a link
     digest = F.when(F.col("groups") != "", F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
     aligned.select(
         "doc_id", "n_a", "n_b", n_groups.cast("long").alias("n_groups"), digest.alias("groups_sha256"), "links"

@@ -5,9 +5,9 @@ holds it. In all other documents the bytes it covers are removed; passages may
 overlap, and are judged on the texts as they came in.
 
 Sorting every suffix would mean exchanging 50 bytes for each byte of text, so
-each string is represented by an anchor: of its 27 runs of 24 bytes, the one
+each string is represented by an anchor: of its 31 runs of 20 bytes, the one
 with the least hash. Equal strings have equal anchors, and neighbouring strings
-mostly share theirs, which makes about 14 of them one piece.
+mostly share theirs, which makes about 16 of them one piece.
 
 1. Documents are dealt to groups of bounded size. Each group sends the hashes
    of its anchors, and learns which of them other documents have too.
@@ -40,7 +40,7 @@ from pyspark.sql import functions as F
 from marquee.llm.sorted_runs import decoded, front_coded, merged
 from marquee.llm.words import BACK, STEP, mixed, powers_of
 
-SPAN, GRAM = 50, 24
+SPAN, GRAM = 50, 20
 CHOICES = SPAN - GRAM + 1
 #: Bytes of text in a group, and those that are hashed at once.
 GROUP_BYTES, SLICE = 16 << 20, 1 << 19
@@ -48,6 +48,8 @@ POSITION = np.uint64((1 << 20) - 1)
 BYTE_HASHES = mixed(np.arange(5001, 5257, dtype=np.uint64))
 #: UTF-8 never has this byte, so it marks where a suffix ends.
 SUFFIX_END = b"\xff"
+#: Bits of the hash that tells the anchors of a bucket apart. A clash only lets some bytes travel in vain.
+NAME_BITS = 40
 NO_ID = np.iinfo(np.int64).max
 
 
@@ -67,14 +69,24 @@ class Pieces:
 
 
 class Group:
-    """The texts of a group, one after another."""
+    """The texts of a group, one after another.
 
-    def __init__(self, table: pa.Table):
+    An anchor is named by its bucket and a hash of NAME_BITS, of which only the hash is sent.
+    """
+
+    def __init__(self, table: pa.Table, buckets: int):
+        self.buckets = buckets
         texts = table["text"].combine_chunks().fill_null(b"")
         self.ids = table["id"].to_numpy()
         self.ends = np.cumsum([0, *pa.compute.binary_length(texts).to_pylist()])
         self.text = b"".join(text.as_buffer() for text in texts)
 
+    def anchor_names(self, grams: np.ndarray) -> np.ndarray:
+        """Anchors have small hashes, so these are mixed again to spread them over all buckets."""
+        hashes = mixed(grams)
+        bucket = (hashes >> np.uint64(NAME_BITS)) % np.uint64(self.buckets)
+        return bucket << np.uint64(NAME_BITS) | hashes & np.uint64((1 << NAME_BITS) - 1)
+
     def pieces(self) -> Pieces:
         data = np.frombuffer(self.text, np.uint8)
         found = [self.slice_pieces(data[at : at + SLICE + SPAN - 1], at) for at in range(0, max(len(data), 1), SLICE)]
@@ -102,8 +114,7 @@ class Group:
         whole = anchors[begin] >= 0
         begin, end = begin[whole], end[whole]
         content = mixed((sums[end + SPAN - 1] - sums[begin]) * back[begin])
-        # Anchors have small hashes, so these are mixed again to spread them over all buckets.
-        return begin + at, end - begin, anchors[begin] - begin, mixed(grams[anchors[begin]]), content
+        return begin + at, end - begin, anchors[begin] - begin, self.anchor_names(grams[anchors[begin]]), content
 
 
 def is_among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -111,43 +122,54 @@ def is_among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     return np.append(known, values[:1])[np.searchsorted(known, values)] == values if len(known) else np.zeros(len(values), bool)
 
 
-def bucket_bounds(values: np.ndarray, buckets: int) -> np.ndarray:
-    """Where each bucket begins in sorted hashes, and the end."""
-    limits = np.array([(i << 64) // buckets for i in range(buckets)], np.uint64)
-    return np.append(np.searchsorted(values, limits), len(values))
+def bucket_bounds(names: np.ndarray, buckets: int) -> np.ndarray:
+    """Where each bucket begins in sorted names of anchors, and the end."""
+    return np.append(np.searchsorted(names, np.arange(buckets, dtype=np.uint64) << np.uint64(NAME_BITS)), len(names))
+
+
+def packed(names: np.ndarray) -> bytes:
+    """The hashes of anchors in one bucket."""
+    return names.astype("<u8").view(np.uint8).reshape(-1, 8)[:, : NAME_BITS // 8].tobytes()
+
+
+def unpacked(hashes: pa.Scalar, bucket: int = 0) -> np.ndarray:
+    """The names of anchors, given their hashes and their bucket."""
+    data = np.frombuffer(hashes.as_buffer(), np.uint8).reshape(-1, NAME_BITS // 8)
+    return np.pad(data, ((0, 0), (0, 8 - NAME_BITS // 8))).view("<u8").ravel() | np.uint64(bucket << NAME_BITS)
 
 
 def anchor_hashes(table: pa.Table, buckets: int) -> pa.Table:
     """A group's anchors by bucket; those of several documents come twice."""
-    pieces = Group(table).pieces()
+    pieces = Group(table, buckets).pieces()
     order = np.lexsort((pieces.owner, pieces.anchor))
     anchor, owner = pieces.anchor[order], pieces.owner[order]
     first = np.diff(anchor, prepend=anchor[:1] ^ np.uint64(1)) != 0
     other = ~first & (np.diff(owner, prepend=owner[:1]) != 0)
     values = np.sort(np.concatenate([anchor[first], np.unique(anchor[other])]))
     bounds = bucket_bounds(values, buckets)
-    rows = [values[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
+    rows = [packed(values[a:b]) for a, b in zip(bounds, bounds[1:])]
     group = pa.array([table["group"][0].as_py()] * buckets, pa.int32())
     return pa.table({"bucket": pa.array(range(buckets), pa.int32()), "group": group, "anchors": pa.array(rows, pa.binary())})
 
 
 def shared_anchors(table: pa.Table) -> pa.Table:
     """For each group, those of its anchors in a bucket that several documents have."""
-    runs = [np.frombuffer(run.as_buffer(), np.uint64) for run in table["anchors"]]
+    runs = [unpacked(run) for run in table["anchors"]]
     every = np.sort(np.concatenate(runs))
     several = every[1:][every[1:] == every[:-1]]
     rows = []
     for run in runs:
         own = run[is_among(run, several)]
-        rows.append(own[np.diff(own, prepend=own[:1] ^ np.uint64(1)) != 0].tobytes())
-    return pa.table({"group": table["group"], "anchors": pa.array(rows, pa.binary())})
+        rows.append(packed(own[np.diff(own, prepend=own[:1] ^ np.uint64(1)) != 0]))
+    return pa.table({"bucket": table["bucket"], "group": table["group"], "anchors": pa.array(rows, pa.binary())})
 
 
 def suffix_runs(table: pa.Table, shared: pa.Table, buckets: int) -> pa.Table:
     """A group's sorted, front-coded suffixes at shared anchors, by bucket, with their smallest ids."""
-    group = Group(table)
+    group = Group(table, buckets)
     pieces = group.pieces()
-    known = np.sort(np.concatenate([np.empty(0, np.uint64), *(np.frombuffer(run.as_buffer(), np.uint64) for run in shared["anchors"])]))
+    names = (unpacked(hashes, bucket.as_py()) for bucket, hashes in zip(shared["bucket"], shared["anchors"]))
+    known = np.sort(np.concatenate([np.empty(0, np.uint64), *names]))
     pieces = pieces.cut(is_among(pieces.anchor, known))
     pieces = pieces.cut(np.lexsort((pieces.owner, pieces.content, pieces.anchor)))
     pieces = pieces.cut(np.diff(pieces.content, prepend=pieces.content[:1] ^ np.uint64(1)) != 0)
@@ -251,7 +273,7 @@ def foreign_spans(group: Group, found: pa.Table) -> tuple[np.ndarray, np.ndarray
 
 def kept_texts(table: pa.Table, found: pa.Table) -> pa.Table:
     """Each document of a group without the passages that others own."""
-    group = Group(table)
+    group = Group(table, buckets=1)
     begins, ends = foreign_spans(group, found)
     bounds = np.searchsorted(begins, group.ends)
     gone = np.append(0, np.cumsum(ends - begins))[bounds]
@@ -281,7 +303,7 @@ def without_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_c
 
     by_group = texts.groupBy("group")
     sent = by_group.applyInArrow(hashes, "bucket int, group int, anchors binary")
-    shared = sent.groupBy("bucket").applyInArrow(shared_anchors, "group int, anchors binary")
+    shared = sent.groupBy("bucket").applyInArrow(shared_anchors, "bucket int, group int, anchors binary")
     suffixes = by_group.cogroup(shared.groupBy("group")).applyInArrow(
         runs, "bucket int, group int, shared binary, sizes binary, rest binary, content binary, owner binary"
     )

@@ -22,12 +22,12 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from marquee.llm.token_counts import blocks, byte_stream, normalized, special_tokens
+from marquee.llm.token_counts import BLOCK_CHARS, blocks, byte_stream, library, needs_library, normalized
 from marquee.llm.transducer import TokenReader
 
 SEQUENCE_TOKENS = 4096
@@ -36,26 +36,22 @@ POOL_TOKENS = 2_000_000
 
 
 @cache
-def tokenizer(path: str) -> tuple[Tokenizer, TokenReader]:
-    """The tokenizer and its compiled form, one for each worker process."""
-    return Tokenizer.from_file(path), TokenReader(path)
+def reader(path: str) -> TokenReader:
+    """One compiled tokenizer for each worker process."""
+    return TokenReader(path)
 
 
 def token_ids(texts: list[str | None], path: str) -> list[bytes]:
-    """Token ids of each text as little-endian 32-bit integers.
-
-    Texts that spell out special tokens go to the tokenizer library.
-    """
-    library, reader = tokenizer(path)
+    """Token ids of each text as little-endian 32-bit integers."""
     found: list[list[bytes]] = [[] for _ in texts]
-    special = {i for i, text in enumerate(texts) if text and "<" in text and special_tokens(path).search(text)}
+    special = {i for i, text in enumerate(texts) if text and needs_library(text, path)}
     for i in special:
-        found[i].append(np.array(library.encode(texts[i], add_special_tokens=False).ids, "<u4").tobytes())
+        found[i].append(np.array(library(path).encode(texts[i], add_special_tokens=False).ids, "<u4").tobytes())
     plain = (normalized("" if i in special else text or "") for i, text in enumerate(texts))
     for rows, text in blocks(plain):
         stream, bounds = byte_stream(rows, text)
         if len(stream):
-            ids, ends = reader.read(stream)
+            ids, ends = reader(path).read(stream)
             data = ids.astype("<u4").tobytes()
             cuts = (np.append(0, np.cumsum(ends))[bounds] * 4).tolist()
             for (row, _), begin, end in zip(rows, cuts, cuts[1:]):
@@ -120,8 +116,12 @@ def pools(batches: Iterator[pa.RecordBatch], path: str, end: bytes) -> Iterator[
     """Ids and token ids of documents, in pools of about POOL_TOKENS tokens."""
     names, documents, size = [], [], 0
     for batch in batches:
-        for begin in range(0, len(batch), 256):
-            part = batch.slice(begin, 256)
+        begins = np.append(0, np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0)))
+        begin = 0
+        while begin < len(batch):  # as many texts at once as a block has characters, or one
+            stop = max(begin + 1, int(np.searchsorted(begins, begins[begin] + BLOCK_CHARS)))
+            part = batch.slice(begin, min(stop, len(batch)) - begin)
+            begin = stop
             tokens = [ids + end for ids in token_ids(part.column(1).to_pylist(), path)]
             names.append(part.column(0))
             documents += tokens

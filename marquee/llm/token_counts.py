@@ -5,8 +5,9 @@ text is composed (NFC), lower-cased and cut into runs of letters, single
 digits, runs of other characters and English contractions; each piece is then
 tokenized for itself.
 
-Defined results: a null or empty text has no tokens. Added special tokens that
-occur inside a text count as one token each, as the library counts them.
+Defined results: a null or empty text has no tokens. Texts that spell out added
+special tokens, or hold characters newer than Python's Unicode tables, go to the
+tokenizer library itself.
 """
 
 from __future__ import annotations
@@ -22,12 +23,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from marquee.llm.transducer import END, TokenCounter
 
 #: Characters with Unicode's White_Space property.
 WHITE_SPACE = [*range(9, 14), 32, 133, 160, 5760, *range(8192, 8203), 8232, 8233, 8239, 8287, 12288]
-SPACE, LETTER, NUMBER, OTHER = range(4)
+SPACE, LETTER, NUMBER, OTHER, UNKNOWN = range(5)
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 #: Characters that are segmented together; it bounds a task's memory.
 BLOCK_CHARS = 1_000_000
@@ -35,11 +37,14 @@ BLOCK_CHARS = 1_000_000
 
 @cache
 def character_kinds() -> np.ndarray:
-    """For each code point: white space, letter, number or other."""
+    """For each code point: white space, letter, number, other, or unknown to Python."""
     kinds = np.full(0x110000, OTHER, np.uint8)
     for code in range(0x110000):
-        if (group := unicodedata.category(chr(code))[0]) in "LN":
-            kinds[code] = LETTER if group == "L" else NUMBER
+        category = unicodedata.category(chr(code))
+        if category[0] in "LN":
+            kinds[code] = LETTER if category[0] == "L" else NUMBER
+        elif category == "Cn":
+            kinds[code] = UNKNOWN
     kinds[WHITE_SPACE] = SPACE
     return kinds
 
@@ -57,6 +62,18 @@ def special_tokens(path: str) -> re.Pattern:
     return re.compile("|".join(map(re.escape, added)) or r"(?!)")
 
 
+@cache
+def library(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
+def needs_library(text: str, path: str) -> bool:
+    """Whether a text has special tokens or unknown characters."""
+    if "<" in text and special_tokens(path).search(text):
+        return True
+    return not text.isascii() and bool((character_kinds()[np.frombuffer(text.encode("utf-32-le"), np.uint32)] == UNKNOWN).any())
+
+
 def normalized(text: str) -> str:
     """Composed and lower-cased one character at a time, so without the final form of sigma."""
     if text.isascii():
@@ -127,9 +144,9 @@ def count_tokens(texts: list[str | None], path: str) -> np.ndarray:
     counts = np.zeros(len(texts), np.int64)
     plain = [text or "" for text in texts]
     for i, text in enumerate(plain):
-        if "<" in text and (found := special_tokens(path).findall(text)):
-            counts[i] = len(found)
-            plain[i] = special_tokens(path).sub(" ", text)
+        if needs_library(text, path):
+            counts[i] = len(library(path).encode(text, add_special_tokens=False).ids)
+            plain[i] = ""
     for rows, text in blocks(map(normalized, plain)):
         stream, bounds = byte_stream(rows, text)
         if len(stream):

@@ -22,6 +22,10 @@ import numpy as np
 END = 10  # a line feed; pre-tokens hold no white space
 WORD_END = "</w>"
 CHUNK = 256
+#: Rounds in which the state maps of chunks inside long pre-tokens are tabulated.
+MAP_ROUNDS = 6
+#: Limit of a compiled table, and about what Python's objects for a state and for a remembered pair of tokens take.
+TABLE_BYTES, STATE_BYTES, KEPT_BYTES = 176 << 20, 400, 180
 #: The compiled table doubles until it grows by so many states at a time.
 MOST_NEW_ROWS = 16_384
 
@@ -34,33 +38,62 @@ def byte_symbols() -> list[str]:
 
 
 class TokenCounter:
-    """Counts tokens of byte streams; `max_states` bounds the compiled table, which starts anew beyond it."""
+    """Counts tokens of byte streams. `table_bytes` bounds what is compiled; beyond it, only the states in use stay."""
 
-    carried_type = np.int16
-
-    def __init__(self, path: str, max_states: int = 400_000):
+    def __init__(self, path: str, table_bytes: int = TABLE_BYTES):
         with open(path, encoding="utf-8") as file:
             model = json.load(file)["model"]
         self.rank = {tuple(m if isinstance(m, list) else m.split(" ")): i for i, m in enumerate(model["merges"])}
         self.tokens: dict[str, int] = model["vocab"]
-        self.begun = {t[:i] for t in self.tokens for i in range(1, len(t.removesuffix(WORD_END)) + 1)}
+        #: Tokens and their beginnings, so that states share one object for each.
+        self.begun = {t: t for t in self.tokens}
+        for token in self.tokens:
+            for i in range(1, len(token.removesuffix(WORD_END)) + 1):
+                self.begun.setdefault(token[:i], token[:i])
         self.symbols = byte_symbols()
-        self.kept: dict[tuple[str, str], bool] = {}
-        self.max_states = max_states
+        self.table_bytes = table_bytes
+        self.column = np.full(256, -1, np.int64)
+        self.width = 64
+        #: Arrays of states that must stay valid while others are forgotten.
+        self.held: list[np.ndarray] = []
         self.reset()
 
-    def carried(self, change: int, token: str) -> int:
-        """What a transition outputs, given the change in the number of tokens and the last token; 0 for none."""
-        return change
+    def output_tables(self, rows: int) -> list[np.ndarray]:
+        """What transitions output: here, the change in the number of tokens by state and column."""
+        return [np.zeros((rows, self.width), np.int16)]
 
     def reset(self) -> None:
         """Forget the compiled table. State 0 is the start of a pre-token."""
-        self.column = np.full(256, -1, np.int64)
-        self.width = 64
         self.states = [("", (None,), (0,))]
         self.ids = {self.states[0]: 0}
+        self.kept: dict[tuple[str, str], bool] = {}
         self.next = np.full((1024, self.width), -1, np.int32)
-        self.emit = np.zeros((1024, self.width), self.carried_type)
+        self.outputs = self.output_tables(1024)
+
+    def is_full(self) -> bool:
+        """Whether the table has reached its limit, in bytes."""
+        return len(self.states) * (6 * self.width + STATE_BYTES) + len(self.kept) * KEPT_BYTES > self.table_bytes
+
+    def forget_unused(self, states: np.ndarray) -> np.ndarray:
+        """Start the table anew with the given states and those held; returns the new numbers of the given ones."""
+        used = np.unique(np.concatenate([states.ravel(), *(held.ravel() for held in self.held)]))
+        described = [self.states[i] for i in used.tolist()]
+        self.reset()
+        new = np.array([self.number(state) for state in described])
+        for held in self.held:
+            held[...] = new[np.searchsorted(used, held)]
+        return new[np.searchsorted(used, states)]
+
+    def number(self, state: tuple) -> int:
+        """The number of a state, which is added if it is new."""
+        to = self.ids.setdefault(state, len(self.ids))
+        if to == len(self.states):
+            self.states.append(state)
+            if to == len(self.next):
+                more = min(to, MOST_NEW_ROWS)
+                self.next = np.pad(self.next, ((0, more), (0, 0)), constant_values=-1)
+                self.outputs = [np.concatenate([old, new]) for old, new in zip(self.outputs, self.output_tables(more))]
+        return to
 
     def columns(self, stream: np.ndarray) -> np.ndarray:
         """The table column of each byte; bytes get columns as they first appear."""
@@ -70,7 +103,7 @@ class TokenCounter:
                 if self.column[byte] == self.width:
                     self.width += 32
                     self.next = np.pad(self.next, ((0, 0), (0, 32)), constant_values=-1)
-                    self.emit = np.pad(self.emit, ((0, 0), (0, 32)))
+                    self.outputs = [np.pad(old, ((0, 0), (0, 32))) if old.ndim == 2 else old for old in self.outputs]
         return self.column[stream]
 
     def merged(self, symbols: list[str]) -> list[str]:
@@ -109,47 +142,48 @@ class TokenCounter:
         else:
             text += self.symbols[byte]
             n = self.last_token(text, last, "")
-            change, token = 1 - back[n - 1], text[-n:]
+            change, token = 1 - back[n - 1], self.begun[text[-n:]]
             while text not in self.begun:
                 text = text[1:]
             depth = len(text) + 1
-            new = (text, (token, *last)[:depth], (0, *(b + change for b in back))[:depth])
-            to = self.ids.setdefault(new, len(self.ids))
-            if to == len(self.states):
-                self.states.append(new)
-                if to == len(self.next):
-                    more = ((0, min(to, MOST_NEW_ROWS)), (0, 0))
-                    self.next = np.pad(self.next, more, constant_values=-1)
-                    self.emit = np.pad(self.emit, more)
+            to = self.number((self.begun[text], (token, *last)[:depth], (0, *(b + change for b in back))[:depth]))
         self.next[state, self.column[byte]] = to
-        self.emit[state, self.column[byte]] = self.carried(change, token)
+        self.add_output(state, self.column[byte], to, change, token)
+
+    def add_output(self, state: int, column: int, to: int, change: int, token: str) -> None:
+        """Remember the output of a transition, given the change in the number of tokens and the last token; "" for none."""
+        self.outputs[0][state, column] = change
+
+    def output(self, states: np.ndarray, columns: np.ndarray, reached: np.ndarray) -> np.ndarray:
+        return self.outputs[0][states, columns]
 
     def run(self, rows: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Run every row of bytes from its own state, in step. Returns the states reached and what each byte emitted."""
         columns = self.columns(rows.ravel()).reshape(rows.shape)
-        emitted = np.empty(rows.shape[::-1], self.carried_type)
+        emitted = np.empty(rows.shape[::-1], self.outputs[0].dtype)
         for i, column in enumerate(columns.T):
             reached = self.next[states, column]
             if (reached < 0).any():
+                if self.is_full():
+                    states = self.forget_unused(states)
+                    reached = self.next[states, column]
                 new = np.flatnonzero(reached < 0)
                 for state, byte in set(zip(states[new].tolist(), rows[new, i].tolist())):
                     self.compile(state, byte)
                 reached = self.next[states, column]
-            emitted[i] = self.emit[states, column]
+            emitted[i] = self.output(states, column, reached)
             states = reached
         return states, emitted.T
 
     def emissions(self, stream: np.ndarray) -> np.ndarray:
         """What each byte of a stream that ends with END emits.
 
-        The stream is cut into chunks that run side by side. A chunk's state
-        map is its head, up to the first END, followed by what no longer
-        depends on the state before it. Chaining the maps from left to right
-        gives the state in which each head starts; only a pre-token longer
-        than a chunk makes a chunk wait for its neighbour.
+        The stream is cut into chunks that run side by side. What follows the
+        first END of a chunk doesn't depend on the state before it, so it runs
+        first. It ends in the state in which the next chunk starts, unless a
+        pre-token is longer than a chunk; then state maps tell. The heads of
+        all chunks run last.
         """
-        if len(self.states) > self.max_states:
-            self.reset()
         chunks = np.full((-(-len(stream) // CHUNK), CHUNK), END, np.uint8)
         chunks.ravel()[: len(stream)] = stream
         is_end = chunks == END
@@ -157,29 +191,76 @@ class TokenCounter:
         in_head = np.arange(CHUNK) < head
         left, emitted = self.run(np.where(in_head, END, chunks).astype(np.uint8), np.zeros(len(chunks), np.int64))
         starts = np.concatenate([[0], left[:-1]])
-        waits = np.flatnonzero(~is_end.any(1))
-        for i in waits:
-            state, emitted[i : i + 1] = self.run(chunks[i : i + 1], starts[i : i + 1])
-            starts[i + 1 : i + 2] = state
-        rest = np.setdiff1d(np.arange(len(chunks)), waits)
-        heads = np.where(in_head, chunks, END)[rest, : head[rest].max(initial=1)].astype(np.uint8)
-        emitted[rest, : heads.shape[1]] += self.run(heads, starts[rest])[1]
+        if len(inner := np.flatnonzero(~is_end.any(1))):
+            self.start_inner_chunks(chunks, starts, inner)
+        heads = np.where(in_head, chunks, END)[:, : head.max(initial=1)].astype(np.uint8)
+        emitted[:, : heads.shape[1]] += self.run(heads, starts)[1]
         return emitted.ravel()[: len(stream)]
 
+    def start_inner_chunks(self, chunks: np.ndarray, starts: np.ndarray, inner: np.ndarray) -> None:
+        """Find the states in which chunks start that follow chunks without END.
+
+        The state map of a chunk is tabulated for the states that the chunk
+        before it can end in: first from a guess, then from the guess's result,
+        and so on. Mostly one or two rounds do, as what stands far back hardly
+        matters. A parallel prefix scan composes the maps. Where a map lacks
+        the state that arrives, that chunk runs by itself.
+        """
+        follows = np.append(False, np.diff(inner) == 1)
+        entries, exits = [np.where(follows, 0, starts[inner])], []
+        self.held = [starts, *entries]
+        for _ in range(MAP_ROUNDS):
+            exits.append(self.run(chunks[inner], entries[-1])[0].astype(np.int64))
+            self.held.append(exits[-1])
+            arriving = np.where(follows, np.append(0, exits[-1][:-1]), entries[0])
+            if (arriving == np.stack(entries)).any(0).all():
+                break
+            entries.append(arriving)
+            self.held.append(arriving)
+        known, results = np.stack(entries[: len(exits)]), np.stack(exits)
+        # steps[i, c]: where chunk i's map has the state in which column c of the map before it ends.
+        unknown = len(known)
+        steps = np.full((len(inner), unknown + 1), unknown)
+        for column, result in enumerate(results):
+            match = known[:, 1:] == result[:-1]
+            steps[1:, column] = np.where(match.any(0), match.argmax(0), unknown)
+        steps[~follows] = 0
+        width = 1
+        while width < len(steps):
+            steps[width:] = np.take_along_axis(steps[width:], steps[:-width], 1)
+            width *= 2
+        found = steps[:, 0]
+        self.held = [starts, known, results]
+        for i, chunk in enumerate(inner.tolist()):
+            if found[i] < unknown:
+                state = results[found[i], i]
+            else:
+                state = self.run(chunks[chunk : chunk + 1], starts[chunk : chunk + 1])[0][0]
+            starts[chunk + 1 : chunk + 2] = state
+        self.held = []
+
+
 
 class TokenReader(TokenCounter):
-    """Reads the token ids of byte streams. Each byte emits 1 + the id of the last token up to it."""
+    """Reads the token ids of byte streams. Each byte emits 1 + the id of the last token up to it.
 
-    carried_type = np.int32
+    That is known from the state reached, or at END from the state left.
+    """
 
-    def __init__(self, path: str, max_states: int = 240_000):
-        super().__init__(path, max_states)
+    def __init__(self, path: str, table_bytes: int = TABLE_BYTES):
+        super().__init__(path, table_bytes)
         self.steps = np.zeros(max(self.tokens.values()) + 2, np.int64)
         for token, i in self.tokens.items():
             self.steps[i + 1] = len(token.removesuffix(WORD_END)) + token.endswith(WORD_END)
 
-    def carried(self, change: int, token: str) -> int:
-        return self.tokens[token] + 1 if token else 0
+    def output_tables(self, rows: int) -> list[np.ndarray]:
+        return [np.zeros(rows, np.int32), np.zeros(rows, np.int32)]
+
+    def add_output(self, state: int, column: int, to: int, change: int, token: str) -> None:
+        self.outputs[int(to == 0)][to or state] = self.tokens[token] + 1 if token else 0
+
+    def output(self, states: np.ndarray, columns: np.ndarray, reached: np.ndarray) -> np.ndarray:
+        return np.where(reached == 0, self.outputs[1][states], self.outputs[0][reached])
 
     def read(self, stream: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The token ids, and for each byte whether a token ends there (END belongs to the last token before it)."""

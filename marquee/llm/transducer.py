@@ -21,11 +21,13 @@ import numpy as np
 
 END = 10  # a line feed; pre-tokens hold no white space
 WORD_END = "</w>"
-CHUNK = 256
+CHUNK = 128
 #: Rounds in which the state maps of chunks inside long pre-tokens are tabulated.
 MAP_ROUNDS = 6
+#: Share of the states that may stay when the table is full.
+MOST_KEPT = 0.9
 #: Limit of a compiled table, and about what Python's objects for a state and for a remembered pair of tokens take.
-TABLE_BYTES, STATE_BYTES, KEPT_BYTES = 176 << 20, 400, 180
+TABLE_BYTES, STATE_BYTES, KEPT_BYTES = 112 << 20, 300, 180
 #: The compiled table doubles until it grows by so many states at a time.
 MOST_NEW_ROWS = 16_384
 
@@ -38,7 +40,7 @@ def byte_symbols() -> list[str]:
 
 
 class TokenCounter:
-    """Counts tokens of byte streams. `table_bytes` bounds what is compiled; beyond it, only the states in use stay."""
+    """Counts tokens of byte streams. `table_bytes` bounds what is compiled; beyond it, states not met lately go."""
 
     def __init__(self, path: str, table_bytes: int = TABLE_BYTES):
         with open(path, encoding="utf-8") as file:
@@ -67,22 +69,44 @@ class TokenCounter:
         self.states = [("", (None,), (0,))]
         self.ids = {self.states[0]: 0}
         self.kept: dict[tuple[str, str], bool] = {}
+        self.distances: dict[tuple, tuple] = {}
+        self.marking = False
         self.next = np.full((1024, self.width), -1, np.int32)
+        self.met = np.zeros(1024, bool)
         self.outputs = self.output_tables(1024)
 
     def is_full(self) -> bool:
-        """Whether the table has reached its limit, in bytes."""
-        return len(self.states) * (6 * self.width + STATE_BYTES) + len(self.kept) * KEPT_BYTES > self.table_bytes
+        """Whether the table has reached its limit, in bytes. From nine tenths on, states are marked as they are met."""
+        row = self.next[0].nbytes + sum(table[0].nbytes for table in self.outputs) + STATE_BYTES
+        size = len(self.states) * row + len(self.kept) * KEPT_BYTES
+        if not self.marking and 10 * size > 9 * self.table_bytes:
+            self.marking = True
+            self.met[:] = False
+        return size > self.table_bytes
 
     def forget_unused(self, states: np.ndarray) -> np.ndarray:
-        """Start the table anew with the given states and those held; returns the new numbers of the given ones."""
-        used = np.unique(np.concatenate([states.ravel(), *(held.ravel() for held in self.held)]))
-        described = [self.states[i] for i in used.tolist()]
-        self.reset()
-        new = np.array([self.number(state) for state in described])
+        """Drop all states not met lately; returns the new numbers of the given ones.
+
+        If most were met, only the given ones and those held stay.
+        """
+        keep = self.met[: len(self.states)]
+        if keep.mean() > MOST_KEPT:
+            keep[:] = False
+        for needed in (states, *self.held):
+            keep[needed] = True
+        keep[0] = True
+        old = np.flatnonzero(keep)
+        new = np.append(np.where(keep, np.cumsum(keep) - 1, -1), -1)  # the last one is for transitions not compiled yet
+        spare = ((0, MOST_NEW_ROWS), (0, 0))
+        self.next = np.pad(new[self.next[old]].astype(np.int32), spare, constant_values=-1)
+        self.outputs = [np.pad(table[old], spare[: table.ndim]) for table in self.outputs]
+        self.met = np.zeros(len(self.next), bool)
+        self.states = [self.states[i] for i in old.tolist()]
+        self.ids = {state: i for i, state in enumerate(self.states)}
+        self.kept, self.distances, self.marking = {}, {}, False
         for held in self.held:
-            held[...] = new[np.searchsorted(used, held)]
-        return new[np.searchsorted(used, states)]
+            held[...] = new[held]
+        return new[states]
 
     def number(self, state: tuple) -> int:
         """The number of a state, which is added if it is new."""
@@ -92,6 +116,7 @@ class TokenCounter:
             if to == len(self.next):
                 more = min(to, MOST_NEW_ROWS)
                 self.next = np.pad(self.next, ((0, more), (0, 0)), constant_values=-1)
+                self.met = np.pad(self.met, (0, more))
                 self.outputs = [np.concatenate([old, new]) for old, new in zip(self.outputs, self.output_tables(more))]
         return to
 
@@ -146,7 +171,8 @@ class TokenCounter:
             while text not in self.begun:
                 text = text[1:]
             depth = len(text) + 1
-            to = self.number((self.begun[text], (token, *last)[:depth], (0, *(b + change for b in back))[:depth]))
+            back = (0, *(b + change for b in back))[:depth]
+            to = self.number((self.begun[text], (token, *last)[:depth], self.distances.setdefault(back, back)))
         self.next[state, self.column[byte]] = to
         self.add_output(state, self.column[byte], to, change, token)
 
@@ -172,6 +198,8 @@ class TokenCounter:
                     self.compile(state, byte)
                 reached = self.next[states, column]
             emitted[i] = self.output(states, column, reached)
+            if self.marking:
+                self.met[reached] = True
             states = reached
         return states, emitted.T
 

@@ -32,7 +32,7 @@ WHITE_SPACE = [*range(9, 14), 32, 133, 160, 5760, *range(8192, 8203), 8232, 8233
 SPACE, LETTER, NUMBER, OTHER, UNKNOWN = range(5)
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 #: Characters that are segmented together; it bounds a task's memory.
-BLOCK_CHARS = 500_000
+BLOCK_CHARS = 300_000
 
 
 @cache

@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marquee.llm.memory import releasing
 from marquee.llm.words import ALPHANUMERIC, gram_hashes, word_blocks, word_hashes
 
 WINDOW_WORDS, GRAM_WORDS = 13, 5
@@ -163,6 +164,7 @@ def add_hits(block: Broadcast) -> Callable[[Column, Column], Column]:
     """A function of texts and earlier hits that adds the hits of a block of items."""
 
     @F.arrow_udf(HITS)
+    @releasing
     def match(texts: pa.Array, before: pa.Array) -> pa.Array:
         return pa.array(find_hits(texts.to_pylist(), before.to_pylist(), block.value), HITS_ARROW)
 

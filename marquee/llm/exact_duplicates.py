@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marquee.llm.memory import releasing, releasing_at_end
 from marquee.llm.radix_trie import RadixTrie
 from marquee.sources.scratch import shared_root
 
@@ -42,6 +43,7 @@ def bare(text: str | None) -> bytes:
 
 
 @F.arrow_udf(FINGERPRINT)
+@releasing
 def fingerprint(texts: pa.Array) -> pa.Array:
     """Characters of the text; length and SHA-256 of what is left without white space."""
     plain = [text.as_py() or "" for text in texts]
@@ -79,6 +81,7 @@ def text_owners(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
         {"n_bytes": pa.int64(), "digest": pa.string(), "key": pa.binary(), "owner": arrow_ids, "n_chars": pa.int64(), "copies": pa.int64()}
     )
 
+    @releasing_at_end
     def own_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = RadixTrie()
         for batch in batches:
@@ -90,6 +93,7 @@ def text_owners(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
                     yield from owner_batches(trie.take(max(sizes, key=sizes.get)), schema)
         yield from owner_batches(trie.take(), schema)
 
+    @releasing_at_end
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def merged() -> Iterator[tuple[bytes, tuple, int]]:
             trie, last = RadixTrie(), None

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marquee.llm.memory import releasing, releasing_at_end
 from marquee.llm.token_counts import LETTER, character_kinds
 
 BUCKETS = 1 << 15
@@ -70,6 +71,7 @@ def text_counts(texts: list[str | None]) -> Iterator[np.ndarray]:
 def document_frequencies(texts: DataFrame) -> np.ndarray:
     """Number of texts that each bucket occurs in; its last entry is the number of texts."""
 
+    @releasing_at_end
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BUCKETS + 1, np.int64)
         for batch in batches:
@@ -193,6 +195,7 @@ def language(text: Column, model: LanguageModel | None) -> Column:
     """A struct for each text: the most likely language `lang` and its probability `score`."""
 
     @F.arrow_udf(PREDICTION)
+    @releasing
     def predict(texts: pa.Array) -> pa.Array:
         plain = texts.to_pylist()
         found = list(model.predict(plain)) if model else [(UNKNOWN, 0.0)] * len(plain)

@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.llm.components import connected_components, join_hot
+from marquee.llm.memory import releasing, releasing_at_end
 from marquee.llm.words import SPACED, gram_hashes, mixed, word_blocks
 from marquee.sources.scratch import shared_root
 
@@ -83,6 +84,7 @@ def digest(shingles: np.ndarray) -> bytes:
 
 
 @F.arrow_udf(SKETCH)
+@releasing
 def sketch(texts: pa.Array) -> pa.Array:
     """Size and digest of each text's set, and its minima."""
     sets = shingle_sets(texts)
@@ -97,6 +99,7 @@ def sketch(texts: pa.Array) -> pa.Array:
 
 
 @F.arrow_udf(FULL_SET)
+@releasing
 def full_set(texts: pa.Array) -> pa.Array:
     sets = shingle_sets(texts)
     return pa.StructArray.from_arrays(
@@ -220,6 +223,7 @@ def open_links(buckets: DataFrame, sets: DataFrame, labels: DataFrame, threshold
     )
     placed = rows.select("bucket", "band", "node", "component", "bands", "fine", F.inline(places))
 
+    @releasing_at_end
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for members in whole_blocks(batches):
             a, b = block_pairs(members, threshold, nearest)

@@ -16,7 +16,6 @@ alone. Ids may be null or repeat; each row is packed for itself.
 
 from __future__ import annotations
 
-import ctypes
 import os
 from collections.abc import Iterator
 from functools import cache
@@ -28,6 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm.memory import releasing_at_end
 from marquee.llm.token_counts import BLOCK_CHARS, blocks, byte_stream, library, needs_library, normalized
 from marquee.llm.transducer import TokenReader
 
@@ -42,13 +42,6 @@ def reader(path: str) -> TokenReader:
     return TokenReader(path)
 
 
-def release_memory() -> None:
-    """Give back what earlier tasks of this worker process freed but the allocators still hold."""
-    pa.default_memory_pool().release_unused()
-    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
-        trim(0)
-
-
 def token_ids(texts: list[str | None], path: str) -> list[bytes]:
     """Token ids of each text as little-endian 32-bit integers."""
     found: list[list[bytes]] = [[] for _ in texts]
@@ -103,8 +96,8 @@ def packed_sequences(
     id_type = texts.schema[0].dataType.simpleString()
     end = np.array([end_token], "<u4").tobytes()
 
+    @releasing_at_end
     def pack_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        release_memory()
         first = TaskContext.get().partitionId() << 33
         for names, documents in pools(batches, tokenizer_path, end):
             sizes = np.array([len(ids) // 4 for ids in documents])

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from marquee.functions.records import parse_movies, parse_ratings
 from marquee.plans.analyses import GENRE_MOVIE_COUNTS_SQL, genre_movie_counts, user_rating_summary
 from marquee.plans.sql import PARSED_MOVIES, with_views
 from marquee.sources import landing, scratch
-from marquee.sources.files import data_files, read_table, write_table
+from marquee.sources.files import data_files, dealt, read_table, write_table
 
 
 def export_and_read(spark: SparkSession, df: DataFrame, file_type: str, **options) -> DataFrame:
@@ -41,11 +42,20 @@ def file_count_report(spark: SparkSession, df: DataFrame, formats=("csv", "parqu
 
 
 def save_mode_sequence(spark: SparkSession, df: DataFrame, modes=("overwrite", "Overwrite", "APPEND", "ignore")) -> DataFrame:
-    """Write ``df`` to one Parquet folder with each save mode in turn, then read it."""
+    """Write ``df`` to one Parquet folder with each save mode in turn, then read it.
+
+    A last write in error mode must fail and leave the files as they are.
+    """
     folder = scratch.new_folder(spark, "save-modes")
     for mode in modes:
         write_table(df, folder, "parquet", mode)
-    return spark.read.parquet(folder)
+    files = {tuple(row) for row in data_files(spark, folder).collect()}
+    try:
+        write_table(df, folder, "parquet", "Error")
+    except AnalysisException:
+        if {tuple(row) for row in data_files(spark, folder).collect()} == files:
+            return spark.read.parquet(folder)
+    raise RuntimeError(f"a write in error mode changed the existing folder {folder}")
 
 
 # ---------------------------------------------------------------- runners
@@ -67,7 +77,7 @@ def run_sink_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_sink_single_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    ratings = parse_ratings(landing.rating_lines(spark, data_dir)).repartition(4)
+    ratings = dealt(parse_ratings(landing.rating_lines(spark, data_dir)))
     return file_count_report(spark, ratings)
 
 

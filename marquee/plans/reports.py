@@ -249,13 +249,12 @@ def movies_per_release_year(ratings: DataFrame, movies_with_positions: DataFrame
 def latest_rating_per_user_movie(rating_lines: DataFrame) -> DataFrame:
     """The current rating per (UserID, MovieID) and how many positions rated it.
 
-    Rows at one file position are copies, so positions are de-duplicated on
-    the raw lines first (copies collapse map-side; validating one copy
-    validates all). One aggregation then takes, per pair, the latest rating by
+    Rows at one file position are copies, so positions are de-duplicated first,
+    on the parsed columns. One aggregation then takes, per pair, the latest rating by
     rating time, then later arrival, then greater file name, then greater
     line number (``max`` over that struct), and counts the positions.
     """
-    positions = parse_ratings(landing.physical_lines(rating_lines), keep=("file_name", "line_no", "arrived_at"))
+    positions = parse_ratings(rating_lines, keep=("file_name", "line_no", "arrived_at")).distinct()
     per_pair = positions.groupBy("UserID", "MovieID").agg(
         F.max(
             F.struct(
@@ -323,29 +322,37 @@ def movie_running_average(ratings: DataFrame) -> DataFrame:
     )
 
 
-def distinct_time_gaps(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Every gap between consecutive distinct rating times of a user.
+def rating_gaps(ratings: DataFrame, idle_seconds: int = 1800) -> DataFrame:
+    """Per user: distinct rating times, and the gaps between consecutive ones.
 
-    Distinct times are grouped per (user, UTC day): a day holds at most 86,400
-    distinct seconds, so each ordered window is bounded however active the
-    user is. Gaps across days come from a second window over per-day
-    summaries, which has at most one row per calendar day. Returns the gaps
-    (``UserID, gap``) and the per-day summaries (``UserID, day, n, first,
-    last``) for callers that need counts or spans.
+    Each day of a user is reduced to one row first: a day holds at most 86,400
+    distinct seconds, however active the user is. One pass over these rows then
+    adds the gaps across days. Returns ``n_times``, ``first``, ``last``,
+    ``min_gap``, ``max_gap`` and ``n_breaks``, the gaps over ``idle_seconds``.
     """
-    times = ratings.select("UserID", F.col("Timestamp").cast("bigint").alias("ts")).distinct()
-    times = times.withColumn("day", F.floor(F.col("ts") / SECONDS_PER_DAY))
-    in_day = Window.partitionBy("UserID", "day").orderBy("ts")
-    inner = times.select("UserID", "day", "ts", (F.col("ts") - F.lag("ts").over(in_day)).alias("gap"))
-    days = times.groupBy("UserID", "day").agg(
-        F.count(F.lit(1)).alias("n"), F.min("ts").alias("first"), F.max("ts").alias("last")
-    )
+    seconds = F.col("Timestamp").cast("bigint")
+    times = ratings.groupBy("UserID", F.floor(seconds / SECONDS_PER_DAY).alias("day")).agg(F.array_sort(F.collect_set(seconds)).alias("t"))
+    inner = F.transform(F.slice("t", F.lit(2), F.size("t")), lambda later, i: later - F.get("t", i))
     across = Window.partitionBy("UserID").orderBy("day")
-    cross = days.select("UserID", (F.col("first") - F.lag("last").over(across)).alias("gap"))
-    gaps = inner.where(F.col("gap").isNotNull()).select("UserID", "gap").unionByName(
-        cross.where(F.col("gap").isNotNull())
+    days = times.select("UserID", "day", F.size("t").alias("n"), F.get("t", F.lit(0)).alias("first"), F.element_at("t", -1).alias("last"), inner.alias("gaps"))
+    days = days.select(
+        "UserID",
+        "day",
+        "n",
+        "first",
+        "last",
+        F.array_min("gaps").alias("least"),
+        F.array_max("gaps").alias("most"),
+        F.size(F.filter("gaps", lambda gap: gap > idle_seconds)).alias("breaks"),
+    ).withColumn("gap", F.col("first") - F.lag("last").over(across))
+    return days.groupBy("UserID").agg(
+        F.sum("n").alias("n_times"),
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        F.min(F.least("least", "gap")).alias("min_gap"),
+        F.max(F.greatest("most", "gap")).alias("max_gap"),
+        (F.sum("breaks") + F.count_if(F.col("gap") > idle_seconds)).alias("n_breaks"),
     )
-    return gaps, days
 
 
 def user_rating_intervals(ratings: DataFrame) -> DataFrame:
@@ -353,17 +360,11 @@ def user_rating_intervals(ratings: DataFrame) -> DataFrame:
 
     The mean gap telescopes to (last - first) / (n - 1).
     """
-    gaps, days = distinct_time_gaps(ratings)
-    spans = days.groupBy("UserID").agg(
-        F.sum("n").alias("n_times"), F.min("first").alias("first"), F.max("last").alias("last")
-    )
-    per_gap = gaps.groupBy("UserID").agg(F.min("gap").alias("min_gap"), F.max("gap").alias("max_gap"))
-    per_user = spans.join(per_gap, "UserID", "left")
     n_gaps = F.col("n_times") - 1
-    return per_user.select(
+    return rating_gaps(ratings).select(
         "UserID",
-        F.col("n_times").cast("bigint").alias("n_times"),
-        n_gaps.cast("bigint").alias("n_gaps"),
+        "n_times",
+        n_gaps.alias("n_gaps"),
         "min_gap",
         "max_gap",
         F.when(n_gaps > 0, (F.col("last") - F.col("first")) / n_gaps).alias("mean_gap"),
@@ -373,16 +374,9 @@ def user_rating_intervals(ratings: DataFrame) -> DataFrame:
 def rating_sessions(ratings: DataFrame, idle_seconds: int = 1800) -> DataFrame:
     """Rating sessions per user: a new session starts after more than
     ``idle_seconds`` without a rating (distinct rating times)."""
-    gaps, days = distinct_time_gaps(ratings)
-    breaks = gaps.groupBy("UserID").agg(F.count_if(F.col("gap") > idle_seconds).alias("b"))
-    times = days.groupBy("UserID").agg(F.sum("n").alias("n_times"))
-    joined = times.join(breaks, "UserID", "left")
-    n_sessions = F.coalesce(F.col("b"), F.lit(0)) + 1
-    return joined.select(
-        "UserID",
-        F.col("n_times").cast("bigint").alias("n_times"),
-        n_sessions.cast("bigint").alias("n_sessions"),
-        (F.col("n_times") / n_sessions).alias("times_per_session"),
+    n_sessions = F.col("n_breaks") + 1
+    return rating_gaps(ratings, idle_seconds).select(
+        "UserID", "n_times", n_sessions.alias("n_sessions"), (F.col("n_times") / n_sessions).alias("times_per_session")
     )
 
 

@@ -98,6 +98,11 @@ def data_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def dealt(df: DataFrame) -> DataFrame:
+    """The rows spread over as many partitions as the session's shuffles have, four at least."""
+    return df.repartition(max(4, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+
+
 def write_lines(lines: DataFrame, path: str, column: str = "line", mode: str = "overwrite") -> None:
     """Write one text line per row, each followed by ``\\n``."""
     lines.select(F.col(column).alias("value")).write.mode(normalize_mode(mode)).text(path)

@@ -30,7 +30,7 @@ from marquee.plans.sql import (
     PARSED_USERS,
     with_views,
 )
-from marquee.sources import keyed, landing, scratch, versioned
+from marquee.sources import batches, landing, scratch
 from marquee.sources.files import read_lines, read_table, write_table
 
 USER_SUMMARY_SCHEMA = "UserID INT, No_of_Movies BIGINT, Average_Rating DOUBLE"
@@ -138,41 +138,33 @@ INGESTED_COLUMNS = ["file_name", "line_no", "UserID", "MovieID", "Ratings", "Tim
 QUARANTINE_COLUMNS = ["file_name", "line_no", "line", "reason"]
 
 
-def ingest_incoming_ratings(spark: SparkSession, lines: DataFrame, root: str) -> None:
-    """Land each physical incoming line once, valid or quarantined with a reason.
+def ingest_incoming_ratings(spark: SparkSession, lines: DataFrame, root: str, batch: str | int | None = None) -> None:
+    """Land incoming lines as one batch, valid or quarantined with a reason.
 
-    A batch is written to a folder of its own and becomes visible, valid and
-    invalid lines together, by one entry in the commit log; a write that was
-    cut short has no entry, so it can simply run again. Lines that an earlier
-    batch landed are skipped by file and line number. Copies of a line arrived
-    at the same time, so the look-up reads only rows of the batch's arrival times.
+    Valid and invalid lines become visible together. A line that several
+    batches hold, as when a file is listed again, counts once on reading.
     """
-    classified = classify_incoming(lines)
-    landed = versioned.read_all(spark, root, "lines")
-    if landed is not None:
-        first, last = lines.agg(F.min("arrived_at"), F.max("arrived_at")).first()
-        near = landed.where(F.col("arrived_at").isNull() | F.col("arrived_at").between(F.lit(first), F.lit(last)))
-        classified = classified.join(near.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
     valid = F.col("reason").isNull()
-    rows = classified.select(
+    rows = classify_incoming(lines).select(
         "file_name",
         "line_no",
-        "arrived_at",
         *[F.when(valid, F.col(c)).alias(c) for c in ("UserID", "MovieID", "Ratings", "Timestamp")],
         F.when(~valid, F.col("line")).alias("line"),
         "reason",
     )
-    versioned.commit_next(spark, root, {"lines": rows})
+    batches.write_batch(rows, root, batch)
 
 
 def ingested_ratings(spark: SparkSession, root: str) -> DataFrame:
     """The typed ratings landed so far."""
-    return versioned.read_all(spark, root, "lines").where("reason IS NULL").select(*INGESTED_COLUMNS)
+    rows = batches.read_batches(spark, root).where("reason IS NULL")
+    return rows.select(*INGESTED_COLUMNS).dropDuplicates(["file_name", "line_no"])
 
 
 def quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
     """The invalid lines landed so far, with the first reason each failed."""
-    return versioned.read_all(spark, root, "lines").where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS)
+    rows = batches.read_batches(spark, root).where("reason IS NOT NULL")
+    return rows.select(*QUARANTINE_COLUMNS).dropDuplicates(["file_name", "line_no"])
 
 
 def quarantine_summary(lines: DataFrame) -> DataFrame:
@@ -208,57 +200,48 @@ def base_ratings_with_positions(rating_lines: DataFrame) -> DataFrame:
     return parsed.withColumn("Timestamp", F.col("Timestamp").cast("bigint"))
 
 
-def upsert_latest_ratings(spark: SparkSession, table_root: str, updates: DataFrame, note: str = "") -> int:
-    """Merge rating rows into the latest-rating table and commit a new version.
+def upsert_latest_ratings(spark: SparkSession, table_root: str, updates: DataFrame, batch: str | int | None = None) -> None:
+    """Add rating rows to the latest-rating table as one batch.
 
-    The stored table keeps the tie-break columns (arrival, file, line), so a
-    merge is a max per key over stored and new rows: applying the same batch
-    again produces the same table. Only the key buckets a batch touches are
-    rewritten (see :mod:`marquee.sources.keyed`).
+    A batch keeps its latest rating per pair with the tie-break columns
+    (arrival, file, line). Readers take the latest over all batches, so
+    applying a batch again, under any name, changes nothing.
     """
-    rows = updates.select(*LATEST_COLUMNS)
-    return keyed.merge_keyed(spark, table_root, rows, ["UserID", "MovieID"], latest_ratings, note=note)
+    batches.write_batch(latest_ratings(updates), table_root, batch)
 
 
 def read_latest_ratings(spark: SparkSession, table_root: str) -> DataFrame:
     """The latest-rating table: one row per (UserID, MovieID)."""
-    return keyed.read_keyed(spark, table_root).select("UserID", "MovieID", "Ratings", "Timestamp")
+    return latest_ratings(batches.read_batches(spark, table_root)).select("UserID", "MovieID", "Ratings", "Timestamp")
 
 
-def merge_user_summary(spark: SparkSession, state_root: str, batch: DataFrame, note: str = "") -> int:
-    """Fold a batch of typed ratings into the stored per-user summary.
+def merge_user_summary(spark: SparkSession, state_root: str, batch: DataFrame, name: str | None = None) -> None:
+    """Add a batch of typed ratings to the stored per-user summary.
 
-    The state holds ``No_of_Movies`` and ``rating_sum`` per user, so merging
-    never rereads old ratings, in a key-bucketed table: only the buckets of
-    users in the batch are rewritten. Each version also commits the positions of
-    the lines it applied; lines of earlier versions are skipped, which makes a
-    repeated batch a no-op and lets a file arrive in parts.
+    The state holds one row per batch, file and user: number and sum of
+    ratings, and the numbers of the lines they came from. Lines that another
+    batch applied are skipped, so a repeated batch adds nothing and a file may
+    arrive in parts. Old ratings are never read again, only the line numbers of
+    files that the new batch holds too.
     """
-    position = ["file_name", "line_no"]
-    applied = versioned.read_all(spark, state_root, "applied_lines")
+    applied = batches.read_batches(spark, state_root)
     if applied is not None:
-        batch = batch.join(applied, position, "left_anti")
-    delta = batch.groupBy("UserID").agg(
-        F.count(F.lit(1)).alias("No_of_Movies"), F.sum("Ratings").cast("bigint").alias("rating_sum")
+        others = applied.where(F.col(batches.BATCH) != (name or "")).join(batch.select("file_name").distinct(), "file_name", "left_semi")
+        batch = batch.join(others.select("file_name", F.explode("lines").alias("line_no")), ["file_name", "line_no"], "left_anti")
+    rows = batch.groupBy("file_name", "UserID").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("Ratings").cast("bigint").alias("total"), F.collect_set("line_no").alias("lines")
     )
-
-    def add(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("UserID").agg(
-            F.sum("No_of_Movies").alias("No_of_Movies"), F.sum("rating_sum").alias("rating_sum")
-        )
-
-    lines = {"applied_lines": batch.select(*position)}
-    return keyed.merge_keyed(spark, state_root, delta, ["UserID"], add, note=note, extra=lines)
+    batches.write_batch(rows, state_root, name)
 
 
 def summary_state(spark: SparkSession, state_root: str) -> DataFrame:
     """The stored per-user summary with its rounded mean."""
-    s = keyed.read_keyed(spark, state_root)
-    return s.select(
+    totals = batches.read_batches(spark, state_root).groupBy("UserID").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    return totals.select(
         "UserID",
-        F.col("No_of_Movies").cast("bigint").alias("No_of_Movies"),
-        F.col("rating_sum").cast("bigint").alias("rating_sum"),
-        round_half_up(F.col("rating_sum") / F.col("No_of_Movies"), 0).alias("Average_Rating"),
+        F.col("n").alias("No_of_Movies"),
+        F.col("total").alias("rating_sum"),
+        round_half_up(F.col("total") / F.col("n"), 0).alias("Average_Rating"),
     )
 
 
@@ -320,7 +303,7 @@ def run_upsert_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     upsert_latest_ratings(spark, root, base_ratings_with_positions(landing.rating_lines(spark, data_dir)), "base")
     updates = valid_incoming(landing.incoming_rating_lines(spark, data_dir))
     upsert_latest_ratings(spark, root, updates, "incoming")
-    upsert_latest_ratings(spark, root, updates, "incoming again")
+    upsert_latest_ratings(spark, root, updates, "incoming")
     return read_latest_ratings(spark, root)
 
 

@@ -2,5 +2,5 @@
 
 ``landing`` reads the landed line tables, ``files`` reads and writes CSV,
 JSON, Parquet and text, ``scratch`` names folders under the shared checkpoint
-folder, and ``versioned`` keeps state tables as committed versions.
+folder, and ``batches`` keeps what each batch of a job adds.
 """

@@ -6,11 +6,9 @@ its progress, so a stopped query restarted on the same checkpoint resumes
 after the last committed micro-batch; each sink is idempotent per batch id,
 so a batch replayed after a failure leaves the same result.
 
-* ``start_user_summary`` and ``start_movie_totals`` keep running aggregates
-  in Spark's state store and merge the keys a batch changed (update mode)
-  into a key-bucketed table, so readers see one row per key;
-  ``start_movie_ranking`` also commits the current movie ranking after every
-  batch.
+* ``start_user_summary`` and ``start_movie_totals`` write the counts and sums
+  of each batch, which readers add up; ``start_movie_ranking`` also writes the
+  current movie ranking after every batch.
 * ``start_hourly_counts`` counts valid ratings per hour of rating time with
   a 24-hour watermark it tracks itself, because it must also count the late
   rows that a built-in watermark would silently drop.
@@ -23,19 +21,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from marquee.functions.records import parse_movies, parse_ratings, rating_line_reason, valid_rating_fields
 from marquee.functions.text import round_half_up
 from marquee.operators.ranking import top_dense_ranks
 from marquee.plans import pipelines
-from marquee.sources import keyed, versioned
+from marquee.sources import batches
 
 LANDED_SCHEMA = "file_name STRING, line_no BIGINT, arrived_at TIMESTAMP, line STRING"
 WATERMARK_SECONDS = 24 * 3600
 WINDOW_SECONDS = 3600
+ARRIVAL_SLACK = "1 day"
 # Epoch seconds beyond this cannot be represented as a Spark timestamp.
-MAX_TIMESTAMP_SECONDS = 9_000_000_000_000
+MAX_TIMESTAMP_SECONDS = (2**63 - 1) // 1_000_000
 
 
 def landed_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1000) -> DataFrame:
@@ -53,33 +51,21 @@ def _start(df: DataFrame, checkpoint: str, batch_fn, mode: str = "update", avail
     return writer.start()
 
 
-def _merge_updates(folder: str, keys: list[str], values: list[str]):
-    """A batch step that folds each batch's updated keys into a keyed table.
+def _totals(lines: DataFrame, key: str) -> DataFrame:
+    """Rating rows and rating sum per key; a malformed line fails the batch."""
+    return parse_ratings(lines).groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.sum("Ratings").alias("total"))
 
-    In update mode a batch carries the full current aggregate of every key it
-    changed, so the table keeps, per key, the row of the highest batch id.
-    Only the key buckets a batch touches are rewritten, readers see a table
-    bounded by the number of keys, and a replayed batch leaves it unchanged.
-    """
-
-    def newest(rows: DataFrame) -> DataFrame:
-        best = rows.groupBy(*keys).agg(
-            F.max_by(F.struct(*[F.col(v) for v in values], F.col("batch")), F.col("batch")).alias("v")
-        )
-        return best.select(*keys, *[F.col(f"v.{v}").alias(v) for v in values], F.col("v.batch").alias("batch"))
 
+def _start_totals(lines: DataFrame, key: str, output: str, checkpoint: str, available_now: bool) -> StreamingQuery:
     def step(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        rows = batch.select(*keys, *values, F.lit(batch_id).cast("bigint").alias("batch"))
-        keyed.merge_keyed(batch.sparkSession, folder, rows, keys, newest, note=f"batch {batch_id}")
+        batches.write_batch(_totals(batch, key), output, batch_id)
 
-    return step
+    return _start(lines, checkpoint, step, "append", available_now)
 
 
-def newest_per_key(spark: SparkSession, folder: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The current aggregate per key from a running-aggregate stream's table."""
-    return keyed.read_keyed(spark, folder).select(*keys, *values)
+def running_totals(spark: SparkSession, output: str, key: str) -> DataFrame:
+    """The counts and sums of all batches, added up per key."""
+    return batches.read_batches(spark, output).groupBy(key).agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
 
 
 # ---------------------------------------------------------------- running aggregates
@@ -91,16 +77,12 @@ def start_user_summary(lines: DataFrame, output: str, checkpoint: str, available
     Lines are parsed strictly: a malformed line fails its batch and stops the
     query with the error, before anything of that batch is written.
     """
-    totals = parse_ratings(lines).groupBy("UserID").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("Ratings").alias("total")
-    )
-    return _start(totals, checkpoint, _merge_updates(output, ["UserID"], ["n", "total"]), "update", available_now)
+    return _start_totals(lines, "UserID", output, checkpoint, available_now)
 
 
 def user_summary(spark: SparkSession, output: str) -> DataFrame:
     """The current per-user summary from a running user-summary stream."""
-    t = newest_per_key(spark, output, ["UserID"], ["n", "total"])
-    return t.select(
+    return running_totals(spark, output, "UserID").select(
         "UserID",
         F.col("n").alias("No_of_Movies"),
         round_half_up(F.col("total") / F.col("n"), 0).alias("Average_Rating"),
@@ -109,16 +91,12 @@ def user_summary(spark: SparkSession, output: str) -> DataFrame:
 
 def start_movie_totals(lines: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Rating rows and rating sum per movie, updated as files land."""
-    totals = parse_ratings(lines).groupBy("MovieID").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("Ratings").alias("total")
-    )
-    return _start(totals, checkpoint, _merge_updates(output, ["MovieID"], ["n", "total"]), "update", available_now)
+    return _start_totals(lines, "MovieID", output, checkpoint, available_now)
 
 
 def movie_ranking(spark: SparkSession, output: str, movie_lines: DataFrame, n: int = 100) -> DataFrame:
     """The movie ranking from the streamed totals and the static catalogue."""
-    totals = newest_per_key(spark, output, ["MovieID"], ["n", "total"])
-    return _rank(totals, movie_lines, n)
+    return _rank(running_totals(spark, output, "MovieID"), movie_lines, n)
 
 
 def _rank(totals: DataFrame, movie_lines: DataFrame, n: int) -> DataFrame:
@@ -132,28 +110,20 @@ def _rank(totals: DataFrame, movie_lines: DataFrame, n: int) -> DataFrame:
 def start_movie_ranking(
     lines: DataFrame, movie_lines: DataFrame, output: str, checkpoint: str, n: int = 100, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep a ranking table current: after each batch's totals are merged, the
-    best ``n`` dense ranks against the static catalogue are committed as the
-    next version of ``<output>/ranking`` (one row per ranked movie)."""
-    totals_root = f"{output.rstrip('/')}/totals"
-    ranking_root = f"{output.rstrip('/')}/ranking"
-    merge_totals = _merge_updates(totals_root, ["MovieID"], ["n", "total"])
-    totals = parse_ratings(lines).groupBy("MovieID").agg(F.count(F.lit(1)).alias("n"), F.sum("Ratings").alias("total"))
+    """Keep a ranking table current: after each batch, the best ``n`` dense ranks against the static catalogue."""
+    totals, ranking = f"{output.rstrip('/')}/totals", f"{output.rstrip('/')}/ranking"
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        merge_totals(batch, batch_id)
-        current = keyed.read_keyed(spark, totals_root)
-        if current is not None:
-            ranked = _rank(current.select("MovieID", "n", "total"), movie_lines, n)
-            versioned.commit_next(spark, ranking_root, {"ranking": ranked}, note=f"batch {batch_id}")
+        batches.write_batch(_totals(batch, "MovieID"), totals, batch_id)
+        if batches.read_batches(batch.sparkSession, totals) is not None:
+            batches.write_batch(movie_ranking(batch.sparkSession, totals, movie_lines, n), ranking, batch_id)
 
-    return _start(totals, checkpoint, step, "update", available_now)
+    return _start(lines, checkpoint, step, "append", available_now)
 
 
 def current_ranking(spark: SparkSession, output: str) -> DataFrame | None:
-    """The ranking committed after the latest processed batch."""
-    return versioned.read_latest(spark, f"{output.rstrip('/')}/ranking", "ranking")
+    """The ranking written after the latest processed batch."""
+    return batches.latest_batch(spark, f"{output.rstrip('/')}/ranking")
 
 
 # ---------------------------------------------------------------- hourly counts
@@ -166,101 +136,66 @@ def _valid_events(batch: DataFrame) -> DataFrame:
     )
 
 
-def hourly_counts_batch(spark: SparkSession, state_root: str, closed_root: str):
+def hourly_counts_batch(spark: SparkSession, state_root: str, counts_root: str):
     """The per-batch step of the hourly counts.
 
     A file's watermark is the greatest event time among valid rows of files
     that arrived strictly earlier, minus 24 hours; rows below it are late.
     The state keeps the greatest event time of the latest arrival and that of
-    all earlier ones, so files of one arrival may fall in several batches. Windows that end at or below the
-    new watermark can gain no more on-time rows: their counts are released to
-    the closed output and leave the state.
+    all earlier ones, so files of one arrival may fall in several batches. It
+    has two rows, whatever came before: counts of windows go straight out.
     """
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        if _last_batch(spark, state_root) >= batch_id:
-            return
         events = _valid_events(batch)
         arrivals = events.groupBy("arrived_at").agg(F.max("event").alias("m"))
-        seen = versioned.read_latest(spark, state_root, "arrivals")
+        seen = batches.latest_batch(spark, state_root, before=batch_id)
         if seen is not None:
             arrivals = arrivals.unionByName(seen).groupBy("arrived_at").agg(F.max("m").alias("m"))
         earlier = Window.orderBy("arrived_at").rowsBetween(Window.unboundedPreceding, -1)
         # One row per arrival time in this batch, so at most one per file of
         # the batch (see landed_stream): a small, bounded window.
-        marks = arrivals.select(
-            "arrived_at",
-            (F.max("m").over(earlier) - WATERMARK_SECONDS).alias("wm"),
-        )
+        marks = arrivals.select("arrived_at", (F.max("m").over(earlier) - WATERMARK_SECONDS).alias("wm"))
+        is_late = F.col("wm").isNotNull() & (F.col("event") < F.col("wm"))
         flagged = events.join(marks, "arrived_at").select(
-            (F.floor(F.col("event") / WINDOW_SECONDS) * WINDOW_SECONDS).alias("window"),
-            "Ratings",
-            (F.col("wm").isNotNull() & (F.col("event") < F.col("wm"))).alias("late"),
+            (F.floor(F.col("event") / WINDOW_SECONDS) * WINDOW_SECONDS).alias("window"), "Ratings", is_late.alias("late")
         )
-        agg = flagged.groupBy("window").agg(
+        counts = flagged.groupBy("window").agg(
             F.count_if(~F.col("late")).alias("n"),
             F.count_if(F.col("late")).alias("n_late"),
             F.coalesce(F.sum(F.when(~F.col("late"), F.col("Ratings"))), F.lit(0)).cast("bigint").alias("total"),
         )
-        new_max, last = arrivals.agg(F.max("m"), F.max(F.unix_micros("arrived_at"))).first()
+        batches.write_batch(counts, counts_root, batch_id)
         # All arrivals before the last one become a single row without a time, which sorts first.
+        last = arrivals.agg(F.max(F.unix_micros("arrived_at"))).first()[0]
         group = F.when(F.unix_micros("arrived_at") == F.lit(last), F.col("arrived_at"))
-        arrivals = arrivals.groupBy(group.alias("arrived_at")).agg(F.max("m").alias("m"))
-        state = versioned.read_latest(spark, state_root, "open")
-        merged = agg if state is None else state.unionByName(agg)
-        merged = merged.groupBy("window").agg(
-            F.sum("n").alias("n"), F.sum("n_late").alias("n_late"), F.sum("total").alias("total")
-        )
-        wm = None if new_max is None else new_max - WATERMARK_SECONDS
-        if wm is not None:
-            done = F.col("window") + WINDOW_SECONDS <= F.lit(wm)
-            merged.where(done).write.mode("overwrite").parquet(f"{closed_root.rstrip('/')}/batch={batch_id}")
-            still_open = merged.where(~done)
-        else:
-            still_open = merged
-        meta = spark.createDataFrame([(batch_id,)], "batch_id BIGINT")
-        versioned.commit_next(
-            spark, state_root, {"open": still_open, "arrivals": arrivals, "meta": meta}, note=str(batch_id)
-        )
+        batches.write_batch(arrivals.groupBy(group.alias("arrived_at")).agg(F.max("m").alias("m")), state_root, batch_id)
 
     return step
 
 
-def _last_batch(spark: SparkSession, state_root: str) -> int:
-    meta = versioned.read_latest(spark, state_root, "meta")
-    return -1 if meta is None else int(meta.first()["batch_id"])
-
-
-def start_hourly_counts(lines: DataFrame, state_root: str, closed_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_hourly_counts(lines: DataFrame, state_root: str, counts_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Count valid ratings per hour as files land.
 
-    The stream remembers the position of every line, so a file that is listed
-    again counts once, in whichever batch it comes.
+    A file that is listed again counts once, in whichever batch it comes: the
+    stream remembers lines until files have come that arrived a day later.
+    Files may land out of order by as much.
     """
     spark = lines.sparkSession
-    lines = lines.dropDuplicates(["file_name", "line_no"])
-    return _start(lines, checkpoint, hourly_counts_batch(spark, state_root, closed_root), "append", available_now)
-
-
-def hourly_counts(spark: SparkSession, state_root: str, closed_root: str) -> DataFrame:
-    """Released windows plus the still-open ones, one row per hour window."""
-    parts = []
-    state = versioned.read_latest(spark, state_root, "open")
-    if state is not None:
-        parts.append(state)
-    try:
-        parts.append(spark.read.parquet(closed_root).select("window", "n", "n_late", "total"))
-    except AnalysisException:
-        pass
-    if not parts:
+    lines = lines.withWatermark("arrived_at", ARRIVAL_SLACK).dropDuplicates(["file_name", "line_no", "arrived_at"])
+    return _start(lines, checkpoint, hourly_counts_batch(spark, state_root, counts_root), "append", available_now)
+
+
+def hourly_counts(spark: SparkSession, state_root: str, counts_root: str) -> DataFrame:
+    """One row per hour window, added up over all batches."""
+    rows = batches.read_batches(spark, counts_root)
+    if rows is None:
         return spark.createDataFrame([], "window_start TIMESTAMP, n_ratings BIGINT, n_late BIGINT, mean_rating DOUBLE")
-    allw = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    per = allw.groupBy("window").agg(F.sum("n").alias("n"), F.sum("n_late").alias("n_late"), F.sum("total").alias("total"))
-    representable = F.abs(F.col("window")) < MAX_TIMESTAMP_SECONDS
+    per = rows.groupBy("window").agg(F.sum("n").alias("n"), F.sum("n_late").alias("n_late"), F.sum("total").alias("total"))
     return per.select(
-        F.when(representable, F.timestamp_seconds("window")).alias("window_start"),
-        F.col("n").cast("bigint").alias("n_ratings"),
-        F.col("n_late").cast("bigint").alias("n_late"),
+        F.when(F.abs("window") <= MAX_TIMESTAMP_SECONDS, F.timestamp_seconds("window")).alias("window_start"),
+        F.col("n").alias("n_ratings"),
+        "n_late",
         F.when(F.col("n") > 0, F.col("total") / F.col("n")).alias("mean_rating"),
     )
 
@@ -273,7 +208,7 @@ def start_ingest(lines: DataFrame, root: str, checkpoint: str, available_now: bo
     spark = lines.sparkSession
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        pipelines.ingest_incoming_ratings(spark, batch, root)
+        pipelines.ingest_incoming_ratings(spark, batch, root, batch_id)
 
     return _start(lines, checkpoint, step, "append", available_now)
 
@@ -283,6 +218,6 @@ def start_latest_upsert(lines: DataFrame, table_root: str, checkpoint: str, avai
     spark = lines.sparkSession
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        pipelines.upsert_latest_ratings(spark, table_root, pipelines.valid_incoming(batch), note=f"batch {batch_id}")
+        pipelines.upsert_latest_ratings(spark, table_root, pipelines.valid_incoming(batch), batch_id)
 
     return _start(lines, checkpoint, step, "append", available_now)

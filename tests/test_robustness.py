@@ -57,8 +57,8 @@ def test_a_file_landing_in_parts_and_again_lands_every_line_once(spark, tmp_fold
     )
     for part in (lines.where("line_no <= 5"), lines.where("line_no > 4"), lines):
         pipelines.ingest_incoming_ratings(spark, part, tmp_folder)
-    # A write that was cut short: its rows are there, but no commit names them.
-    lines.write.parquet(tmp_folder + "/v00000004-cut/lines")
+    # A write that was cut short leaves its rows in the writer's hidden staging folder.
+    lines.write.parquet(tmp_folder + "/.spark-staging-cut/batch=4")
     good, bad = pipelines.ingested_ratings(spark, tmp_folder), pipelines.quarantined_lines(spark, tmp_folder)
     assert sorted(r["line_no"] for r in good.collect()) == [1, 2, 4, 5, 7, 8, 10]
     assert sorted(r["line_no"] for r in bad.collect()) == [3, 6, 9]

@@ -10,6 +10,7 @@ from marquee.functions.records import parse_movies, parse_ratings
 from marquee.plans import pipelines
 from marquee.plans.analyses import top_rated_movies, user_rating_summary
 from marquee.sources import landing
+from marquee.sources.files import data_files
 from marquee.streaming import jobs
 from tests.helpers import same_rows, spark_rows
 
@@ -153,22 +154,20 @@ def test_upsert_is_idempotent(spark, sf001, tmp_folder):
     assert len({(r[0], r[1]) for r in once}) == len(once)
 
 
-def test_keyed_merge_rewrites_only_touched_buckets(spark, tmp_folder):
-    from marquee.sources import keyed
-
-    root = tmp_folder + "/keyed"
+def test_a_batch_replaces_itself_and_no_other(spark, tmp_folder):
+    root = tmp_folder + "/latest"
     at = dt.datetime(2020, 1, 1, tzinfo=UTC)
     base = spark.createDataFrame(
         [(u, m, 3, 100, at, "base.dat", u * 100 + m) for u in range(1, 40) for m in range(1, 6)],
         "UserID INT, MovieID INT, Ratings INT, Timestamp BIGINT, arrived_at TIMESTAMP, file_name STRING, line_no BIGINT",
     )
-    pipelines.upsert_latest_ratings(spark, root, base)
-    paths_before = {r["bucket"]: r["path"] for r in keyed.versioned.read_latest(spark, root, "manifest").collect()}
-    update = spark.createDataFrame([(7, 2, 5, 200, at, "new.dat", 1)], base.schema)
-    pipelines.upsert_latest_ratings(spark, root, update)
-    paths_after = {r["bucket"]: r["path"] for r in keyed.versioned.read_latest(spark, root, "manifest").collect()}
-    changed = [b for b in paths_after if paths_after[b] != paths_before.get(b)]
-    assert len(changed) == 1
+    files = lambda: {r["path"] for r in data_files(spark, root).collect()}
+    pipelines.upsert_latest_ratings(spark, root, base, "base")
+    before = files()
+    for rating in (1, 5):
+        update = spark.createDataFrame([(7, 2, rating, 200, at, "new.dat", 1)], base.schema)
+        pipelines.upsert_latest_ratings(spark, root, update, "new")
+        assert before < files() and len(files()) == len(before) + 1
     rows = {(r[0], r[1]): (r[2], r[3]) for r in pipelines.read_latest_ratings(spark, root).collect()}
     assert len(rows) == 39 * 5 and rows[(7, 2)] == (5, 200) and rows[(7, 3)] == (3, 100)
 

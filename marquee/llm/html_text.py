@@ -1,6 +1,7 @@
 """The main text of web pages, from flat text blocks and a decision tree.
 
-A page is cut into blocks at every block-level tag. Each block is described by
+A page is cut into blocks at every block-level tag; inline elements never split or
+hide text, whatever their names. Each block is described by
 its words, the share of them in links, the same of the blocks before and after
 it, whether it lies in an element marked as page furniture (by tag, role, class
 or id) and whether it lies in one marked as the article. A tree learnt from the
@@ -11,7 +12,8 @@ wrap the whole page. It does so if it holds `main`, or most of the words and
 either an article or, for a form, anything; then it marks nothing.
 
 Defined results: null and empty pages have an empty text. Missing end tags,
-pages cut off anywhere and stray end tags are read as far as they go.
+pages cut off anywhere and stray end tags are read as far as they go. A quote in
+a tag encloses a value only right behind an equals sign.
 """
 
 from __future__ import annotations
@@ -94,9 +96,9 @@ UNSEEN = {*RAW.split("|"), *HIDDEN.split("|")}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 
 TOKENS = re.compile(
-    rf"""<!--.*?(?:-->|\Z) | <(?P<raw>{RAW})(?=[\s/>])(?>[^>"']|"[^"]*"|'[^']*')*+(?<!/)>.*?(?:</(?P=raw)\s*>|\Z)
-    | <(?P<hidden>{HIDDEN})(?=[\s/>])(?>[^>"']|"[^"]*"|'[^']*')*+(?<!/)>(?:(?!<(?P=hidden)[\s/>]).)*?</(?P=hidden)\s*>
-    | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?>[^>"']|"[^"]*"|'[^']*')*+)(?:>|\Z) | <[!?/][^>]*(?:>|\Z)""",
+    rf"""<!--.*?(?:-->|\Z) | <(?P<raw>{RAW})(?=[\s/>])(?>=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+(?<!/)>.*?(?:</(?P=raw)\s*>|\Z)
+    | <(?P<hidden>{HIDDEN})(?=[\s/>])(?>=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+(?<!/)>(?:(?!<(?P=hidden)[\s/>]).)*?</(?P=hidden)\s*>
+    | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?>=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)(?:>|\Z) | <[!?/][^>]*(?:>|\Z)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
@@ -182,10 +184,7 @@ def wrapped_blocks(page: str, wrappers: list[Wrapper]) -> Iterator[tuple[str, in
             if link_at is not None:
                 linked += len("".join(parts[link_at:]).split())
             link_at = None if token["end"] else len(parts)
-        marked = tag in INLINE and tag not in VOID and (
-            any(e[0] == tag for e in open_elements) if token["end"] else bool(NAMES.search(token["rest"])) and any(marks(tag, token["rest"], True))
-        )
-        if tag in INLINE and not marked:
+        if tag in INLINE:
             continue
         yield from block()
         if token["end"]:

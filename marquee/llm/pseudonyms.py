@@ -10,9 +10,12 @@ A value is an array of numbers, each below a radix of its own: 10 for a digit,
 26 for a letter, 256 for a part of an address. Rounds change every other number
 by a keyed hash of the rest, which can be undone, so the whole is a
 permutation. A date is its day among the 146,097 days (27 x 5,411) of 400 years.
+Of a number only the digits count, so it gets the same ones however it is grouped.
 
 Everything is a DataFrame expression. A null text stays null. `dd/MM/yyyy` is
-tried before `MM/dd/yyyy`. The top-level domain of an address stays.
+tried before `MM/dd/yyyy`. The top-level domain of an address stays, and so do
+dates before the year 200 or after 9799. Repeated rows are alike, and an empty
+table stays empty.
 """
 
 from __future__ import annotations
@@ -65,6 +68,21 @@ def with_characters_permuted(text: Column, key: str) -> Column:
     return F.array_join(F.zip_with(codes, new, lambda c, x: F.char(base(c) + x)), "")
 
 
+def digits_of(text: Column) -> Column:
+    return F.regexp_replace(text, "[^0-9]", "")
+
+
+def with_digits(text: Column, digits: Column) -> Column:
+    """The text with its digits replaced, one after another; all else stays."""
+    place = lambda i: F.length(digits_of(F.substring(text, F.lit(1), i + 1)))
+    return F.array_join(F.transform(F.split(text, ""), lambda c, i: F.when(c.between("0", "9"), F.substring(digits, place(i), F.lit(1))).otherwise(c)), "")
+
+
+def number_pseudonym(number: Column, key: str) -> Column:
+    """Another number, which has the same digits however it is grouped."""
+    return with_digits(number, with_characters_permuted(digits_of(number), key))
+
+
 def luhn_sum(digits: Column) -> Column:
     """The Luhn sum of a number."""
 
@@ -77,9 +95,10 @@ def luhn_sum(digits: Column) -> Column:
 
 def card_pseudonym(card: Column, key: str) -> Column:
     """Another card number with a right check digit; null if the number isn't valid."""
-    body = with_characters_permuted(F.substring(card, F.lit(1), F.length(card) - 1), key)
-    check = F.pmod(-luhn_sum(F.concat(F.regexp_replace(body, "[ -]", ""), F.lit("0"))), F.lit(10))
-    return F.when(luhn_sum(F.regexp_replace(card, "[ -]", "")) % 10 == 0, F.concat(body, check.cast("string")))
+    digits = digits_of(card)
+    body = with_characters_permuted(F.substring(digits, F.lit(1), F.length(digits) - 1), key)
+    check = F.pmod(-luhn_sum(F.concat(body, F.lit("0"))), F.lit(10))
+    return F.when(luhn_sum(digits) % 10 == 0, with_digits(card, F.concat(body, check.cast("string"))))
 
 
 def address_pseudonym(address: Column, key: str) -> Column:
@@ -91,9 +110,11 @@ def address_pseudonym(address: Column, key: str) -> Column:
 def date_pseudonym(date: Column, key: str) -> Column:
     def moved(pattern: str) -> Column:
         day = F.datediff(F.try_to_date(date, pattern), F.lit(FIRST_DAY).cast("date"))
-        new = permuted(F.array(F.floor(day / 5411).cast("int"), day % 5411), F.array(F.lit(27), F.lit(5411)), key)
-        written = F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), F.get(new, F.lit(0)) * 5411 + F.get(new, F.lit(1))), pattern)
-        return F.when(day.between(0, DAYS - 1), written)
+        inside = F.pmod(day, F.lit(DAYS))  # within its own 400 years, which have the same days all
+        new = permuted(F.array(F.floor(inside / 5411).cast("int"), inside % 5411), F.array(F.lit(27), F.lit(5411)), key)
+        moved_by = F.get(new, F.lit(0)) * 5411 + F.get(new, F.lit(1)) - inside
+        written = F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), day + moved_by), pattern)
+        return F.when(day.between(-4 * DAYS, 20 * DAYS - 1), written)
 
     return F.coalesce(*map(moved, DATE_FORMATS))
 
@@ -111,9 +132,9 @@ def pseudonym(found: Column, key: str) -> Column:
         F.when(found.contains("@"), email_pseudonym(found, key))
         .when(is_a(DATE), date_pseudonym(found, key))
         .when(is_a(IPV4), address_pseudonym(found, key))
-        .when(is_a(SSN), with_characters_permuted(found, key))
-        .when(is_a(CARD), F.coalesce(card_pseudonym(found, key), F.when(is_a(PHONE), with_characters_permuted(found, key))))
-        .otherwise(with_characters_permuted(found, key))
+        .when(is_a(SSN), number_pseudonym(found, key))
+        .when(is_a(CARD), F.coalesce(card_pseudonym(found, key), F.when(is_a(PHONE), number_pseudonym(found, key))))
+        .otherwise(number_pseudonym(found, key))
     )
     return F.coalesce(new, found)
 

@@ -1,19 +1,19 @@
 """A uniform shuffle into shards of exact sizes, by a hypergeometric communication matrix.
 
-How many rows go from each input partition to each block of a shard is drawn
+How many rows go from each input file to each block of a shard is drawn
 exactly as a uniform permutation of the whole table would have it. Then every
 task permutes its own rows and deals them out by its row of the matrix, Spark
 exchanges them, and every block is permuted again. Only row numbers pass
 through Python; the rows themselves stay in Spark.
 
-Each task draws its row of the matrix by itself: it halves the partitions again
+Each task draws its row of the matrix by itself: it halves the files again
 and again, with a seed for each half, and so needs memory for one row only.
 
 Shard sizes differ by one row at most. The same seed and the same stored table
-give the same shards. Every row gets exactly one place, whatever it holds:
-null or repeated ids and texts make no difference. The table must be read from
-storage, so that its partitions hold the same rows each time; a task that finds
-more rows than were counted fails. NumPy draws from up to 10^9 rows.
+give the same shards, however Spark splits the files. Every row gets exactly
+one place, whatever it holds: null or repeated ids and texts make no
+difference, and an empty table gives no rows. The table must be read from
+Parquet files, which number their rows.
 """
 
 from __future__ import annotations
@@ -36,15 +36,44 @@ def even_sizes(total: int, parts: int) -> np.ndarray:
     return total // parts + (np.arange(parts) < total % parts).astype(np.int64)
 
 
-def matrix_row(partition: int, rows: np.ndarray, blocks: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows that a partition sends to each block, and those that all partitions before it send there."""
+def drawn_at_random(random: np.random.Generator, good: np.ndarray, others: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """How many good items are among n drawn from good and other ones; element by element, for any numbers.
+
+    Each item is drawn by itself with a probability that gives about n. What
+    is missing is then drawn from the rest in the same way, and what is too much
+    is put back, until the number is right. All items are treated alike
+    throughout, so every choice of n is equally likely.
+    """
+    drawn, drawn_others = np.zeros_like(good), np.zeros_like(good)
+    while (missing := n - drawn - drawn_others).any():
+        more = missing > 0
+        pool, pool_others = np.where(more, good - drawn, drawn), np.where(more, others - drawn_others, drawn_others)
+        share = np.abs(missing) / np.maximum(pool + pool_others, 1)
+        drawn = drawn + np.sign(missing) * random.binomial(pool, share)
+        drawn_others = drawn_others + np.sign(missing) * random.binomial(pool_others, share)
+    return drawn
+
+
+def dealt_at_random(random: np.random.Generator, blocks: np.ndarray, n: int) -> np.ndarray:
+    """How many of n items drawn from all blocks come from each; drawn for halves of the blocks, then for their halves."""
+    levels = [np.pad(blocks, (0, (1 << (len(blocks) - 1).bit_length()) - len(blocks)))]
+    while len(levels[-1]) > 1:
+        levels.append(levels[-1].reshape(-1, 2).sum(1))
+    counts = np.array([n])
+    for level in reversed(levels[:-1]):
+        left = drawn_at_random(random, level[::2], level[1::2], counts)
+        counts = np.stack([left, counts - left], 1).ravel()
+    return counts[: len(blocks)]
+
+
+def matrix_row(file: int, rows: np.ndarray, blocks: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows that a file sends to each block, and those that all files before it send there."""
     sent, before = blocks, np.zeros_like(blocks)
     begin, end = 0, len(rows)
     while end - begin > 1:
         middle = (begin + end) // 2
-        draw = np.random.default_rng([seed, begin, end])
-        left = draw.multivariate_hypergeometric(sent, int(rows[begin:middle].sum()), method="marginals")
-        if partition < middle:
+        left = dealt_at_random(np.random.default_rng([seed, begin, end]), sent, int(rows[begin:middle].sum()))
+        if file < middle:
             sent, end = left, middle
         else:
             sent, before, begin = sent - left, before + left, middle
@@ -52,39 +81,37 @@ def matrix_row(partition: int, rows: np.ndarray, blocks: np.ndarray, seed: int)
 
 
 @lru_cache(maxsize=2)
-def partition_places(partition: int, rows: bytes, blocks: bytes, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each row of a partition, its block and a place there that no other row has."""
+def file_places(file: int, rows: bytes, blocks: bytes, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each row of a file, its block and a place there that no other row has."""
     counts = np.frombuffer(rows, np.int64)
-    sent, before = matrix_row(partition, counts, np.frombuffer(blocks, np.int64), seed)
+    sent, before = matrix_row(file, counts, np.frombuffer(blocks, np.int64), seed)
     block = np.repeat(np.arange(len(sent)), sent)
     place = np.arange(len(block)) + np.repeat(before - np.cumsum(sent) + sent, sent)
-    order = np.random.default_rng([seed, partition]).permutation(len(block))
+    order = np.random.default_rng([seed, file]).permutation(len(block))
     return block[order], place[order]
 
 
 def shuffled_into_shards(docs: DataFrame, shards: int, seed: int = 0, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The rows of a stored table as `row`, each with its `shard` and its `slot` there, from 0 without gaps."""
-    counted = docs.groupBy(F.spark_partition_id().alias("partition")).count().collect()
-    rows = np.zeros(max((r["partition"] for r in counted), default=0) + 1, np.int64)
-    for r in counted:
-        rows[r["partition"]] = r["count"]
+    path = F.col("_metadata.file_path")
+    counted = docs.groupBy(path.alias("path")).count().orderBy("path").collect()
+    files = {r["path"]: i for i, r in enumerate(counted)}
+    rows = np.array([r["count"] for r in counted], np.int64)
     shard_rows = even_sizes(int(rows.sum()), shards)
     per_shard = max(1, -(-int(shard_rows[0]) // block_rows))
     blocks = np.concatenate([even_sizes(n, per_shard) for n in shard_rows])
     rows_bytes, blocks_bytes = rows.tobytes(), blocks.tobytes()
 
     @F.arrow_udf(PLACE)
-    def place(numbers: pa.Array) -> pa.Array:
-        numbers = numbers.to_numpy()
+    def place(paths: pa.Array, numbers: pa.Array) -> pa.Array:
+        numbers, paths = numbers.to_numpy(), paths.dictionary_encode()
         block, inside = np.empty_like(numbers), np.empty_like(numbers)
-        for partition in np.unique(numbers >> 33):
-            own = numbers >> 33 == partition
-            places = partition_places(int(partition), rows_bytes, blocks_bytes, seed)
-            block[own], inside[own] = (p[numbers[own] & ((1 << 33) - 1)] for p in places)
+        for i, name in enumerate(paths.dictionary.to_pylist()):
+            own = paths.indices.to_numpy() == i
+            block[own], inside[own] = (p[numbers[own]] for p in file_places(files[name], rows_bytes, blocks_bytes, seed))
         return pa.StructArray.from_arrays([pa.array(block), pa.array(inside)], ["block", "place"])
 
-    # monotonically_increasing_id() has the partition above bit 33 and the row's number below it.
-    dealt = docs.select(F.struct("*").alias("row"), place(F.monotonically_increasing_id()).alias("to"))
+    dealt = docs.select(F.struct(*map(docs.__getitem__, docs.columns)).alias("row"), place(path, F.col("_metadata.row_index")).alias("to"))
     again = Window.partitionBy("block").orderBy(F.xxhash64(F.lit(seed), "block", "place"), "place")
     shard = F.floor(F.col("block") / per_shard)
     return dealt.select("row", "to.*").select(

@@ -22,12 +22,13 @@ import numpy as np
 END = 10  # a line feed; pre-tokens hold no white space
 WORD_END = "</w>"
 CHUNK = 128
+SHORT_HEAD = 12
 #: Rounds in which the state maps of chunks inside long pre-tokens are tabulated.
 MAP_ROUNDS = 6
 #: Share of the states that may stay when the table is full.
 MOST_KEPT = 0.9
 #: Limit of a compiled table, and about what Python's objects for a state and for a remembered pair of tokens take.
-TABLE_BYTES, STATE_BYTES, KEPT_BYTES = 112 << 20, 300, 180
+TABLE_BYTES, STATE_BYTES, KEPT_BYTES = 176 << 20, 300, 180
 #: The compiled table doubles until it grows by so many states at a time.
 MOST_NEW_ROWS = 16_384
 
@@ -221,8 +222,13 @@ class TokenCounter:
         starts = np.concatenate([[0], left[:-1]])
         if len(inner := np.flatnonzero(~is_end.any(1))):
             self.start_inner_chunks(chunks, starts, inner)
-        heads = np.where(in_head, chunks, END)[:, : head.max(initial=1)].astype(np.uint8)
-        emitted[:, : heads.shape[1]] += self.run(heads, starts)[1]
+        heads = np.where(in_head, chunks, END).astype(np.uint8)
+        self.held = [starts]
+        is_short = head[:, 0] <= SHORT_HEAD
+        for rows in np.flatnonzero(is_short), np.flatnonzero(~is_short):  # so that few long ones don't hold up the rest
+            width = head[rows].max(initial=0)
+            emitted[rows, :width] += self.run(heads[rows, :width], starts[rows])[1]
+        self.held = []
         return emitted.ravel()[: len(stream)]
 
     def start_inner_chunks(self, chunks: np.ndarray, starts: np.ndarray, inner: np.ndarray) -> None:
@@ -288,7 +294,10 @@ class TokenReader(TokenCounter):
         self.outputs[int(to == 0)][to or state] = self.tokens[token] + 1 if token else 0
 
     def output(self, states: np.ndarray, columns: np.ndarray, reached: np.ndarray) -> np.ndarray:
-        return np.where(reached == 0, self.outputs[1][states], self.outputs[0][reached])
+        found = self.outputs[0][reached]
+        at_end = np.flatnonzero(reached == 0)
+        found[at_end] = self.outputs[1][states[at_end]]
+        return found
 
     def read(self, stream: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The token ids, and for each byte whether a token ends there (END belongs to the last token before it)."""

@@ -49,6 +49,7 @@ class RadixTrie:
             else:
                 shared = common_length(key, at, child.label)
                 fork = node.children[key[at]] = Node(child.label[:shared])
+                self.size += 200
                 child.label = child.label[shared:]
                 fork.children[child.label[0]] = child
                 child, at = fork, at + shared

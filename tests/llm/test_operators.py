@@ -263,6 +263,11 @@ def test_trie_keeps_distinct_strings():
     early = list(trie.take(ord("a")))
     assert sorted(early) == [(b"a", (-1,), 1), (b"ab", (-6,), 2), (b"abc", (-3,), 1), (b"abd", (-5,), 1)]
     assert sorted(trie.take()) == [(b"", (-7,), 2), (b"b", (-4,), 1), (b"xyz", (-8,), 1)]
+    for key in keys:
+        trie.add(key, (0,))
+    for first in b"abx":
+        assert list(trie.take(first))
+    assert trie.size == 0
 
 
 @pytest.mark.parametrize("empty", [False, True])

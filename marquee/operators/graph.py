@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.joins import join_spread
 from marquee.sources import scratch
 
 
@@ -49,8 +50,8 @@ def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: in
 
 def _jump(labels: DataFrame, node: str) -> DataFrame:
     """Replace each node's label by the smaller of it and its label's label."""
-    via = labels.select(F.col(node).alias("_via"), F.col("label").alias("_next"))
-    hop = labels.join(via, labels["label"] == via["_via"], "left")
+    via = labels.select(F.col(node).alias("label"), F.col("label").alias("_next"))
+    hop = join_spread(labels, via, "label", "left")  # most nodes may share one label
     return hop.select(node, F.least("label", F.coalesce("_next", "label")).alias("label"))
 
 
@@ -59,6 +60,6 @@ def component_sizes(left_label: DataFrame, right_label: DataFrame, left: str, ri
     lefts = left_label.groupBy("label").agg(F.count(F.lit(1)).alias("n_left"))
     rights = right_label.groupBy("label").agg(F.count(F.lit(1)).alias("n_right"))
     sizes = lefts.join(rights, "label", "left")
-    return left_label.join(sizes, "label").select(
+    return join_spread(left_label, sizes, "label").select(
         left, F.col("label").alias("component"), "n_left", F.coalesce("n_right", F.lit(0)).alias("n_right")
     )

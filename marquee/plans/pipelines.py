@@ -10,7 +10,7 @@ replaces any partial files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.records import (
@@ -25,9 +25,11 @@ from marquee.plans.analyses import genre_movie_counts, top_rated_movies, user_ra
 from marquee.plans.reports import current_users
 from marquee.plans.sql import (
     CHECKED_INCOMING,
+    INT_TEXT,
     PARSED_MOVIES,
     PARSED_RATING_POSITIONS,
     PARSED_USERS,
+    WS,
     with_views,
 )
 from marquee.sources import batches, landing, scratch
@@ -136,6 +138,7 @@ def valid_incoming(lines: DataFrame) -> DataFrame:
 
 INGESTED_COLUMNS = ["file_name", "line_no", "UserID", "MovieID", "Ratings", "Timestamp"]
 QUARANTINE_COLUMNS = ["file_name", "line_no", "line", "reason"]
+ISO_MOMENT = r"^[ \t\r]*([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2})[ \t\r]*\z"
 
 
 def ingest_incoming_ratings(spark: SparkSession, lines: DataFrame, root: str, batch: str | int | None = None) -> None:
@@ -162,9 +165,40 @@ def ingested_ratings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The invalid lines landed so far, with the first reason each failed."""
+    """The invalid lines landed so far and not recovered, with the first reason each failed."""
     rows = batches.read_batches(spark, root).where("reason IS NOT NULL")
-    return rows.select(*QUARANTINE_COLUMNS).dropDuplicates(["file_name", "line_no"])
+    lines = rows.select(*QUARANTINE_COLUMNS).dropDuplicates(["file_name", "line_no"])
+    return lines.join(recovered_ratings(spark, root), ["file_name", "line_no"], "left_anti")
+
+
+def recovered_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """The ratings that came from repaired lines: they alone keep their line without a reason against it."""
+    rows = batches.read_batches(spark, root).where("reason IS NULL AND line IS NOT NULL")
+    return rows.select(*INGESTED_COLUMNS).dropDuplicates(["file_name", "line_no"])
+
+
+def repaired_line(line: Column) -> Column:
+    """A rating line with the repairs whose meaning is certain; its fields after the fourth are left out.
+
+    Commas part the fields of a line without ``::``, and a date and time in the
+    fourth field, taken as UTC, becomes seconds since 1970.
+    """
+    parts = F.when(line.contains("::"), split_literal(line, "::", 5)).otherwise(split_literal(line, ",", 5))
+    moment = F.regexp_extract(F.get(parts, 3), ISO_MOMENT, 1)
+    seconds = F.unix_seconds(F.when(moment != "", F.concat(moment, F.lit("Z"))).try_cast("timestamp"))
+    return F.concat_ws("::", F.slice(parts, 1, 3), F.coalesce(seconds.cast("string"), F.get(parts, 3)))
+
+
+def replay_quarantined_ratings(spark: SparkSession, root: str) -> None:
+    """Add the ratings of quarantined lines that are valid once repaired; the others stay in quarantine.
+
+    The recovered ratings are one new batch, which also takes their lines out
+    of the quarantine. A second replay finds none of them there.
+    """
+    lines = quarantined_lines(spark, root)
+    repaired = lines.withColumn("repaired", repaired_line(F.col("line"))).where(rating_line_reason("repaired").isNull())
+    fields = [c.alias(name) for name, c in valid_rating_fields("repaired").items()]
+    batches.write_batch(repaired.select("file_name", "line_no", *fields, "line", F.lit(None).cast("string").alias("reason")), root)
 
 
 def quarantine_summary(lines: DataFrame) -> DataFrame:
@@ -293,6 +327,15 @@ def run_ingest_incoming_ratings(spark: SparkSession, data_dir: str) -> DataFrame
     return ingested_ratings(spark, root)
 
 
+def run_replay_quarantined_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the incoming feed and replay its quarantine twice; the second replay adds nothing."""
+    root = scratch.new_folder(spark, "incoming-ratings")
+    ingest_incoming_ratings(spark, landing.incoming_rating_lines(spark, data_dir), root)
+    replay_quarantined_ratings(spark, root)
+    replay_quarantined_ratings(spark, root)
+    return recovered_ratings(spark, root)
+
+
 def run_incoming_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine_summary(landing.incoming_rating_lines(spark, data_dir))
 
@@ -369,3 +412,21 @@ QUARANTINE_SUMMARY_SQL = with_views(
     "SELECT file_name, reason, count(*) AS n_lines FROM checked WHERE reason IS NOT NULL GROUP BY 1, 2",
     checked=CHECKED_INCOMING,
 )
+
+RECOVERED_RATINGS_SQL = with_views(
+    f"""
+SELECT file_name, line_no, CAST(u AS INTEGER) AS UserID, CAST(m AS INTEGER) AS MovieID, CAST(r AS INTEGER) AS Ratings, t AS Timestamp
+FROM (SELECT file_name, line_no,
+             CASE WHEN regexp_full_match(f[1], {INT_TEXT}) THEN TRY_CAST(trim(f[1], {WS}) AS BIGINT) END AS u,
+             CASE WHEN regexp_full_match(f[2], {INT_TEXT}) THEN TRY_CAST(trim(f[2], {WS}) AS BIGINT) END AS m,
+             CASE WHEN regexp_full_match(f[3], {INT_TEXT}) THEN TRY_CAST(trim(f[3], {WS}) AS BIGINT) END AS r,
+             CASE WHEN regexp_full_match(f[4], {INT_TEXT}) THEN TRY_CAST(trim(f[4], {WS}) AS BIGINT)
+                  WHEN regexp_full_match(f[4], '[ \\t\\r]*\\d{{4}}-\\d\\d-\\d\\dT\\d\\d:\\d\\d:\\d\\d[ \\t\\r]*')
+                  THEN CAST(epoch(TRY_CAST(trim(f[4], {WS}) AS TIMESTAMP)) AS BIGINT) END AS t
+      FROM fields)
+WHERE u BETWEEN 1 AND 2147483647 AND m BETWEEN 1 AND 2147483647 AND r BETWEEN 1 AND 5 AND t IS NOT NULL
+""",
+    checked=CHECKED_INCOMING,
+    fields="""SELECT file_name, line_no, string_split(line, CASE WHEN contains(line, '::') THEN '::' ELSE ',' END) AS f
+              FROM checked WHERE reason IS NOT NULL""",
+)

@@ -16,6 +16,7 @@ alone. Ids may be null or repeat; each row is packed for itself.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from functools import cache
@@ -23,13 +24,14 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.memory import releasing_at_end
 from marquee.llm.token_counts import BLOCK_CHARS, blocks, byte_stream, library, needs_library, normalized
-from marquee.llm.transducer import TokenReader
+from marquee.llm.transducer import END, WORD_END, byte_symbols
 
 SEQUENCE_TOKENS = 4096
 #: Tokens that are packed together.
@@ -37,9 +39,21 @@ POOL_TOKENS = 1_000_000
 
 
 @cache
-def reader(path: str) -> TokenReader:
-    """One compiled tokenizer for each worker process."""
-    return TokenReader(path)
+def encoder(path: str) -> tiktoken.Encoding:
+    """The tokenizer for texts cut into pre-tokens; END behind each of them stands for the vocabulary's mark of a word's end.
+
+    Token ids are numbered in the order of merges, so they serve as the ranks too.
+    """
+    with open(path, encoding="utf-8") as file:
+        model = json.load(file)
+    own = {symbol: byte for byte, symbol in enumerate(byte_symbols())}
+    added = {token["content"] for token in model["added_tokens"]}
+    ranks = {}
+    for token, i in model["model"]["vocab"].items():
+        if token not in added:
+            body = token.removesuffix(WORD_END)
+            ranks[bytes(map(own.get, body)) + bytes([END]) * (body != token)] = i
+    return tiktoken.Encoding("words", pat_str=r"[^\n]+\n", mergeable_ranks=ranks, special_tokens={})
 
 
 def token_ids(texts: list[str | None], path: str) -> list[bytes]:
@@ -51,12 +65,10 @@ def token_ids(texts: list[str | None], path: str) -> list[bytes]:
     plain = (normalized("" if i in special else text or "") for i, text in enumerate(texts))
     for rows, text in blocks(plain):
         stream, bounds = byte_stream(rows, text)
-        if len(stream):
-            ids, ends = reader(path).read(stream)
-            data = ids.astype("<u4").tobytes()
-            cuts = (np.append(0, np.cumsum(ends))[bounds] * 4).tolist()
-            for (row, _), begin, end in zip(rows, cuts, cuts[1:]):
-                found[row].append(data[begin:end])
+        data, cuts = stream.tobytes(), bounds.tolist()
+        for (row, _), begin, end in zip(rows, cuts, cuts[1:]):
+            ids = encoder(path).encode_to_numpy(data[begin:end].decode(), disallowed_special=())
+            found[row].append(ids.astype("<u4").tobytes())
     return [b"".join(parts) for parts in found]
 
 

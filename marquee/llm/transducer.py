@@ -7,10 +7,6 @@ from, the last token there and how many tokens ago that was. Each transition
 carries the change in the number of tokens; it may be negative, since a byte
 can merge earlier tokens. Transitions are compiled when a text first takes
 them.
-
-TokenReader's transitions carry the last token itself. What stands before that
-token is tokenized as if the text ended there, so walking back from the end of
-a pre-token gives all its tokens.
 """
 
 from __future__ import annotations
@@ -272,42 +268,3 @@ class TokenCounter:
                 state = self.run(chunks[chunk : chunk + 1], starts[chunk : chunk + 1])[0][0]
             starts[chunk + 1 : chunk + 2] = state
         self.held = []
-
-
-
-class TokenReader(TokenCounter):
-    """Reads the token ids of byte streams. Each byte emits 1 + the id of the last token up to it.
-
-    That is known from the state reached, or at END from the state left.
-    """
-
-    def __init__(self, path: str, table_bytes: int = TABLE_BYTES):
-        super().__init__(path, table_bytes)
-        self.steps = np.zeros(max(self.tokens.values()) + 2, np.int64)
-        for token, i in self.tokens.items():
-            self.steps[i + 1] = len(token.removesuffix(WORD_END)) + token.endswith(WORD_END)
-
-    def output_tables(self, rows: int) -> list[np.ndarray]:
-        return [np.zeros(rows, np.int32), np.zeros(rows, np.int32)]
-
-    def add_output(self, state: int, column: int, to: int, change: int, token: str) -> None:
-        self.outputs[int(to == 0)][to or state] = self.tokens[token] + 1 if token else 0
-
-    def output(self, states: np.ndarray, columns: np.ndarray, reached: np.ndarray) -> np.ndarray:
-        found = self.outputs[0][reached]
-        at_end = np.flatnonzero(reached == 0)
-        found[at_end] = self.outputs[1][states[at_end]]
-        return found
-
-    def read(self, stream: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The token ids, and for each byte whether a token ends there (END belongs to the last token before it)."""
-        last = self.emissions(stream)
-        is_end = stream == END
-        ends = np.zeros(len(stream), bool)
-        at = np.flatnonzero(is_end & (last > 0))
-        while len(at):
-            ends[at] = True
-            at = at - self.steps[last[at]]
-            at = at[at >= 0]
-            at = at[~is_end[at]]
-        return last[ends] - 1, ends

@@ -18,7 +18,7 @@ from marquee.llm import repeated_passages as passages
 from marquee.llm import sorted_runs, token_alignment
 from marquee.llm.packing import token_ids
 from marquee.llm.token_counts import run_token_counts
-from marquee.llm.transducer import TokenCounter, TokenReader
+from marquee.llm.transducer import TokenCounter
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 PATHS = [os.path.join(TOKENIZERS, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
@@ -143,18 +143,15 @@ def test_token_counts_have_sizes_and_limits(spark, texts):
     assert sorted(map(repr, map(tuple, run_token_counts(spark, texts).collect()))) == sorted(map(repr, expected))
 
 
-@pytest.mark.parametrize("kind", [TokenCounter, TokenReader])
-def test_long_words_stay_within_the_table(kind):
-    library, compiled = Tokenizer.from_file(WORD_BPE), kind(WORD_BPE, table_bytes=4 << 20)
+def test_long_words_stay_within_the_table():
+    library, compiled = Tokenizer.from_file(WORD_BPE), TokenCounter(WORD_BPE, table_bytes=4 << 20)
     letters = "".join(random.Random(7).choices("abcdefghijklmnopqrstuvwxyz", k=60_000))
     largest = 0
     for word in ("a" * 5000, "ab" * 3000, letters, "the" * 2000):
         ids = library.encode(word, add_special_tokens=False).ids
         stream = np.frombuffer(word.encode() + b"\n", np.uint8)
-        if kind is TokenReader:
-            assert compiled.read(stream)[0].tolist() == ids
-        else:
-            assert compiled.emissions(stream).sum() == len(ids)
+        assert np.frombuffer(token_ids([word], WORD_BPE)[0], "<u4").tolist() == ids
+        assert compiled.emissions(stream).sum() == len(ids)
         largest = max(largest, compiled.next.nbytes)
     assert largest < 16 << 20
 

@@ -20,7 +20,8 @@ hides a pair is rarer still.
 
 Defined results: rows that share an id count as one document in the choice of
 the smallest id; a row without an id takes part and can't be a group's name.
-Dropping near duplicates goes by id, so rows without one stay.
+Near duplicates are dropped by id and text, so of rows that share an id only
+those go that are near copies; rows without an id stay.
 """
 
 from __future__ import annotations
@@ -238,14 +239,14 @@ def open_links(buckets: DataFrame, sets: DataFrame, labels: DataFrame, threshold
 def near_duplicate_groups(
     docs: DataFrame, percent: int = 80, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """One row per document: its id, `n_shingles`, `component_id` and `kept`.
+    """One row per document: its id, `n_shingles`, `component_id`, `kept` and `text_hash`.
 
     Documents are linked at a Jaccard similarity of `percent` / 100 or more.
     `component_id` is the smallest id that links reach, and `kept` marks it.
     """
     shared_root(docs.sparkSession)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    sketches = texts.select("id", sketch("text").alias("s")).select("id", "s.*").checkpoint()
+    sketches = texts.select("id", F.xxhash64("text").alias("text_hash"), sketch("text").alias("s")).select("id", "text_hash", "s.*").checkpoint()
     one_each = [F.min("id").alias("id"), F.first("minima").alias("minima")]
     nodes = sketches.where("node IS NOT NULL").groupBy("node").agg(*one_each).checkpoint()
 
@@ -284,6 +285,7 @@ def near_duplicate_groups(
             "n_shingles",
             "component_id",
             F.col("id").eqNullSafe(F.col("component_id")).alias("kept"),
+            "text_hash",
         )
     )
 
@@ -293,9 +295,10 @@ def without_near_duplicates(
 ) -> DataFrame:
     """The documents without near duplicates, in their own columns: the smallest id of each group stays."""
     groups = near_duplicate_groups(docs, percent, id_column, text_column)
-    dropped = groups.where("NOT kept").select(F.col(id_column).alias("dropped_id"))
-    rows = docs.select(F.struct("*").alias("row"))
-    return rows.join(dropped, F.col(f"row.{id_column}") == F.col("dropped_id"), "left_anti").select("row.*")
+    dropped = groups.where("NOT kept").select(F.col(id_column).alias("dropped_id"), "text_hash")
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64(text_column).alias("own_hash"))
+    is_dropped = (F.col(f"row.{id_column}") == F.col("dropped_id")) & (F.col("own_hash") == F.col("text_hash"))
+    return rows.join(dropped, is_dropped, "left_anti").select("row.*")
 
 
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

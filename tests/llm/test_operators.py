@@ -96,6 +96,12 @@ def test_near_duplicate_groups_equal_brute_force(spark, percent):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in rows)
 
 
+def test_rows_with_a_repeated_id_are_dropped_by_their_own_text(spark):
+    rows = [(1, " ".join(sentence(30, 90))), (2, " ".join([*sentence(30, 90), "end"])), (2, " ".join(sentence(31, 90))), (None, " ".join(sentence(30, 90)))]
+    kept = near.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, [rows[0], *rows[2:]]))
+
+
 def test_benchmark_hits_equal_brute_force(spark):
     items = [("b1", " ".join(sentence(20, 40))), ("a2", "Tiny item here"), (None, None), ("c3", " ".join(sentence(21, 13))), ("e", "")]
     w = sentence(20, 40)

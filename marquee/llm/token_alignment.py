@@ -25,7 +25,6 @@ from __future__ import annotations
 
 import json
 import os
-from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -44,6 +43,8 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 SPACE_MARK = "▁"
 #: Half of the windows that are remembered at once, and the most tokens that one of them has.
 REMEMBERED, WINDOW_TOKENS = 100_000, 24
+#: Windows that are looked up together.
+BLOCK_WINDOWS = 50_000
 #: Texts that are aligned together have about so many bytes.
 BLOCK_BYTES = 1 << 20
 
@@ -63,13 +64,15 @@ class Aligner:
         for token, i in ranks.items():
             self.bytes_a[i] = token
         self.bytes_b = [self.piece_bytes(i) for i in range(self.b.get_piece_size())]
-        self.lengths_a, self.lengths_b = ([len(t) for t in tokens] for tokens in (self.bytes_a, self.bytes_b))
-        self.sizes_a, self.sizes_b = np.array(self.lengths_a), np.array(self.lengths_b)
+        self.sizes_a, self.sizes_b = (np.array(list(map(len, tokens))) for tokens in (self.bytes_a, self.bytes_b))
+        self.all_bytes_b = np.frombuffer(b"".join(self.bytes_b), np.uint8)
+        self.starts_b = np.cumsum(self.sizes_b) - self.sizes_b
         self.spaced_a, self.spaced_b = (np.array([t[:1] == b" " for t in tokens]) for tokens in (self.bytes_a, self.bytes_b))
         self.windows: dict[tuple[bytes, bytes], tuple[str, bytes]] = {}
         self.older = self.windows
+        self.written = [f"{i}{mark}" for i in range(max(len(self.bytes_a), len(self.bytes_b))) for mark in ",|;"]
+        self.written_sizes = np.array(list(map(len, self.written)))
         self.pairs = self.possible_pairs(ranks)
-        self.places = {pair: place for place, pair in enumerate(self.pairs.tolist())}
 
     def piece_bytes(self, i: int) -> bytes:
         piece = self.b.id_to_piece(i)
@@ -87,52 +90,69 @@ class Aligner:
         pairs |= {(ranks[t[k:]] << 32) + b for t, ids in by_bytes.items() for k in range(1, len(t)) if t[k:] in ranks for b in ids}
         return np.array(sorted(pairs))
 
-    def aligned(self, a: list[int], b: list[int]) -> tuple[str, bytes]:
-        """The groups of a window as text, and its links as places in `pairs`."""
-        sizes_a, sizes_b, places = self.lengths_a, self.lengths_b, self.places
-        groups, links = [], array("i")
-        j = first_a = first_b = end_a = end_b = 0
-        for i, token in enumerate(a, 1):
-            end_a += sizes_a[token]
-            while end_b < end_a:
-                end_b += sizes_b[b[j]]
-                j += 1
-            if end_a == end_b:
-                if i - first_a == 1 == j - first_b:
-                    groups.append(f"{token}|{b[first_b]}")
-                else:
-                    groups.append(",".join(map(str, a[first_a:i])) + "|" + ",".join(map(str, b[first_b:j])))
-                links.append(places[(token << 32) + b[j - 1]])
-                first_a, first_b = i, j
-        return ";".join(groups), links.tobytes()
-
-    def new_window(self, key: tuple[bytes, bytes]) -> tuple[str, bytes]:
-        """Align a window that isn't among the latest, and remember it if it is short.
-
-        `key` has the ids as 32-bit integers. When enough new windows have
-        come, only those seen since the last such moment stay.
+    def aligned(self, keys: list[tuple[bytes, bytes]]) -> list[tuple[str, bytes]]:
+        """The groups of each window as text, and its links as places in `pairs`.
+
+        Both sides of a window have the same bytes, so all are aligned as one text.
+        """
+        a, b = (np.frombuffer(b"".join(key[side] for key in keys), np.int32) for side in (0, 1))
+        ends_a, ends_b = np.cumsum(self.sizes_a[a]), np.cumsum(self.sizes_b[b])
+        shared = np.zeros(int(ends_a[-1]) + 1, np.int8)
+        shared[ends_a] += 1
+        shared[ends_b] += 1
+        last_a, last_b = shared[ends_a] == 2, shared[ends_b] == 2
+        links = np.searchsorted(self.pairs, (a[last_a].astype(np.int64) << 32) + b[last_b]).astype("<i4").tobytes()
+        # Each group's tokens of A stand before its tokens of B; `written` has every id with each mark that may follow.
+        before_a = np.append(0, np.flatnonzero(last_b) + 1)[np.cumsum(last_a) - last_a]
+        before_b = (np.flatnonzero(last_a) + 1)[np.cumsum(last_b) - last_b]
+        order = np.empty(len(a) + len(b), np.int64)
+        order[np.arange(len(a)) + before_a] = 3 * a + last_a
+        order[np.arange(len(b)) + before_b] = 3 * b + 2 * last_b
+        text = "".join(map(self.written.__getitem__, order.tolist()))
+        tokens_a, tokens_b = (np.cumsum([len(key[side]) // 4 for key in keys]) for side in (0, 1))
+        chars = np.cumsum(self.written_sizes[order])[tokens_a + tokens_b - 1].tolist()
+        cuts = (4 * np.cumsum(last_a)[tokens_a - 1]).tolist()
+        return [(text[i : j - 1], links[k:m]) for i, j, k, m in zip([0, *chars], chars, [0, *cuts], cuts)]
+
+    def look_up(self, keys: list[tuple[bytes, bytes]]) -> list[tuple[str, bytes]]:
+        """The alignments of windows, given their ids as 32-bit integers. New ones are remembered if they are short.
+
+        When enough new windows have come, only those seen since the last such moment stay.
         """
-        known = self.older.get(key) or self.aligned(*(array("i", ids).tolist() for ids in key))
-        if sum(map(len, key)) <= 4 * WINDOW_TOKENS:
-            if len(self.windows) >= REMEMBERED:
-                self.windows, self.older = {}, self.windows
-            self.windows[key] = known
-        return known
-
-    def tokens(self, text: str | None) -> tuple[list[int], list[int]]:
-        """The ids of both tokenizers; none if B doesn't spell out the text."""
-        if not text:
-            return [], []
-        spaced, b = " " + text, self.b.encode(text)
-        if b"".join(map(self.bytes_b.__getitem__, b)) != spaced.encode():
-            return [], []
-        return self.a.encode_ordinary(spaced), b  # byte-level tokens spell out any text
+        found = list(map(self.windows.get, keys))
+        missing = {key for key, known in zip(keys, found) if known is None}
+        if not missing:
+            return found
+        new = [key for key in missing if key not in self.older]
+        known = {key: self.older[key] for key in missing.difference(new)}
+        known.update(zip(new, self.aligned(new) if new else ()))
+        if len(self.windows) >= REMEMBERED:
+            self.windows, self.older = {}, self.windows
+        self.windows.update((key, own) for key, own in known.items() if len(key[0]) + len(key[1]) <= 4 * WINDOW_TOKENS)
+        return [own or known[key] for key, own in zip(keys, found)]
+
+    def spelled(self, b: np.ndarray) -> np.ndarray:
+        """The bytes of tokens of B, one after the other."""
+        sizes = self.sizes_b[b]
+        shift = self.starts_b[b] - np.cumsum(sizes) + sizes
+        return self.all_bytes_b[np.repeat(shift, sizes) + np.arange(sizes.sum())]
+
+    def tokens(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of both tokenizers for all texts, and how many each text has. It has none if B doesn't spell it out."""
+        own_b = [np.array(self.b.encode(text or ""), np.int32) for text in texts]
+        b = np.concatenate(own_b)
+        n_b = np.array([len(own) for own in own_b])
+        data = self.spelled(b).tobytes()
+        ends = np.append(0, np.cumsum(self.sizes_b[b]))[np.cumsum(n_b)].tolist()
+        is_exact = np.array([bool(t) and data[i:j] == f" {t}".encode() for t, i, j in zip(texts, [0, *ends], ends)])
+        # Byte-level tokens spell out any text.
+        own_a = [self.a.encode_to_numpy(f" {t}", disallowed_special=()) if ok else np.empty(0, np.uint32) for t, ok in zip(texts, is_exact)]
+        return np.concatenate(own_a).astype(np.int32), b[np.repeat(is_exact, n_b)], np.array([len(own) for own in own_a]), n_b * is_exact
 
     def align(self, texts: list[str | None]) -> Iterator[tuple[int, int, str, bytes]]:
         """For each text: tokens of A, tokens of B, groups, links."""
-        ids = [self.tokens(text) for text in texts]
-        a, b = (np.array([i for own in ids for i in own[side]], np.int32) for side in (0, 1))
-        bounds_a, bounds_b = (np.cumsum([0, *(len(own[side]) for own in ids)]) for side in (0, 1))
+        a, b, n_a, n_b = self.tokens(texts)
+        bounds_a, bounds_b = np.append(0, np.cumsum(n_a)), np.append(0, np.cumsum(n_b))
         starts_a = np.append(0, np.cumsum(self.sizes_a[a]))
         starts_b = np.append(0, np.cumsum(self.sizes_b[b]))
         # Anchors: bytes where both tokenizers begin a token with a space. A text begins with one.
@@ -143,12 +163,13 @@ class Aligner:
         cuts_b = np.append(np.flatnonzero(anchors[starts_b[:-1]] == 2), len(b))
         firsts = np.searchsorted(cuts_a, bounds_a)
         data_a, data_b, windows_a, windows_b = a.tobytes(), b.tobytes(), (4 * cuts_a).tolist(), (4 * cuts_b).tolist()
-        for text, (first, last) in enumerate(zip(firsts.tolist(), firsts[1:].tolist())):
-            own_a, own_b = windows_a[first : last + 1], windows_b[first : last + 1]
-            keys = [(data_a[i:j], data_b[k:m]) for i, j, k, m in zip(own_a, own_a[1:], own_b, own_b[1:])]
-            found = [self.windows.get(key) or self.new_window(key) for key in keys]
-            sizes = int(bounds_a[text + 1] - bounds_a[text]), int(bounds_b[text + 1] - bounds_b[text])
-            yield *sizes, ";".join(groups for groups, _ in found), b"".join(links for _, links in found)
+        found = []
+        for i in range(0, len(cuts_a) - 1, BLOCK_WINDOWS):
+            own_a, own_b = windows_a[i : i + BLOCK_WINDOWS + 1], windows_b[i : i + BLOCK_WINDOWS + 1]
+            found += self.look_up([(data_a[i:j], data_b[k:m]) for i, j, k, m in zip(own_a, own_a[1:], own_b, own_b[1:])])
+        for n, m, first, last in zip(n_a.tolist(), n_b.tolist(), firsts.tolist(), firsts[1:].tolist()):
+            own = found[first:last]
+            yield n, m, ";".join([groups for groups, _ in own]), b"".join([links for _, links in own])
 
 
 @cache

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import cache
 
@@ -98,37 +99,42 @@ def pack(sizes: np.ndarray, length: int = SEQUENCE_TOKENS) -> Iterator[tuple[int
 
 def packed_sequences(
     docs: DataFrame, tokenizer_path: str, end_token: int, length: int = SEQUENCE_TOKENS,
-    id_column: str = "doc_id", text_column: str = "text",
+    id_column: str = "doc_id", text_column: str = "text", group_column: str | None = None,
 ) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence.
 
     `ids` are little-endian 32-bit integers. Each document ends with `end_token`.
+    With `group_column`, a text column, documents of different groups never share
+    a sequence, and the pieces keep their group.
     """
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    group = F.col(group_column) if group_column else F.lit(None)
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), group.cast("string").alias("group"))
     id_type = texts.schema[0].dataType.simpleString()
     end = np.array([end_token], "<u4").tobytes()
 
     @releasing_at_end
     def pack_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 33
-        for names, documents in pools(batches, tokenizer_path, end):
+        for group, names, documents in pools(batches, tokenizer_path, end):
             sizes = np.array([len(ids) // 4 for ids in documents])
             rows = sorted(pack(sizes, length), key=lambda piece: piece[3:])
             document, start, size, sequence, offset = map(np.array, zip(*rows))
             ids = [documents[d][4 * s : 4 * (s + n)] for d, s, n, _, _ in rows]
             yield pa.record_batch(
-                [names.take(pa.array(document)), start, size, pa.array(ids, pa.binary()), sizes[document], sequence + first, offset],
-                names=["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"],
+                [names.take(pa.array(document)), start, size, pa.array(ids, pa.binary()), sizes[document], sequence + first, offset,
+                 pa.array([group] * len(rows), pa.string())],
+                names=["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset", "group"],
             )
             first += int(sequence.max()) + 1
 
-    fields = f"id {id_type}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-    return texts.mapInArrow(pack_rows, fields).withColumnRenamed("id", id_column)
+    fields = f"id {id_type}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, group string"
+    packed = texts.mapInArrow(pack_rows, fields).withColumnRenamed("id", id_column)
+    return packed.withColumnRenamed("group", group_column) if group_column else packed.drop("group")
 
 
-def pools(batches: Iterator[pa.RecordBatch], path: str, end: bytes) -> Iterator[tuple[pa.Array, list[bytes]]]:
-    """Ids and token ids of documents, in pools of about POOL_TOKENS tokens."""
-    names, documents, size = [], [], 0
+def pools(batches: Iterator[pa.RecordBatch], path: str, end: bytes) -> Iterator[tuple[str | None, pa.Array, list[bytes]]]:
+    """Group, ids and token ids of documents, in pools of one group each. About POOL_TOKENS tokens wait at most; then the largest pool goes."""
+    names, documents, sizes = defaultdict(list), defaultdict(list), Counter()
     for batch in batches:
         begins = np.append(0, np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0)))
         begin = 0
@@ -137,14 +143,18 @@ def pools(batches: Iterator[pa.RecordBatch], path: str, end: bytes) -> Iterator[
             part = batch.slice(begin, min(stop, len(batch)) - begin)
             begin = stop
             tokens = [ids + end for ids in token_ids(part.column(1).to_pylist(), path)]
-            names.append(part.column(0))
-            documents += tokens
-            size += sum(map(len, tokens)) // 4
-            if size >= POOL_TOKENS:
-                yield pa.concat_arrays(names), documents
-                names, documents, size = [], [], 0
-    if documents:
-        yield pa.concat_arrays(names), documents
+            groups = part.column(2).to_pylist()
+            for group in dict.fromkeys(groups):
+                rows = [i for i, own in enumerate(groups) if own == group]
+                names[group].append(part.column(0).take(pa.array(rows)))
+                documents[group] += [tokens[i] for i in rows]
+                sizes[group] += sum(len(tokens[i]) for i in rows) // 4
+            while sizes.total() >= POOL_TOKENS:
+                group = max(sizes, key=sizes.get)
+                yield group, pa.concat_arrays(names.pop(group)), documents.pop(group)
+                del sizes[group]
+    for group in names:
+        yield group, pa.concat_arrays(names[group]), documents[group]
 
 
 def run_packing(spark: SparkSession, data_dir: str) -> DataFrame:

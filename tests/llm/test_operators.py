@@ -296,3 +296,12 @@ def test_pipeline_keeps_every_text_with_letters(spark, label):
     rows = spark.createDataFrame([*((i, t, None) for i, t in enumerate(texts)), (9, "labelled words", label)], "doc_id long, text string, lang string")
     kept = corpus_pipeline.keep_known_languages(spark, rows, "")
     assert {r["doc_id"]: r["lang"] for r in kept.collect()} == {0: label, 4: label, 9: label}
+
+
+def test_pipeline_packs_each_language_by_itself(spark):
+    texts = {"en": "the cat and the dog went to the old house", "de": "der Hund und die Katze gingen in das alte Haus"}
+    rows = [(10 * i + k, f"{text} {i}", None if i % 4 == 0 else lang) for i in range(40) for k, (lang, text) in enumerate(texts.items())]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").coalesce(1)
+    packed = corpus_pipeline.pack_documents(spark, corpus_pipeline.keep_known_languages(spark, docs, ""), "").collect()
+    assert {r["doc_id"]: r["lang"] for r in packed} == {i: ("en", "de")[i % 10] for i, _, _ in rows}
+    assert len({(r["sequence_id"], r["lang"]) for r in packed}) == len({r["sequence_id"] for r in packed}) > 1

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from marquee.operators import joins
 from marquee.operators.joins import left_join_split
-from marquee.plans import audience, datasets
+from marquee.plans import audience, datasets, reports
 
 RATINGS = "UserID int, MovieID int, Ratings int, Timestamp string"
 LINES = "file_name string, line_no long, line string"
@@ -81,3 +83,19 @@ def test_a_bad_line_keeps_the_earlier_release(spark, tmp_folder, bad):
     with pytest.raises(Exception, match="malformed"):
         release()
     assert before == {t: sorted(r[0] for r in spark.read.text(f"{out}/{t}").collect()) for t in texts}
+
+
+@pytest.mark.parametrize("query", ["features"])
+def test_more_ratings_make_more_tasks_not_larger_ones(spark, monkeypatch, query):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 10)
+    texts = [f"{i % 50}::{i % 70}::{1 + i % 5}::{i * 5000}" for i in range(1230)]
+    ratings = audience.parse_ratings(lines(spark, texts))
+    movies = spark.createDataFrame([(i, f"m{i}", "Drama") for i in range(70)], "MovieID int, Title string, Genres string")
+    found = {
+        "features": lambda: datasets.rating_features(lines(spark, texts)),
+        "sessions": lambda: audience.session_lengths(ratings),
+        "genres": lambda: reports.user_genre_profile(ratings, movies),
+        "trends": lambda: audience.trending_movies(ratings),
+    }[query]()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\([^)]*, 123\), REPARTITION_BY_NUM", plan)

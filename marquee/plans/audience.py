@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.records import parse_ratings
+from marquee.operators.joins import tasks_for
 from marquee.plans.analyses import movie_rating_totals
 from marquee.plans.reports import SECONDS_PER_DAY, catalogue_ids, rating_day
 from marquee.plans.sql import PARSED_RATING_POSITIONS, with_views
@@ -22,11 +23,11 @@ def session_lengths(ratings: DataFrame, idle_seconds: int = 1800) -> DataFrame:
     times are ordered, and then joined across days. A day has at most
     86,400 / ``idle_seconds`` of them, so no task orders all times of an active user.
     """
-    seconds = F.col("Timestamp").cast("bigint")
-    times = ratings.select("UserID", seconds.alias("first"), seconds.alias("last")).distinct()
-    times = times.withColumn("day", F.floor(F.col("first") / SECONDS_PER_DAY))
+    seconds, tasks = F.col("Timestamp").cast("bigint"), tasks_for(ratings)
+    times = ratings.select("UserID", F.floor(seconds / SECONDS_PER_DAY).alias("day"), seconds.alias("first"), seconds.alias("last"))
 
     def joined(spans: DataFrame, keys: list[str]) -> DataFrame:
+        spans = spans.repartition(tasks, *keys).distinct()
         order = Window.partitionBy(*keys).orderBy("first")
         is_new = F.coalesce(F.col("first") - F.lag("last").over(order) > idle_seconds, F.lit(True))
         numbered = spans.withColumn("is_new", is_new.cast("int")).withColumn("session", F.sum("is_new").over(order))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.records import parse_movies, parse_ratings, parse_users
 from marquee.functions.text import fail_unless, int_or_null, split_literal
+from marquee.operators.joins import tasks_for
 from marquee.operators.ranking import dense_rank_within, top_dense_ranks
 from marquee.plans.analyses import exact_mean, movie_genres, movie_rating_totals
 from marquee.plans.sql import (
@@ -383,7 +384,7 @@ def rating_sessions(ratings: DataFrame, idle_seconds: int = 1800) -> DataFrame:
 def user_genre_profile(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per user and genre: rating rows of movies carrying the genre, and their
     share of the user's rating rows of catalogued movies."""
-    pairs = ratings.groupBy("UserID", "MovieID").agg(F.count(F.lit(1)).alias("n"))
+    pairs = ratings.select("UserID", "MovieID").repartition(tasks_for(ratings), "MovieID").groupBy("UserID", "MovieID").agg(F.count(F.lit(1)).alias("n"))
     catalogued = pairs.join(movies.select("MovieID").distinct(), "MovieID", "left_semi")
     totals = catalogued.groupBy("UserID").agg(F.sum("n").alias("total"))
     per_genre = catalogued.join(movie_genres(movies), "MovieID").groupBy("UserID", "Genre").agg(

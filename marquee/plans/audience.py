@@ -65,12 +65,14 @@ def trending_movies(ratings: DataFrame, n: int = 10) -> DataFrame:
     A user counts for a movie on each day until a week after, or until they
     rate it again, so nobody counts twice and no distinct count is needed.
     """
-    rated = ratings.select("MovieID", "UserID", rating_day().alias("day")).distinct()
+    tasks = tasks_for(ratings)
+    rated = ratings.select("MovieID", "UserID", rating_day().alias("day")).repartition(tasks, "MovieID", "UserID").distinct()
     again = F.lead("day").over(Window.partitionBy("MovieID", "UserID").orderBy("day"))
     # date_add could pass the last day that Spark has, so days are counted as numbers.
     day = F.unix_date("day").cast("bigint")
     until = F.least(day + TREND_DAYS - 1, F.unix_date(again).cast("bigint") - 1)
     counted = rated.withColumn("until", until).select("MovieID", F.explode(F.sequence(day, F.col("until"))).alias("number"))
+    counted = counted.repartition(TREND_DAYS * tasks, "number", "MovieID")
     users = counted.groupBy("number", "MovieID").agg(F.count(F.lit(1)).alias("n_users"))
     days = rated.select(day.alias("number")).distinct()
     ranked = users.join(days, "number", "left_semi").withColumn("rank", F.rank().over(Window.partitionBy("number").orderBy(F.desc("n_users"))))

@@ -85,7 +85,7 @@ def test_a_bad_line_keeps_the_earlier_release(spark, tmp_folder, bad):
     assert before == {t: sorted(r[0] for r in spark.read.text(f"{out}/{t}").collect()) for t in texts}
 
 
-@pytest.mark.parametrize("query", ["features", "sessions", "genres"])
+@pytest.mark.parametrize("query", ["features", "sessions", "genres", "trends"])
 def test_more_ratings_make_more_tasks_not_larger_ones(spark, monkeypatch, query):
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 10)
     texts = [f"{i % 50}::{i % 70}::{1 + i % 5}::{i * 5000}" for i in range(1230)]

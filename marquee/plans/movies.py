@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marquee.functions.records import parse_movies, parse_ratings
 from marquee.operators.graph import bipartite_components
 from marquee.operators.joins import join_spread
+from marquee.operators.tiles import pair_tiles
 from marquee.plans.sql import PARSED_MOVIES, PARSED_RATINGS, with_views
 from marquee.sources import landing, scratch
 
@@ -50,34 +51,36 @@ def fair_movie_scores(ratings: DataFrame, penalty: float = 5.0, tolerance: float
     its movie. Level and offsets minimise the squared errors plus ``penalty``
     times the squared offsets. For given movie offsets, the best level and user
     offsets follow directly; what remains is linear in the movie offsets and
-    solved by conjugate gradients. A step joins the ratings with one number per
-    movie and then per user, and adds up on both sides.
+    solved by conjugate gradients. A step adds up one number per movie for each
+    user, and then one per user for each movie. The ratings are packed once for
+    all steps.
 
     No score is further than ``2 * tolerance`` from the exact one: the equations
     amplify an offset at least ``penalty`` times, so the remaining error of
     all offsets is at most the length of the residual over ``penalty``.
     """
     scratch.shared_root(ratings.sparkSession)
-    rated = ratings.groupBy("UserID", "MovieID").agg(F.avg("Ratings").alias("rating")).checkpoint()
-    counts = rated.groupBy("MovieID").agg(F.count(F.lit(1)).alias("n"))
+    rated = ratings.groupBy("UserID", "MovieID").agg(F.avg("Ratings").alias("rating"))
+    tiles = pair_tiles(rated, "UserID", "MovieID", "rating", ratings.count())
+    raters = tiles.totals("UserID").checkpoint()
+    shrunk = F.col("n") + penalty
 
     def response(movies: DataFrame, offset: str, weight: int) -> tuple[DataFrame, float]:
         """The movies with `out`, what their raters leave unexplained at these offsets, and the best level.
 
         With weight 0 all ratings count as 0, which gives the linear part alone.
         """
-        errors = join_spread(rated, movies.select("MovieID", F.col(offset).alias("offset")), "MovieID")
-        users = errors.groupBy("UserID").agg(F.sum(weight * F.col("rating") - F.col("offset")).alias("sum"), F.count(F.lit(1)).alias("n"))
-        users = users.checkpoint()
-        shrunk = F.col("n") + penalty
+        users = raters.join(tiles.partner_sums("UserID", movies, offset), "UserID")
+        users = users.select("UserID", "n", (weight * F.col("total") - F.col("sum")).alias("sum")).checkpoint()
         level = users.agg(F.sum(F.col("sum") / shrunk) / F.sum(F.col("n") / shrunk)).first()[0] or 0.0
         users = users.select("UserID", ((F.col("sum") - F.col("n") * level) / shrunk).alias("user"))
-        left = join_spread(rated, users, "UserID").groupBy("MovieID").agg(F.sum(weight * F.col("rating") - level - F.col("user")).alias("left"))
-        return movies.join(left, "MovieID").withColumn("out", F.col("left") - shrunk * F.col(offset)).drop("left"), level
+        left = weight * F.col("total") - F.col("n") * level - F.col("sum")
+        moved = movies.join(tiles.partner_sums("MovieID", users, "user"), "MovieID")
+        return moved.withColumn("out", left - shrunk * F.col(offset)).drop("sum"), level
 
     # Conjugate gradients, scaled by the number of ratings: `x` are the offsets, `r` what is left, `p` the next direction.
     scaled = F.col("r") / (F.col("n") + penalty)
-    start, _ = response(counts.withColumn("x", F.lit(0.0)), "x", 1)
+    start, _ = response(tiles.totals("MovieID").withColumn("x", F.lit(0.0)).checkpoint(), "x", 1)
     state = start.withColumnRenamed("out", "r").withColumn("p", scaled).checkpoint()
     norms = lambda rows: rows.agg(F.sum(F.col("r") * scaled), F.sum(F.col("r") * F.col("r"))).first()
     power, left = norms(state)
@@ -88,7 +91,8 @@ def fair_movie_scores(ratings: DataFrame, penalty: float = 5.0, tolerance: float
         before, (power, left) = power, norms(state)
         state = state.withColumn("p", scaled + power / before * F.col("p"))
     _, level = response(state, "x", 1)
-    return state.select("MovieID", F.col("n").alias("n_users"), (level + F.col("x")).alias("score"))
+    movie = F.col("MovieID").cast(ratings.schema["MovieID"].dataType)
+    return state.select(movie.alias("MovieID"), F.col("n").alias("n_users"), (level + F.col("x")).alias("score"))
 
 
 # ---------------------------------------------------------------- runners

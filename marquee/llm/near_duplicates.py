@@ -48,6 +48,8 @@ SHINGLE_WORDS = 5
 BLOCK_NODES = 2048
 FACTORS = mixed(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 OFFSETS = mixed(np.arange(1001, BANDS * ROWS + 1001, dtype=np.uint64))
+#: Ids that a join sends whole to every task, at most; more are shuffled, and all texts with them.
+FEW_IDS = 100_000
 #: More hash functions, of whose minima one bit is kept, for a closer estimate.
 FINE = 1024
 FINE_FACTORS = mixed(np.arange(2001, FINE + 2001, dtype=np.uint64)) | np.uint64(1)
@@ -121,6 +123,11 @@ def band_hashes(minima: Column) -> Column:
     return F.array(*(F.hash(F.substring(minima, band * 4 * ROWS + 1, 4 * ROWS)) for band in range(BANDS)))
 
 
+def sent_whole_if_few(ids: DataFrame, n: int) -> DataFrame:
+    """Ids from n rows or fewer, for a join with texts: the texts stay where they are unless the ids are many."""
+    return F.broadcast(ids) if n <= FEW_IDS else ids
+
+
 def with_similarity(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs (a, b) of nodes with the exact Jaccard similarity of their full sets."""
     for side in ("a", "b"):
@@ -256,10 +263,12 @@ def near_duplicate_groups(
     buckets = join_hot(banded, firsts.select("bucket", "first"), "bucket").checkpoint()
 
     wanted = nodes.join(buckets.select("node").distinct(), "node", "left_semi")
+    wanted = wanted.select("node", band_hashes(F.col("minima")).alias("bands"), F.col("id").alias("wanted_id")).checkpoint()
+    ids = sent_whole_if_few(wanted.select("wanted_id").distinct(), wanted.count())
     sets = (
-        texts.join(wanted.select(F.col("id")).distinct(), texts["id"].eqNullSafe(wanted["id"]), "left_semi")
+        texts.join(ids, F.col("id").eqNullSafe(F.col("wanted_id")), "left_semi")
         .select(full_set.asNondeterministic()("text").alias("s")).select("s.*")  # else it also runs below the join
-        .join(wanted.select("node", band_hashes(F.col("minima")).alias("bands")), "node")
+        .join(wanted.select("node", "bands"), "node")
         .dropDuplicates(["node"])
         .checkpoint()
     )
@@ -295,7 +304,8 @@ def without_near_duplicates(
 ) -> DataFrame:
     """The documents without near duplicates, in their own columns: the smallest id of each group stays."""
     groups = near_duplicate_groups(docs, percent, id_column, text_column)
-    dropped = groups.where("NOT kept").select(F.col(id_column).alias("dropped_id"), "text_hash")
+    dropped = groups.where("NOT kept").select(F.col(id_column).alias("dropped_id"), "text_hash").checkpoint()
+    dropped = sent_whole_if_few(dropped, dropped.count())
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64(text_column).alias("own_hash"))
     is_dropped = (F.col(f"row.{id_column}") == F.col("dropped_id")) & (F.col("own_hash") == F.col("text_hash"))
     return rows.join(dropped, is_dropped, "left_anti").select("row.*")

@@ -102,6 +102,15 @@ def test_rows_with_a_repeated_id_are_dropped_by_their_own_text(spark):
     assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, [rows[0], *rows[2:]]))
 
 
+def test_documents_are_not_shuffled_to_drop_a_few_near_duplicates(spark, capsys):
+    docs = spark.createDataFrame([(i, " ".join(sentence(40 + i % 3, 90))) for i in range(9)], "doc_id long, text string")
+    kept = near.without_near_duplicates(docs)
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 1, 2]
+    kept.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_benchmark_hits_equal_brute_force(spark):
     items = [("b1", " ".join(sentence(20, 40))), ("a2", "Tiny item here"), (None, None), ("c3", " ".join(sentence(21, 13))), ("e", "")]
     w = sentence(20, 40)
